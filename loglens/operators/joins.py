@@ -1,0 +1,19 @@
+"""Joins against small tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a small side may hold and still be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count runs on the (already reduced) small side only. Beyond the limit
+    the frame is returned unmarked, and Spark plans a shuffle join.
+    """
+    within = small.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(small) if within else small
