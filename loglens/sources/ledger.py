@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.session import list_children, path_exists
+from loglens.session import committed_versions
 
 LEDGER_SCHEMA = "topic STRING, groupid STRING, partition INT, offset BIGINT"
 
@@ -27,12 +27,7 @@ class LedgerStore:
         self.path = path.rstrip("/")
 
     def _committed_versions(self) -> list[int]:
-        versions = []
-        for name in list_children(self.spark, self.path):
-            if name.startswith("v=") and name[2:].isdigit():
-                if path_exists(self.spark, posixpath.join(self.path, name, "_SUCCESS")):
-                    versions.append(int(name[2:]))
-        return sorted(versions)
+        return committed_versions(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The latest committed ledger (empty if none was committed)."""

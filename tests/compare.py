@@ -24,6 +24,10 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
