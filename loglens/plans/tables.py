@@ -260,3 +260,5 @@ WHERE NOT coalesce(measurement = '{DELETE_MEASUREMENT}' AND time < TIMESTAMP '20
 POINTS_QUERY_SQL = f"""SELECT write_id, time, tags['{QUERY_TAG}'] AS tag, count, value FROM ({_POINTS})
 WHERE measurement = '{QUERY_MEASUREMENT}' AND map_contains(tags, '{QUERY_TAG}')
   AND time >= TIMESTAMP '2026-03-01 00:00:00' AND time < TIMESTAMP '2026-03-08 00:00:00'"""
+
+POINTS_WRITE_SQL = f"SELECT write_id, measurement, time, day, tags, count, value, label FROM ({_POINTS})"

@@ -28,6 +28,7 @@ CASES = [
     (tq.counter_lookup, tq.COUNTER_LOOKUP_SQL),
     (tq.cell_upsert, tq.CELL_UPSERT_SQL),
     (tq.observed_sum, tq.OBSERVED_SUM_SQL),
+    (tq.points_write, tq.POINTS_WRITE_SQL),
     (tq.points_retention, tq.POINTS_RETENTION_SQL),
     (tq.points_delete, tq.POINTS_DELETE_SQL),
     (tq.points_query, tq.POINTS_QUERY_SQL),
