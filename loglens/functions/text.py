@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Characters at or below U+0020: what a JVM ``String.trim`` removes.
 _CONTROL = r"[\x00-\x20]"
-_EDGE_CONTROLS = rf"^{_CONTROL}+|{_CONTROL}+\z"
+_CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 def utf8_text(col: Column) -> Column:
@@ -32,7 +32,7 @@ def trim_controls(col: Column) -> Column:
     Spark's ``trim`` strips only spaces; log lines also carry tabs, carriage
     returns and other controls at their ends.
     """
-    return F.regexp_replace(col, _EDGE_CONTROLS, "")
+    return F.btrim(col, F.lit(_CONTROL_CHARS))
 
 
 def split_dropping_trailing(col: Column, delimiter: str) -> Column:
@@ -42,12 +42,12 @@ def split_dropping_trailing(col: Column, delimiter: str) -> Column:
     and an input made only of delimiters gives ``[]``. NULL stays NULL.
     """
     quoted = re.escape(delimiter)
-    stripped = F.regexp_replace(col, f"(?:{quoted})+\\z", "")
-    return (
-        F.when(col == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quoted, -1))
-    )
+    if len(delimiter) == 1:
+        stripped = F.rtrim(col, F.lit(delimiter))
+    else:
+        stripped = F.regexp_replace(col, f"(?:{quoted})+\\z", "")
+    only_delimiters = (stripped == "") & (col != "")
+    return F.when(only_delimiters, F.array().cast("array<string>")).otherwise(F.split(stripped, quoted, -1))
 
 
 def piece(arr: Column, index: int) -> Column:
@@ -61,9 +61,9 @@ def parse_int(col: Column, type_name: str = "int", *, allow_padding: bool = True
     Anything else, including out-of-range values, gives NULL. With
     ``allow_padding`` surrounding spaces and controls are accepted.
     """
-    body = r"[+-]?[0-9]+"
-    pattern = rf"^{_CONTROL}*{body}{_CONTROL}*$" if allow_padding else rf"^{body}$"
-    return F.when(col.rlike(pattern), trim_controls(col).try_cast(type_name))
+    if allow_padding:
+        col = trim_controls(col)
+    return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast(type_name))
 
 
 def empty_as_null(col: Column) -> Column:

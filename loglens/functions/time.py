@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATETIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
 def strict_utc_timestamp(text: Column) -> Column:
@@ -20,7 +20,7 @@ def strict_utc_timestamp(text: Column) -> Column:
     input.
     """
     return F.when(
-        text.rlike(_DATETIME_TEXT),
+        F.length(text) == _DATETIME_LENGTH,
         F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
     )
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.rows import parsed_once
 from loglens.functions.text import parse_int, piece, split_dropping_trailing, utf8_text
 from loglens.functions.time import compact_datetime, strict_utc_timestamp, utc_day_text
 from loglens.operators.ranking import row_number, top_k
@@ -77,7 +78,7 @@ def parse_clicks(messages: DataFrame, layout: str = "A") -> DataFrame:
         .when(F.col("course_id").isNull(), F.lit("invalid course id"))
         .when(F.col("status_code").isNull(), F.lit("invalid status"))
     )
-    return parsed.withColumn("reject_reason", reason).drop("_pieces", "_url")
+    return parsed_once(parsed.withColumn("reject_reason", reason).drop("_pieces", "_url"))
 
 
 def accepted_clicks(parsed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.rows import parsed_once
 from loglens.functions.text import piece, split_dropping_trailing, trim_controls, utf8_text
 from loglens.functions.time import bucket_start
 from loglens.operators.ranking import top_k
@@ -34,10 +35,12 @@ def parse_service_logs(messages: DataFrame) -> DataFrame:
     reason = F.when(F.col("_p").isNull(), F.lit("null value")).when(
         F.size("_p") < 5, F.lit("fewer than five fields")
     )
-    return staged.select(
-        *keep,
-        *[piece(F.col("_p"), i).alias(name) for i, name in enumerate(LOG_COLUMNS)],
-        reason.alias("reject_reason"),
+    return parsed_once(
+        staged.select(
+            *keep,
+            *[piece(F.col("_p"), i).alias(name) for i, name in enumerate(LOG_COLUMNS)],
+            reason.alias("reject_reason"),
+        )
     )
 
 

@@ -19,6 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.rows import parsed_once
 from loglens.functions.text import empty_as_null, parse_int, piece, split_dropping_trailing, trim_controls
 
 EMPLOYEE_COLUMNS = ["id", "name", "gender", "salary", "expenses"]
@@ -49,9 +50,9 @@ def parse_employee_lines(lines: DataFrame, value: str = "value", sep: str = ",")
         .when(F.size("_parts") != 5, F.lit("not five fields"))
         .when(F.col("id").isNull(), F.lit("missing id"))
     )
-    return parsed.withColumn("gender", decode_gender(F.col("gender"))).withColumn(
-        "reject_reason", reason
-    ).drop("_parts")
+    return parsed_once(
+        parsed.withColumn("gender", decode_gender(F.col("gender"))).withColumn("reject_reason", reason).drop("_parts")
+    )
 
 
 def employee_rows(lines: DataFrame, value: str = "value") -> DataFrame:

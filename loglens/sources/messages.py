@@ -24,8 +24,18 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def read_messages(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read one or more message-log tables (Parquet) as a bounded frame."""
-    return spark.read.schema(BROKER_SCHEMA).parquet(*paths)
+    """Read one or more message-log tables (Parquet) as a bounded frame.
+
+    Parsing a line costs far more than reading it. When the input has fewer
+    splits than the cluster has cores (a small table stored as one row
+    group), the rows are spread round-robin over all cores; a large table
+    already has more splits than cores and is left as it is.
+    """
+    df = spark.read.schema(BROKER_SCHEMA).parquet(*paths)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_messages(
@@ -78,9 +88,16 @@ BROKER_SCHEMA_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "va
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message: drop redelivered copies of ``(topic, partition, offset)``.
 
-    Project to the columns you need first, so the shuffle carries only them.
+    Copies of a message are identical rows, so every column derived from the
+    message alone is equal across copies and a plain row ``distinct`` keeps
+    one copy. That is a hash aggregate with a map-side partial step (taking
+    ``first`` of each column instead would force a sort aggregate). Project
+    to the columns you need first, so the shuffle carries only them.
     """
-    return df.dropDuplicates(MESSAGE_KEY)
+    missing = [c for c in MESSAGE_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"message key columns missing: {missing}")
+    return df.distinct()
 
 
 def with_text(df: DataFrame, column: str = "value", name: str = "text") -> DataFrame:
