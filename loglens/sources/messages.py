@@ -31,10 +31,19 @@ def read_messages(spark: SparkSession, *paths: str) -> DataFrame:
     group), the rows are spread round-robin over all cores; a large table
     already has more splits than cores and is left as it is.
     """
-    df = spark.read.schema(BROKER_SCHEMA).parquet(*paths)
-    cores = spark.sparkContext.defaultParallelism
+    return spread_small_input(spark.read.schema(BROKER_SCHEMA).parquet(*paths))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a bounded frame round-robin over all cores when it has fewer partitions.
+
+    Used before CPU-heavy parsing of inputs that arrive as very few splits
+    (a small file, a small micro-batch). Frames that already have at least
+    as many partitions as cores are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        return df.repartition(cores)
     return df
 
 

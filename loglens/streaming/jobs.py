@@ -35,7 +35,14 @@ from loglens.operators.counters import CounterStore
 from loglens.operators.joins import broadcast_if_small
 from loglens.session import stream_source_path
 from loglens.sources.ledger import LedgerStore
-from loglens.sources.messages import MESSAGE_KEY, distinct_messages, filter_topics, read_messages, stream_messages
+from loglens.sources.messages import (
+    MESSAGE_KEY,
+    distinct_messages,
+    filter_topics,
+    read_messages,
+    spread_small_input,
+    stream_messages,
+)
 from loglens.streaming.runner import BatchOutputs, run_stream
 
 WORD_LINE_SCHEMA = "line_id BIGINT, source STRING, arrival_ts TIMESTAMP, value STRING"
@@ -83,7 +90,7 @@ def click_counter_job(
     rejects = BatchOutputs(spark, quarantine, "topic STRING, partition INT, offset BIGINT, reject_reason STRING")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = clk.parse_clicks(batch, layout).persist()
+        parsed = clk.parse_clicks(spread_small_input(batch), layout).persist()
         try:
             rejects.write(clk.rejected_clicks(parsed).select(*MESSAGE_KEY, "reject_reason"), batch_id)
             clicks = distinct_messages(
@@ -133,7 +140,7 @@ def service_log_metrics_job(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = lg.parse_service_logs(batch).persist()
+        parsed = lg.parse_service_logs(spread_small_input(batch)).persist()
         try:
             bad = parsed.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason")
             rejects.write(bad, batch_id)
@@ -209,7 +216,9 @@ def message_word_count_job(
     out = BatchOutputs(spark, out_path, BATCH_WORDS_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = distinct_messages(batch.where(F.col("topic") == topic).select(*MESSAGE_KEY, "timestamp", "value"))
+        msgs = distinct_messages(
+            spread_small_input(batch).where(F.col("topic") == topic).select(*MESSAGE_KEY, "timestamp", "value")
+        )
         text = utf8_text(F.col("value"))
         if trim_bodies:
             text = trim_controls(text)
