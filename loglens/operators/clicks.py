@@ -43,17 +43,19 @@ def _course_id(url, layout: dict):
     return F.when(url.startswith(layout["prefix"]), parsed).otherwise(F.lit(0))
 
 
-def parse_clicks(messages: DataFrame, layout: str = "A") -> DataFrame:
+def parse_clicks(messages: DataFrame, layout: str = "A", keep: list[str] | None = None) -> DataFrame:
     """Parse access-log messages into click fields plus a ``reject_reason``.
 
-    Keeps ``topic, partition, offset, timestamp`` and adds ``ip, time,
+    Keeps the ``keep`` columns (the message key by default; add
+    ``timestamp`` when arrival time is needed) and adds ``ip, time,
     course_id, status_code, referer, reject_reason``; ``reject_reason`` is
-    NULL for an accepted line. Works on bounded and streaming frames.
+    NULL for an accepted line. Only the kept columns and ``value`` are read.
+    Works on bounded and streaming frames.
     """
     spec = LAYOUTS[layout]
     text = utf8_text(F.col("value"))
     staged = messages.select(
-        *[c for c in ("topic", "partition", "offset", "timestamp") if c in messages.columns],
+        *(keep or MESSAGE_KEY),
         split_dropping_trailing(text, "\t").alias("_pieces"),
     )
     pieces = F.col("_pieces")
@@ -202,7 +204,7 @@ def reject_report(parsed: DataFrame) -> DataFrame:
 
 def late_click_counts(messages: DataFrame) -> DataFrame:
     """Course clicks per click day and arrival day, with how many days late."""
-    clicks = accepted_clicks(parse_clicks(messages, "A"))
+    clicks = accepted_clicks(parse_clicks(messages, "A", keep=[*MESSAGE_KEY, "timestamp"]))
     rows = distinct_messages(
         course_clicks(clicks).select(
             *MESSAGE_KEY,

@@ -23,13 +23,15 @@ METRIC_NAME = "logtype_count"
 METRIC_TAG = "host_service_logtype"
 
 
-def parse_service_logs(messages: DataFrame) -> DataFrame:
+def parse_service_logs(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Split service-log messages into the five log fields plus ``reject_reason``.
 
     Pieces after the fifth are ignored, so a stack trace keeps only the text
     before its first tab. A null value or fewer than five pieces is rejected.
+    ``keep`` names the message columns carried along (key and arrival
+    ``timestamp`` by default); only they and ``value`` are read.
     """
-    keep = [c for c in ("topic", "partition", "offset", "timestamp") if c in messages.columns]
+    keep = list(keep or [*MESSAGE_KEY, "timestamp"])
     pieces = split_dropping_trailing(utf8_text(F.col("value")), "\t")
     staged = messages.select(*keep, pieces.alias("_p"))
     reason = F.when(F.col("_p").isNull(), F.lit("null value")).when(
@@ -44,11 +46,11 @@ def parse_service_logs(messages: DataFrame) -> DataFrame:
     )
 
 
-def log_rows(messages: DataFrame) -> DataFrame:
+def log_rows(messages: DataFrame, with_timestamp: bool = True) -> DataFrame:
     """One parsed row per distinct accepted service-log message."""
-    parsed = parse_service_logs(messages).where(F.col("reject_reason").isNull())
-    keep = [c for c in ("timestamp",) if c in parsed.columns]
-    return distinct_messages(parsed.select(*MESSAGE_KEY, *keep, *LOG_COLUMNS))
+    keep = [*MESSAGE_KEY, "timestamp"] if with_timestamp else list(MESSAGE_KEY)
+    parsed = parse_service_logs(messages, keep).where(F.col("reject_reason").isNull())
+    return distinct_messages(parsed.select(*keep, *LOG_COLUMNS))
 
 
 def alert_rows(logs: DataFrame, levels: tuple[str, ...] = ALERT_LEVELS) -> DataFrame:

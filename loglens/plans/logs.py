@@ -29,7 +29,7 @@ def _all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service-log messages split into host, service, timestamp, level and message."""
-    return ops.log_rows(_service(spark, data_dir)).select(
+    return ops.log_rows(_service(spark, data_dir), with_timestamp=False).select(
         "topic", "partition", "offset", *ops.LOG_COLUMNS
     )
 
