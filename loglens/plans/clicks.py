@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import clicks as ops
 from loglens.plans import duck
 from loglens.session import table_path
-from loglens.sources.messages import read_messages
+from loglens.sources.messages import distinct_messages, read_messages
 
 
 def _access(spark: SparkSession, data_dir: str, name: str = "access_log") -> DataFrame:
@@ -34,10 +34,10 @@ def click_parse_alt(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined layout-A access messages with the reason each was rejected."""
+def click_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected layout-A access messages, one row each, with the reason it was rejected."""
     parsed = ops.parse_clicks(_access(spark, data_dir), "A")
-    return ops.rejected_clicks(parsed).dropDuplicates(["topic", "partition", "offset"])
+    return distinct_messages(ops.rejected_clicks(parsed))
 
 
 def referer_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def _parsed_sql(table: str, layout: str) -> str:
            strftime({duck.strict_time('pc[2]')}, '%Y%m%d%H%M%S') AS time,
            CASE WHEN starts_with(url, '{prefix}') THEN {course} ELSE 0 END AS course_id,
            {duck.int_text(f'pc[{status}]')} AS status_code,
-           pc[{ref}] AS referer, url, coalesce(len(pc), 0) AS n_pieces
+           pc[{ref}] AS referer, url, coalesce(len(pc), 0) AS n_pieces, pc IS NULL AS null_value
     FROM (
       SELECT *, {duck.split('pc[3]', ' ')}[2] AS url
       FROM (SELECT topic, partition, "offset", {duck.split('text', chr(9))} AS pc
@@ -177,3 +177,12 @@ TIME_NORMALIZE_SQL = f"""SELECT topic, partition, "offset", pc[2] AS raw,
 FROM (SELECT topic, partition, "offset", {duck.split('text', chr(9))} AS pc
       FROM (SELECT DISTINCT topic, partition, "offset", {duck.utf8('value')} AS text FROM access_log))
 WHERE len(pc) >= 2"""
+
+CLICK_QUARANTINE_SQL = f"""SELECT topic, partition, "offset",
+       CASE WHEN null_value THEN 'null value'
+            WHEN n_pieces < 5 THEN 'fewer than five fields'
+            WHEN time IS NULL THEN 'invalid time'
+            WHEN url IS NULL THEN 'missing url'
+            WHEN course_id IS NULL THEN 'invalid course id'
+            ELSE 'invalid status' END AS reject_reason
+FROM ({_flagged_sql('access_log', 'A')}) WHERE NOT ok"""

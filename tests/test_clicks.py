@@ -18,6 +18,7 @@ CASES = [
     (q.click_reject_report, q.CLICK_REJECT_REPORT_SQL),
     (q.late_click_counts, q.LATE_CLICK_COUNTS_SQL),
     (q.time_normalize, q.TIME_NORMALIZE_SQL),
+    (q.click_quarantine, q.CLICK_QUARANTINE_SQL),
 ]
 
 
