@@ -101,6 +101,16 @@ def click_rows(messages: DataFrame, layout: str = "A") -> DataFrame:
     return distinct_messages(clicks.select(*MESSAGE_KEY, *CLICK_COLUMNS))
 
 
+def accepted_course_clicks(messages: DataFrame, layout: str = "A") -> DataFrame:
+    """Accepted course-page clicks, copies not yet removed.
+
+    Counters project these to the message key and their own output columns
+    and only then remove copies, so the de-duplicating shuffle carries a few
+    narrow columns instead of whole click rows.
+    """
+    return course_clicks(accepted_clicks(parse_clicks(messages, layout)))
+
+
 def course_clicks(clicks: DataFrame) -> DataFrame:
     """Course-page clicks only (course 0 is not a course); status is ignored."""
     return clicks.where(F.col("course_id") != 0)
@@ -138,27 +148,27 @@ def daily_course_counts(messages: DataFrame, layout: str = "A") -> DataFrame:
 
     The day is the click's own day, however late the message arrived.
     """
-    clicks = course_clicks(click_rows(messages, layout))
-    return (
-        clicks.groupBy(day_course_key().alias("day_course"))
-        .agg(F.count(F.lit(1)).alias("click_count"))
+    keyed = distinct_messages(
+        accepted_course_clicks(messages, layout).select(*MESSAGE_KEY, day_course_key().alias("day_course"))
     )
+    return keyed.groupBy("day_course").agg(F.count(F.lit(1)).alias("click_count"))
 
 
 def daily_search_counts(messages: DataFrame) -> DataFrame:
     """Referred course clicks per day, host and course: ``day_search_course, click_count``."""
-    hosts = referer_hosts(course_clicks(click_rows(messages, "A")))
-    return hosts.groupBy(day_host_course_key().alias("day_search_course")).agg(
-        F.count(F.lit(1)).alias("click_count")
-    )
+    hosts = referer_hosts(accepted_course_clicks(messages, "A"))
+    keyed = distinct_messages(hosts.select(*MESSAGE_KEY, day_host_course_key().alias("day_search_course")))
+    return keyed.groupBy("day_search_course").agg(F.count(F.lit(1)).alias("click_count"))
 
 
 def daily_top_courses(messages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most clicked courses of each day; ties go to the smaller course id."""
-    clicks = course_clicks(click_rows(messages, "A"))
-    per_day = clicks.groupBy(F.substring("time", 1, 8).alias("day"), "course_id").agg(
-        F.count(F.lit(1)).alias("click_count")
+    keyed = distinct_messages(
+        accepted_course_clicks(messages, "A").select(
+            *MESSAGE_KEY, F.substring("time", 1, 8).alias("day"), "course_id"
+        )
     )
+    per_day = keyed.groupBy("day", "course_id").agg(F.count(F.lit(1)).alias("click_count"))
     ranked = top_k(
         per_day,
         ["day"],
@@ -171,7 +181,9 @@ def daily_top_courses(messages: DataFrame, k: int = 10) -> DataFrame:
 
 def search_host_ranking(messages: DataFrame) -> DataFrame:
     """Referring hosts by the course clicks they send, with distinct courses and rank."""
-    hosts = referer_hosts(course_clicks(click_rows(messages, "A")))
+    hosts = distinct_messages(
+        referer_hosts(accepted_course_clicks(messages, "A")).select(*MESSAGE_KEY, "host", "course_id")
+    )
     per_host_course = hosts.groupBy("host", "course_id").agg(F.count(F.lit(1)).alias("n"))
     per_host = per_host_course.groupBy("host").agg(
         F.sum("n").cast("bigint").alias("click_count"),

@@ -42,8 +42,8 @@ def click_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referer_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referring host of each course click of the layout-A access log."""
-    clicks = ops.course_clicks(ops.click_rows(_access(spark, data_dir), "A"))
-    return ops.referer_hosts(clicks).select("topic", "partition", "offset", "host", "course_id", "time")
+    hosts = ops.referer_hosts(ops.accepted_course_clicks(_access(spark, data_dir), "A"))
+    return distinct_messages(hosts.select("topic", "partition", "offset", "host", "course_id", "time"))
 
 
 def course_clicks_daily(spark: SparkSession, data_dir: str) -> DataFrame:

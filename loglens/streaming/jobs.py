@@ -93,17 +93,19 @@ def click_counter_job(
         parsed = clk.parse_clicks(spread_small_input(batch), layout).persist()
         try:
             rejects.write(clk.rejected_clicks(parsed).select(*MESSAGE_KEY, "reject_reason"), batch_id)
-            clicks = distinct_messages(
-                clk.course_clicks(clk.accepted_clicks(parsed)).select(*MESSAGE_KEY, *clk.CLICK_COLUMNS)
+            clicks = clk.course_clicks(clk.accepted_clicks(parsed))
+            course = distinct_messages(clicks.select(*MESSAGE_KEY, clk.day_course_key().alias("row_key")))
+            deltas = course.groupBy("row_key").agg(F.count(F.lit(1)).alias("delta")).select(
+                F.lit("course").alias("counter"), "row_key", "delta"
             )
-            course = clicks.groupBy(clk.day_course_key().alias("row_key")).agg(F.count(F.lit(1)).alias("delta"))
-            deltas = course.select(F.lit("course").alias("counter"), "row_key", "delta")
             if with_search:
                 hosts = clk.referer_hosts(clicks)
-                search = hosts.groupBy(clk.day_host_course_key().alias("row_key")).agg(
-                    F.count(F.lit(1)).alias("delta")
+                search = distinct_messages(hosts.select(*MESSAGE_KEY, clk.day_host_course_key().alias("row_key")))
+                deltas = deltas.unionByName(
+                    search.groupBy("row_key").agg(F.count(F.lit(1)).alias("delta")).select(
+                        F.lit("search").alias("counter"), "row_key", "delta"
+                    )
                 )
-                deltas = deltas.unionByName(search.select(F.lit("search").alias("counter"), "row_key", "delta"))
             store.write_batch(deltas, run_id, batch_id)
         finally:
             parsed.unpersist()
