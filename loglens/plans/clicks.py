@@ -83,7 +83,7 @@ def time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.normalized_times(_access(spark, data_dir))
 
 
-# --- DuckDB reference SQL -------------------------------------------------
+# --- The same results in DuckDB SQL -------------------------------------------------
 
 
 def _parsed_sql(table: str, layout: str) -> str:

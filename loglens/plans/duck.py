@@ -1,4 +1,4 @@
-"""SQL fragments for DuckDB reference queries over the same Parquet tables.
+"""SQL fragments for DuckDB statements of the same results over the same Parquet tables.
 
 DuckDB's ``decode`` fails on invalid UTF-8, so :func:`utf8` decodes through
 the hex form of the bytes: a byte-aligned scan keeps well-formed UTF-8

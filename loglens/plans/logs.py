@@ -66,7 +66,7 @@ def capped_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return off.capped_batches(msgs, off.intake_cap())
 
 
-# --- DuckDB reference SQL -------------------------------------------------
+# --- The same results in DuckDB SQL -------------------------------------------------
 
 _LOG_PARSED = f"""SELECT topic, partition, "offset", timestamp, pc[1] AS host_name, pc[2] AS service_name,
        pc[3] AS line_timestamp, pc[4] AS log_type, pc[5] AS log_info

@@ -74,7 +74,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return off.consumer_lag(msgs, _ledger(spark, data_dir))
 
 
-# --- DuckDB reference SQL -------------------------------------------------
+# --- The same results in DuckDB SQL -------------------------------------------------
 
 OFFSET_LEDGER_SCAN_SQL = f"""SELECT topic, partition, max("offset") AS "offset" FROM offset_ledger
 WHERE groupid = '{CLICK_GROUP}' AND topic = '{ACCESS_TOPIC}' GROUP BY topic, partition"""

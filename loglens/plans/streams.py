@@ -167,7 +167,7 @@ def resumable_message_count_job(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.consumption_report(spark, source, ledger, COUNT_GROUP, SERVICE_TOPIC, stored)
 
 
-# --- DuckDB reference SQL -------------------------------------------------
+# --- The same results in DuckDB SQL -------------------------------------------------
 
 COURSE_CLICK_COUNTER_JOB_SQL = f"""SELECT 'course' AS counter, day_course AS row_key, click_count
 FROM ({click_sql.COURSE_CLICKS_DAILY_SQL})

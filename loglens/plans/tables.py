@@ -188,7 +188,7 @@ def points_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- DuckDB reference SQL -------------------------------------------------
+# --- The same results in DuckDB SQL -------------------------------------------------
 
 _EMP = f"""SELECT {duck.split('value', ',')} AS parts FROM employee_file"""
 

@@ -67,7 +67,7 @@ def blocked_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bl.blocked_counts(visits.select("line_id", "value"), blocklist)
 
 
-# --- DuckDB reference SQL -------------------------------------------------
+# --- The same results in DuckDB SQL -------------------------------------------------
 
 _WORDS = f"""SELECT line_id, arrival_ts, source, CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS pos, unnest(w) AS word
 FROM (SELECT line_id, arrival_ts, source, {duck.split('value', ' ')} AS w FROM word_lines)"""

@@ -324,23 +324,21 @@ def running_word_count_job(
     return out
 
 
-def sum_fold(state: int, batch_count: int) -> int:
-    """The default fold: add the batch's count to the state."""
-    return state + batch_count
-
-
 def keyed_state_update_job(
     spark: SparkSession,
     lines: DataFrame,
     out_path: str,
     checkpoint: str,
     *,
-    fold: Callable[[int, int], int] = sum_fold,
+    fold: Callable[[int, int], int] | None = None,
     batch_seconds: int = 5,
     processing_time: str | None = None,
 ) -> BatchOutputs:
     """Fold each interval's word counts into per-word state with ``fold``; emit changed words.
 
+    ``fold(state, count)`` returns the new state; without one, counts are
+    added. A caller's fold must be importable on the executors.
+
     Uses ``applyInPandasWithState``: a word's rows of a micro-batch arrive as
     an iterator of Arrow batches and are summed per interval as they stream
     by, so memory per word is one number per interval. Intervals are folded
@@ -362,7 +360,8 @@ def keyed_state_update_job(
         total = int(state.get[0]) if state.exists else 0
         rows = []
         for start in sorted(per_interval):
-            total = int(fold(total, per_interval[start]))
+            count = per_interval[start]
+            total = total + count if fold is None else int(fold(total, count))
             rows.append((start, key[0], total))
         state.update((total,))
         yield pd.DataFrame(rows, columns=["batch_start", "word", "total"])

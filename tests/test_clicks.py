@@ -1,4 +1,4 @@
-"""Click-log queries against their DuckDB reference SQL, on clean and odd data."""
+"""Click-log queries against DuckDB statements of the same results, on clean and odd data."""
 
 from __future__ import annotations
 
@@ -24,6 +24,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_duckdb_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert assert_same(query(spark, data_dir), sql, data_dir) > 0

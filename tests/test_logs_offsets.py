@@ -1,4 +1,4 @@
-"""Service-log, message-log and offset queries against their DuckDB reference SQL."""
+"""Service-log, message-log and offset queries against DuckDB statements of the same results."""
 
 from __future__ import annotations
 
@@ -25,6 +25,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_duckdb_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert assert_same(query(spark, data_dir), sql, data_dir) > 0

@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_duckdb_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(query(spark, data_dir), sql, data_dir)
