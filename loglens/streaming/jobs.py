@@ -465,7 +465,7 @@ def starting_offsets_json(positions: DataFrame) -> str:
 
 def resumable_count_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     ledger: LedgerStore,
     groupid: str,
     topic: str,
@@ -478,7 +478,10 @@ def resumable_count_job(
     """Count a group's unread messages per interval and commit positions after each batch.
 
     Positions come from the group's ledger rows for ``topic``; partitions
-    without a row start at their earliest message. Every non-empty batch
+    without a row start at their earliest message. ``source`` is a
+    message-log table path or a message stream (for Kafka, start it at
+    :func:`starting_offsets_json` of the positions, or at the earliest
+    offsets; messages before a stored position are skipped either way). Every non-empty batch
     first stores its counts (per interval and partition), then commits the
     exclusive end offsets, merged by maximum, as a new ledger version.
     """
@@ -486,9 +489,8 @@ def resumable_count_job(
         spark, out_path, "batch_start TIMESTAMP, partition INT, messages BIGINT, last_offset BIGINT"
     )
     positions = off.group_positions(ledger.read(), groupid, topic)
-    stream = off.unread_messages(
-        stream_messages(spark, source).where(F.col("topic") == topic), positions
-    )
+    messages = stream_messages(spark, source) if isinstance(source, str) else source
+    stream = off.unread_messages(messages.where(F.col("topic") == topic), positions)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         msgs = distinct_messages(batch.select(*MESSAGE_KEY, "timestamp")).persist()
