@@ -339,11 +339,13 @@ def keyed_state_update_job(
     ``fold(state, count)`` returns the new state; without one, counts are
     added. A caller's fold must be importable on the executors.
 
-    Uses ``applyInPandasWithState``: a word's rows of a micro-batch arrive as
-    an iterator of Arrow batches and are summed per interval as they stream
-    by, so memory per word is one number per interval. Intervals are folded
-    in time order; each emits ``(batch_start, word, total)`` with the state
-    after it. Words absent from a micro-batch are not visited.
+    Words are first counted per interval inside every Arrow batch
+    (``mapInPandas``, no shuffle), so a very frequent word reaches the
+    stateful step as a few partial counts rather than all its occurrences.
+    ``applyInPandasWithState`` then sums a word's partial counts per
+    interval, folds the intervals in time order, and emits
+    ``(batch_start, word, total)`` with the state after each. Words absent
+    from a micro-batch are not visited.
     """
     out = BatchOutputs(spark, out_path, BATCH_WORDS_SCHEMA)
     words = wd.words_only(
@@ -352,10 +354,18 @@ def keyed_state_update_job(
         ["batch_start"],
     )
 
+    def partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                grouped = pdf.groupby(["word", "batch_start"], sort=False, dropna=False).size()
+                yield grouped.reset_index(name="n")
+
+    counted = words.mapInPandas(partial_counts, "word STRING, batch_start TIMESTAMP, n BIGINT")
+
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         per_interval: dict = {}
         for chunk in chunks:
-            for start, n in chunk.groupby("batch_start").size().items():
+            for start, n in chunk.groupby("batch_start")["n"].sum().items():
                 per_interval[start] = per_interval.get(start, 0) + int(n)
         total = int(state.get[0]) if state.exists else 0
         rows = []
@@ -366,7 +376,7 @@ def keyed_state_update_job(
         state.update((total,))
         yield pd.DataFrame(rows, columns=["batch_start", "word", "total"])
 
-    folded = words.groupBy("word").applyInPandasWithState(
+    folded = counted.groupBy("word").applyInPandasWithState(
         update, BATCH_WORDS_SCHEMA, "total BIGINT", "append", GroupStateTimeout.NoTimeout
     )
 
