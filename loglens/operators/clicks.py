@@ -17,7 +17,7 @@ Counters count messages, so redelivered copies of one message count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.rows import parsed_once
@@ -116,19 +116,22 @@ def course_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("course_id") != 0)
 
 
-def referer_hosts(clicks: DataFrame) -> DataFrame:
-    """Referring host of each click; clicks without a host give no row.
+def referer_host(referer: Column) -> Column:
+    """The referring host of a referer, NULL when there is none.
 
     ``//`` becomes ``/`` (left to right, without overlap), the result is split
-    on ``/`` and piece 1 is the host when there are more than two pieces.
-    Case, ports and any other text in the host are kept.
+    on ``/`` and piece 1 is the host when there are more than two pieces; an
+    empty piece is no host. Case, ports and any other text are kept.
     """
-    parts = split_dropping_trailing(F.replace(F.col("referer"), F.lit("//"), F.lit("/")), "/")
+    parts = split_dropping_trailing(F.replace(referer, F.lit("//"), F.lit("/")), "/")
     host = F.when(F.size(parts) > 2, piece(parts, 1))
+    return F.when(host != "", host)
+
+
+def referer_hosts(clicks: DataFrame) -> DataFrame:
+    """Clicks with their referring ``host``; clicks without a host give no row."""
     keep = [c for c in clicks.columns if c not in ("ip", "status_code", "referer")]
-    return clicks.select(*keep, host.alias("host")).where(
-        F.col("host").isNotNull() & (F.col("host") != "")
-    )
+    return clicks.select(*keep, referer_host(F.col("referer")).alias("host")).where(F.col("host").isNotNull())
 
 
 def day_course_key(time_col: str = "time", course_col: str = "course_id"):
@@ -136,13 +139,31 @@ def day_course_key(time_col: str = "time", course_col: str = "course_id"):
     return F.concat_ws("_", F.substring(F.col(time_col), 1, 8), F.col(course_col).cast("string"))
 
 
-def day_host_course_key(time_col: str = "time"):
+def day_host_course_key(time_col: str = "time", host: Column | None = None):
     """``yyyyMMdd_<host>_<course>`` for referred clicks."""
     return F.concat_ws(
-        "_", F.substring(F.col(time_col), 1, 8), F.col("host"), F.col("course_id").cast("string")
+        "_",
+        F.substring(F.col(time_col), 1, 8),
+        F.col("host") if host is None else host,
+        F.col("course_id").cast("string"),
     )
 
 
+def counter_keys(parsed: DataFrame, with_search: bool = True) -> DataFrame:
+    """Per parsed message: key, ``reject_reason`` and the counter keys it adds to.
+
+    ``course_key`` is set for accepted course clicks and ``search_key`` for
+    those that also have a referring host. The result is narrow enough to
+    keep in memory while one micro-batch feeds several outputs.
+    """
+    counted = F.col("reject_reason").isNull() & (F.col("course_id") != 0)
+    cols = [*MESSAGE_KEY, "reject_reason", F.when(counted, day_course_key()).alias("course_key")]
+    if with_search:
+        host = referer_host(F.col("referer"))
+        cols.append(F.when(counted & host.isNotNull(), day_host_course_key(host=host)).alias("search_key"))
+    return parsed.select(*cols)
+
+
 def daily_course_counts(messages: DataFrame, layout: str = "A") -> DataFrame:
     """Clicks per day and course: ``day_course, click_count``.
 

@@ -79,36 +79,34 @@ def click_counter_job(
 ) -> None:
     """Maintain daily course (and referring-host) click counters from an access-log stream.
 
-    Each micro-batch is parsed once and kept in memory for its outputs:
-    rejected lines go to ``quarantine`` with their reason, course clicks are
-    counted per ``yyyyMMdd_course`` (counter ``course``) and, for layout A,
-    per ``yyyyMMdd_host_course`` (counter ``search``), and both sets of
+    Each micro-batch is parsed once into narrow rows (message key, reject
+    reason, counter keys) that stay in memory for its outputs: rejected
+    lines go to ``quarantine`` with their reason, course clicks are counted
+    per ``yyyyMMdd_course`` (counter ``course``) and, for layout A, per
+    ``yyyyMMdd_host_course`` (counter ``search``), and both sets of
     increments are stored in one write under ``(run_id, batch_id)``. Late
     clicks count for their own day: there is no watermark.
     """
     stream = stream_messages(spark, source) if isinstance(source, str) else source
     rejects = BatchOutputs(spark, quarantine, "topic STRING, partition INT, offset BIGINT, reject_reason STRING")
 
+    def counter_deltas(keyed: DataFrame, column: str, counter: str) -> DataFrame:
+        rows = distinct_messages(keyed.where(F.col(column).isNotNull()).select(*MESSAGE_KEY, column))
+        return rows.groupBy(F.col(column).alias("row_key")).agg(F.count(F.lit(1)).alias("delta")).select(
+            F.lit(counter).alias("counter"), "row_key", "delta"
+        )
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = clk.parse_clicks(spread_small_input(batch), layout).persist()
+        parsed = clk.parse_clicks(spread_small_input(batch), layout)
+        keyed = clk.counter_keys(parsed, with_search).persist()
         try:
-            rejects.write(clk.rejected_clicks(parsed).select(*MESSAGE_KEY, "reject_reason"), batch_id)
-            clicks = clk.course_clicks(clk.accepted_clicks(parsed))
-            course = distinct_messages(clicks.select(*MESSAGE_KEY, clk.day_course_key().alias("row_key")))
-            deltas = course.groupBy("row_key").agg(F.count(F.lit(1)).alias("delta")).select(
-                F.lit("course").alias("counter"), "row_key", "delta"
-            )
+            rejects.write(keyed.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason"), batch_id)
+            deltas = counter_deltas(keyed, "course_key", "course")
             if with_search:
-                hosts = clk.referer_hosts(clicks)
-                search = distinct_messages(hosts.select(*MESSAGE_KEY, clk.day_host_course_key().alias("row_key")))
-                deltas = deltas.unionByName(
-                    search.groupBy("row_key").agg(F.count(F.lit(1)).alias("delta")).select(
-                        F.lit("search").alias("counter"), "row_key", "delta"
-                    )
-                )
+                deltas = deltas.unionByName(counter_deltas(keyed, "search_key", "search"))
             store.write_batch(deltas, run_id, batch_id)
         finally:
-            parsed.unpersist()
+            keyed.unpersist()
 
     run_stream(stream, process, checkpoint, processing_time=processing_time, name=None)
 
