@@ -51,3 +51,28 @@ def test_global_row_number_spreads_over_partitions(spark):
     ranked = row_number(df, [F.desc("score"), F.asc("id")], num_partitions=7)
     expected = {i: r for r, (_, i) in enumerate(sorted((-s, i) for _, i, s in rows), start=1)}
     assert {r.id: r.rank for r in ranked.collect()} == expected
+
+
+def test_window_counts_match_brute_force(spark):
+    import datetime as dt
+
+    from loglens.operators.words import window_counts
+
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
+    rows = [(rng.choice("xyz"), base + dt.timedelta(microseconds=rng.randint(0, 600_000_000))) for _ in range(500)]
+    words = spark.createDataFrame(rows, "word STRING, arrival_ts TIMESTAMP")
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    for length, slide in [(15, 10), (20, 30), (10, 10), (60, 7)]:
+        expected = defaultdict(int)
+        for word, t in rows:
+            micros = (t - epoch) // dt.timedelta(microseconds=1)
+            end = micros - micros % (slide * 10**6) + slide * 10**6
+            while end - length * 10**6 <= micros:
+                expected[(end, word)] += 1
+                end += slide * 10**6
+        got = {
+            ((r.window_end.replace(tzinfo=dt.timezone.utc) - epoch) // dt.timedelta(microseconds=1), r.word): r.total
+            for r in window_counts(words, "arrival_ts", length, slide).collect()
+        }
+        assert got == dict(expected), (length, slide)
