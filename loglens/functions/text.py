@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters at or below U+0020: what a JVM ``String.trim`` removes.
-_CONTROL = r"[\x00-\x20]"
 _CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 
 

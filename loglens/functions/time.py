@@ -50,8 +50,3 @@ def utc_day_text(ts: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
-def day_text_to_date(text: Column) -> Column:
-    """``yyyyMMdd`` text as a DATE (NULL when invalid)."""
-    return F.try_to_date(text, F.lit("yyyyMMdd")) if hasattr(F, "try_to_date") else F.to_date(text, "yyyyMMdd")

@@ -82,7 +82,7 @@ def replace_group_rows(ledger: DataFrame, new_rows: DataFrame, groupid: str, top
 
 
 def partition_extent(messages: DataFrame) -> DataFrame:
-    """Earliest and latest offset and message count per topic partition."""
+    """Earliest and latest offset per topic partition."""
     return messages.groupBy("topic", "partition").agg(
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),

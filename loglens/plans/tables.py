@@ -9,7 +9,6 @@ state the same results in DuckDB SQL.
 from __future__ import annotations
 
 import datetime as dt
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
