@@ -267,3 +267,25 @@ def normalized_times(messages: DataFrame) -> DataFrame:
         F.unix_millis(strict_utc_timestamp(F.col("raw"))).alias("epoch_ms"),
         compact_datetime(F.col("raw")).alias("compact"),
     )
+
+
+def client_ranking(messages: DataFrame) -> DataFrame:
+    """Client IPs by the course clicks they send, with distinct courses, days and rank.
+
+    A crawler shows up as one address with a large share of clicks spread
+    over many courses. Ranked by clicks descending, then ip by code point.
+    """
+    keyed = distinct_messages(
+        accepted_course_clicks(messages, "A").select(
+            *MESSAGE_KEY, "ip", "course_id", F.substring("time", 1, 8).alias("day")
+        )
+    )
+    per_ip = keyed.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("click_count"),
+        F.count_distinct("course_id").alias("course_count"),
+        F.count_distinct("day").alias("day_count"),
+    )
+    ranked = row_number(per_ip, [F.desc("click_count"), F.asc("ip")])
+    return ranked.select(
+        "ip", "click_count", "course_count", "day_count", F.col("rank").cast("int").alias("rank")
+    )

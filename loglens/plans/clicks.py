@@ -66,6 +66,11 @@ def search_host_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.search_host_ranking(_access(spark, data_dir))
 
 
+def client_click_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client IPs ranked by the course clicks they send (crawler spotting)."""
+    return ops.client_ranking(_access(spark, data_dir))
+
+
 def click_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted, rejected and course-click messages per topic partition, both layouts."""
     a = ops.parse_clicks(_access(spark, data_dir), "A")
@@ -186,3 +191,10 @@ CLICK_QUARANTINE_SQL = f"""SELECT topic, partition, "offset",
             WHEN course_id IS NULL THEN 'invalid course id'
             ELSE 'invalid status' END AS reject_reason
 FROM ({_flagged_sql('access_log', 'A')}) WHERE NOT ok"""
+
+CLIENT_CLICK_RANKING_SQL = f"""SELECT ip, click_count, course_count, day_count,
+       CAST(row_number() OVER (ORDER BY click_count DESC, ip) AS INTEGER) AS rank
+FROM (SELECT ip, CAST(count(*) AS BIGINT) AS click_count,
+             CAST(count(DISTINCT course_id) AS BIGINT) AS course_count,
+             CAST(count(DISTINCT substr(time, 1, 8)) AS BIGINT) AS day_count
+      FROM ({CLICK_PARSE_SQL}) WHERE course_id <> 0 GROUP BY ip)"""

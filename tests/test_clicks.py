@@ -19,6 +19,7 @@ CASES = [
     (q.late_click_counts, q.LATE_CLICK_COUNTS_SQL),
     (q.time_normalize, q.TIME_NORMALIZE_SQL),
     (q.click_quarantine, q.CLICK_QUARANTINE_SQL),
+    (q.client_click_ranking, q.CLIENT_CLICK_RANKING_SQL),
 ]
 
 
