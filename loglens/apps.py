@@ -3,7 +3,9 @@
 * ``click-counters``: access log -> replay-safe daily course (and search) counters;
 * ``service-metrics``: service log -> per-minute ERROR/WARN metric lines;
 * ``resumable-count``: a consumer group's message counts, resuming from and
-  committing to an offset ledger.
+  committing to an offset ledger;
+* ``compact-counters``: fold a counter store's stored batches into one row
+  per key (run it periodically: every batch adds a folder).
 
 Input is a message-log table (``--table``, streamed as its files appear) or
 a Kafka subscription (``--kafka`` and ``--topics``; needs the Kafka package).
@@ -62,14 +64,19 @@ def build_parser() -> argparse.ArgumentParser:
     resume.add_argument("--group", required=True)
     resume.add_argument("--topic", required=True)
     resume.add_argument("--out", required=True, help="folder for per-batch counts")
+    compact = apps.add_parser("compact-counters", help="fold stored counter batches into one row per key")
+    compact.add_argument("--store", required=True, help="counter store folder")
     return parser
 
 
 def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    spark = SparkSession.builder.appName(f"loglens-{args.app}").getOrCreate()
+    if args.app == "compact-counters":
+        CounterStore(spark, args.store).compact()
+        return
     if not args.table and not args.kafka:
         raise SystemExit("give --table or --kafka")
-    spark = SparkSession.builder.appName(f"loglens-{args.app}").getOrCreate()
     if args.app == "click-counters":
         jobs.click_counter_job(
             spark,

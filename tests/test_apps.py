@@ -24,11 +24,15 @@ def test_click_counter_app_matches_the_bounded_counts(spark, odd):
             "--run-id", "test",
         ]
     )
-    totals = {(r.counter, r.row_key): r.click_count for r in CounterStore(spark, os.path.join(work, "store")).totals().collect()}
+    store = os.path.join(work, "store")
+    totals = {(r.counter, r.row_key): r.click_count for r in CounterStore(spark, store).totals().collect()}
     msgs = read_messages(spark, table)
     expected = {("course", r.day_course): r.click_count for r in clk.daily_course_counts(msgs).collect()}
     expected.update({("search", r.day_search_course): r.click_count for r in clk.daily_search_counts(msgs).collect()})
     assert totals == expected
+    apps.main(["compact-counters", "--store", store])
+    compacted = {(r.counter, r.row_key): r.click_count for r in CounterStore(spark, store).totals().collect()}
+    assert compacted == expected
 
 
 def test_service_metrics_app_writes_lines(spark, odd):
