@@ -53,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     clicks.add_argument("--quarantine", required=True, help="folder for rejected lines")
     clicks.add_argument("--layout", choices=["A", "B"], default="A")
     clicks.add_argument("--run-id", required=True, help="name tied to this checkpoint")
+    clicks.add_argument("--dedup-window", help='drop copies arriving within this window, e.g. "1 day"')
 
     metrics = apps.add_parser("service-metrics", help="ERROR and WARN metric lines per minute")
     _common(metrics)
@@ -88,6 +89,7 @@ def main(argv: list[str] | None = None) -> None:
             run_id=args.run_id,
             with_search=args.layout == "A",
             processing_time=args.trigger,
+            dedup_window=args.dedup_window,
         )
     elif args.app == "service-metrics":
         jobs.service_log_metrics_job(

@@ -76,9 +76,18 @@ def click_counter_job(
     run_id: str = "clicks",
     with_search: bool = True,
     processing_time: str | None = None,
+    dedup_window: str | None = None,
 ) -> None:
     """Maintain daily course (and referring-host) click counters from an access-log stream.
 
+    Copies of a message inside one micro-batch always count once. With
+    ``dedup_window`` (for example ``"1 day"``) copies arriving in later
+    micro-batches are dropped too: Spark keeps each message key in state
+    until arrival time passes it by the window (a watermark on the broker's
+    ``timestamp``, not on the click's time, so late clicks still count). A
+    message arriving more than the window behind the newest arrival is then
+    dropped, so choose a window well above the broker's arrival skew.
+
     Each micro-batch is parsed once into narrow rows (message key, reject
     reason, counter keys) that stay in memory for its outputs: rejected
     lines go to ``quarantine`` with their reason, course clicks are counted
@@ -88,6 +97,8 @@ def click_counter_job(
     clicks count for their own day: there is no watermark.
     """
     stream = stream_messages(spark, source) if isinstance(source, str) else source
+    if dedup_window:
+        stream = stream.withWatermark("timestamp", dedup_window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     rejects = BatchOutputs(spark, quarantine, "topic STRING, partition INT, offset BIGINT, reject_reason STRING")
 
     def counter_deltas(keyed: DataFrame, column: str, counter: str) -> DataFrame:
