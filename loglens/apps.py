@@ -58,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
     metrics = apps.add_parser("service-metrics", help="ERROR and WARN metric lines per minute")
     _common(metrics)
     metrics.add_argument("--out", required=True, help="output folder (counts, lines, quarantine)")
+    metrics.add_argument("--dedup-window", help='drop copies arriving within this window, e.g. "1 day"')
 
     resume = apps.add_parser("resumable-count", help="message counts resuming from an offset ledger")
     _common(resume)
@@ -93,7 +94,12 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.app == "service-metrics":
         jobs.service_log_metrics_job(
-            spark, _source(spark, args), args.out, args.checkpoint, processing_time=args.trigger
+            spark,
+            _source(spark, args),
+            args.out,
+            args.checkpoint,
+            processing_time=args.trigger,
+            dedup_window=args.dedup_window,
         )
     else:
         jobs.resumable_count_job(

@@ -62,6 +62,18 @@ def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trig
     return reader.load(folder)
 
 
+def drop_copies_across_batches(stream: DataFrame, window: str | None) -> DataFrame:
+    """Drop copies of a message that arrive in later micro-batches, within ``window``.
+
+    Uses a watermark on the broker's arrival ``timestamp`` and
+    ``dropDuplicatesWithinWatermark`` on the message key; state is bounded
+    by the window. Without a window the stream is returned as it is.
+    """
+    if not window:
+        return stream
+    return stream.withWatermark("timestamp", window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+
+
 # --- click counters ---------------------------------------------------------
 
 
@@ -97,8 +109,7 @@ def click_counter_job(
     clicks count for their own day: there is no watermark.
     """
     stream = stream_messages(spark, source) if isinstance(source, str) else source
-    if dedup_window:
-        stream = stream.withWatermark("timestamp", dedup_window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    stream = drop_copies_across_batches(stream, dedup_window)
     rejects = BatchOutputs(spark, quarantine, "topic STRING, partition INT, offset BIGINT, reject_reason STRING")
 
     def counter_deltas(keyed: DataFrame, column: str, counter: str) -> DataFrame:
@@ -135,16 +146,22 @@ def service_log_metrics_job(
     *,
     batch_seconds: int = 60,
     processing_time: str | None = None,
+    dedup_window: str | None = None,
 ) -> BatchOutputs:
     """Export ERROR and WARN counts per minute, host, service and level as metric lines.
 
+    ``dedup_window`` drops copies arriving in later micro-batches, as in
+    :func:`click_counter_job`.
+
     For each micro-batch: parse (lines with fewer than five fields go to
     ``<out>/quarantine``), keep levels exactly ``ERROR`` or ``WARN``, count
     per one-minute interval of arrival, then store the counts under
     ``<out>/counts`` and the line-protocol text under ``<out>/lines``. A
     micro-batch without such lines writes nothing.
     """
-    stream = stream_messages(spark, source) if isinstance(source, str) else source
+    stream = drop_copies_across_batches(
+        stream_messages(spark, source) if isinstance(source, str) else source, dedup_window
+    )
     counts_out = BatchOutputs(spark, posixpath.join(out_path, "counts"), LEVEL_COUNT_SCHEMA)
     rejects = BatchOutputs(
         spark, posixpath.join(out_path, "quarantine"), "topic STRING, partition INT, offset BIGINT, reject_reason STRING"
@@ -192,8 +209,13 @@ def topic_delivery_job(
     out_path: str,
     checkpoint: str,
     processing_time: str | None = None,
+    dedup_window: str | None = None,
 ) -> BatchOutputs:
-    """Deliver each message of the listed topics once, with its text value."""
+    """Deliver each message of the listed topics once, with its text value.
+
+    Copies within a micro-batch are always dropped; ``dedup_window`` also
+    drops copies arriving in later micro-batches.
+    """
     out = BatchOutputs(
         spark, out_path, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value STRING"
     )
@@ -204,7 +226,8 @@ def topic_delivery_job(
         )
         out.write(distinct_messages(msgs), batch_id)
 
-    run_stream(filter_topics(source, topics), process, checkpoint, processing_time=processing_time)
+    selected = drop_copies_across_batches(filter_topics(source, topics), dedup_window)
+    run_stream(selected, process, checkpoint, processing_time=processing_time)
     return out
 
 
