@@ -26,6 +26,7 @@ def test_json_lines_parse_to_typed_rows(spark, request, folder):
 
 
 def test_pipe_round_trip_reads_back_with_pipe_separator(spark):
+    # Made-up employee rows for the test.
     rows = spark.createDataFrame(
         [("1", "Ann", "Female", "50000", "1200"), ("2", None, "Male", "60000", None)],
         "id STRING, name STRING, gender STRING, salary STRING, expenses STRING",
