@@ -1,0 +1 @@
+"""Column expressions: text repair, splitting, trims, strict integers and times, buckets."""

@@ -1,0 +1 @@
+"""Micro-batch runner and the streaming jobs built on it."""
