@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import repeats, simhash
+from loglens.llm import contamination, quality, repeats, simhash
 from loglens.session import table_path
 
 
@@ -28,3 +28,22 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of every document, with documents labelled good as trusted text."""
+    labels = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    return quality.judged(_table(spark, data_dir, "documents"), labels)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document contains, by windows of ten words."""
+    found = contamination.benchmark_hits(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.tables import written
-from loglens.llm.textblocks import RangeHash, blocks, sliding_min
+from loglens.llm.textblocks import RangeHash, blocks, mixed, sliding_min
 
 EDGES_PER_ANCHOR = 20_000
-_TEXTS_REMEMBERED = 200_000
+_RUNS_REMEMBERED = 500_000
+_PLACE_BITS = 20  # a settled copy's row holds the earlier start above so many bits for the number of windows
 _EDGE_BLOCK_BYTES = 1 << 20
 
 _RUNS = "anchor long, content long, doc_id long, start long, windows long"
@@ -65,40 +66,54 @@ def window_runs(data: np.ndarray, starts: np.ndarray, min_bytes: int, anchor_byt
     return text, first - starts[text], stop - first, pieces[anchor[first]], hashes(first, stop + min_bytes - 1)
 
 
+class _Known:
+    """Runs that a task has met more than once, with their earliest place so far.
+
+    Their further copies are settled before the shuffle, so that a passage found
+    in a large part of all texts sends few rows to the task of its anchor.
+    """
+
+    def __init__(self):
+        self.key, self.doc, self.start = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def later_copies(self, key: np.ndarray, doc: np.ndarray, start: np.ndarray):
+        """Indices of runs with an earlier copy, and the place of that copy."""
+        order = np.lexsort((start, doc, key))
+        k, d, s = key[order], doc[order], start[order]
+        new = np.append(True, k[1:] != k[:-1])[: len(k)]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(k)), 0))
+        of_doc, of_start = d[first], s[first]
+        if len(self.key) and len(k):
+            at = np.minimum(np.searchsorted(self.key, k), len(self.key) - 1)
+            older = (self.key[at] == k) & ((self.doc[at] < of_doc) | ((self.doc[at] == of_doc) & (self.start[at] < of_start)))
+            of_doc, of_start = np.where(older, self.doc[at], of_doc), np.where(older, self.start[at], of_start)
+        more = np.unique(first[~new])
+        if len(more) and len(self.key) < _RUNS_REMEMBERED:
+            more = more[~np.isin(k[more], self.key)]
+            rank = np.argsort(keys := np.append(self.key, k[more]))
+            self.key, self.doc, self.start = keys[rank], np.append(self.doc, d[more])[rank], np.append(self.start, s[more])[rank]
+        copy = (of_doc != d) | (of_start != s)
+        return order[copy], of_doc[copy], of_start[copy]
+
+
 def _runs_of_texts(min_bytes: int, anchor_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, int] = {}
+        known = _Known()
         for batch in batches:
             ids = np.asarray(batch.column(0))
             for row, data, starts in blocks(batch.column(1)):
-                copies = []
                 if len(data) <= min_bytes:
                     continue
-                whole = RangeHash(data)(starts[:-1], starts[1:]).tolist()
-                sizes = np.diff(starts) - 1
-                for i in np.flatnonzero(sizes >= min_bytes):
-                    doc, key = int(ids[row + i]), (whole[i], int(sizes[i]))
-                    if seen.get(key, doc) < doc:
-                        copies.append((i, seen[key]))
-                    elif key in seen or len(seen) < _TEXTS_REMEMBERED:
-                        seen[key] = doc
                 text, start, n, anchor, content = window_runs(data, starts, min_bytes, anchor_bytes)
-                if copies:  # a text seen before in this task needs no runs of its own
-                    again, first = map(np.array, zip(*copies))
-                    keep = ~np.isin(text, again)
-                    text, start, n, anchor, content = (x[keep] for x in (text, start, n, anchor, content))
-                    docs = ids[row + again]
-                    yield _batch(_RUNS, whole_key(docs), first, docs, np.zeros(len(docs), np.int64), -sizes[again])
-                yield _batch(_RUNS, anchor.view(np.int64), content.view(np.int64), ids[row + text], start, n)
+                doc, anchor, content = ids[row + text], anchor.view(np.int64), content.view(np.int64)
+                again, of_doc, of_start = known.later_copies(mixed(anchor.view(np.uint64) ^ mixed(content.view(np.uint64))), doc, start)
+                spread = anchor[again] + doc[again] * 0x9E3779B1  # a settled copy need not meet its like
+                anchor[again], content[again], n[again] = spread, of_doc, -((of_start << _PLACE_BITS) | n[again])
+                yield _batch(_RUNS, anchor, content, doc, start, n)
 
     return run
 
 
-def whole_key(docs: np.ndarray) -> np.ndarray:
-    """Spreads whole copies, which need no meeting, over the shuffle's partitions."""
-    return (docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
-
-
 def _settle(min_bytes: int):
     """Runs sorted by anchor, content and position: repeats, and (with an anchor) edges."""
 
@@ -108,8 +123,8 @@ def _settle(min_bytes: int):
             rows = np.array([np.asarray(c) for c in batch.columns], dtype=np.int64)
             copies = rows[:, rows[4] < 0]
             if copies.shape[1]:
-                none = np.zeros(copies.shape[1], np.int64)
-                yield _batch(_SETTLED, copies[2], copies[3], -copies[4], copies[1], none, pa.nulls(len(none), pa.int64()))
+                n, of_start = -copies[4] & ((1 << _PLACE_BITS) - 1), -copies[4] >> _PLACE_BITS
+                yield _batch(_SETTLED, copies[2], copies[3], n + min_bytes - 1, copies[1], of_start, pa.nulls(len(n), pa.int64()))
             rows = np.concatenate((held, rows[:, rows[4] > 0]), axis=1)
             if not rows.shape[1]:
                 continue
