@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import contamination, quality, repeats, simhash
-from loglens.session import table_path
+from loglens.llm import archive, contamination, language, licenses, pieces, quality, repeats, simhash, urls
+from loglens.session import fresh_dir, table_path
+
+URL_RULES = [
+    urls.Rule("block", "net", "/"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +56,38 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def _piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and the text that they decode to."""
+    encoded = pieces.encode(_table(spark, data_dir, "documents"), _piece_model())
+    return pieces.decode(encoded, _piece_model()).withColumn("n_pieces", F.size("piece_ids").cast("long"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them by id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, data_dir, "documents")
+    found = language.identified(docs, _piece_model(), held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl may use each page, by host and path rules."""
+    return urls.judged(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return licenses.license_notices(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to an archive, as its records describe them when read again."""
+    path = fresh_dir(spark, "archive")
+    archive.write_archive(_table(spark, data_dir, "pages"), path)
+    return archive.read_headers(spark, path)

@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglens.llm.tables import written
 from loglens.llm.textblocks import RangeHash, blocks, mixed, sliding_min
@@ -310,15 +311,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = 100, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, text`` with ``kept`` (the bytes left), ``n_removed`` and ``n_spans``.
 
     Each byte that lies in a passage of ``min_bytes`` bytes with an earlier
     occurrence is removed; ``n_spans`` counts the maximal removed stretches. Rows
-    and their number stay as they are; null text leaves no bytes.
+    and their number stay as they are; null text leaves no bytes. Columns named in
+    ``carry`` come along.
     """
     repeats = repeated_passages(docs, min_bytes)
     by_doc = repeats.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.struct("start", "n_bytes")).alias("repeats"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
     joined = texts.join(by_doc, F.col("doc_id") == F.col("_of"), "left").drop("_of")
-    return joined.mapInArrow(_cut, "doc_id long, text string, kept binary, n_removed long, n_spans long")
+    schema = StructType(texts.schema.fields).add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
+    return joined.mapInArrow(_cut, schema)

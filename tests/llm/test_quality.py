@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from loglens.llm import quality
 from loglens.llm.quality import judged
 
 
@@ -27,14 +28,15 @@ def prose(rng, n):
     return "".join(rng.choice(["the", "of", "house", "été", "日本", "run", "x"]) + rng.choice("  \n\t") for _ in range(n))
 
 
-def test_counts_and_verdicts(spark):
+def test_counts_and_verdicts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PRIOR", 1)
     rng = random.Random(2)
     rows = [(i, prose(rng, rng.randint(0, 400))) for i in range(60)]
     fresh = lambda i: " ".join(f"{rng.choice('abcdefgh')}{rng.choice('aeiou')}{rng.choice('klmnop')}" for _ in range(200))
-    rows += [(100 + i, fresh(i)) for i in range(40)] + [(200 + i, fresh(i).replace(" ", "## ")) for i in range(20)]
+    rows += [(100 + i, fresh(i)) for i in range(90)] + [(200 + i, fresh(i).replace(" ", "## ")) for i in range(20)]
     rows += [(300, None), (301, ""), (302, " \n\x0b "), (303, "a b c " * 3000), (304, "\x85  a b"), (305, "<|> a\n\na\n a\na")]
     docs = spark.createDataFrame([(d, t, 0) for d, t in rows], "doc_id long, text string, ratio int")
-    trusted = spark.range(100, 130).withColumnRenamed("id", "doc_id")
+    trusted = spark.range(100, 190).withColumnRenamed("id", "doc_id")
     out = {r.doc_id: r for r in judged(docs, trusted).collect()}
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     assert {d: tuple(r[n] for n in names) for d, r in out.items()} == {d: counts(t) for d, t in rows}
