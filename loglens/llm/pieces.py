@@ -111,16 +111,16 @@ def segmented(words: list[str], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
             score = np.where(ids >= 0, vocabulary.scores[ids], vocabulary.unknown if n == 1 else -np.inf) + best[end - n]
             better = score > best[end]
             best[end][better], length[end][better], last[end][better] = score[better], n, ids[better]
-    for w, word in enumerate(words):
+    for word, last_piece, steps in zip(words, last.T.tolist(), length.T.tolist()):
         end, out = width, []
         while end:
-            piece = last[end, w]
+            piece = last_piece[end]
             if piece >= 0:
                 out.append(piece)
             else:
                 character = SPACE if word[end - 1] == _TYPED_SPACE else " " if word[end - 1] == SPACE else word[end - 1]
                 out += vocabulary.bytes[list(character.encode())][::-1].tolist()
-            end -= length[end, w]
+            end -= steps[end]
         yield np.array(out[::-1], np.int32)
 
 
