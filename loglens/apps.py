@@ -20,16 +20,16 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.counters import CounterStore
-from loglens.operators.offsets import intake_cap
+from loglens.operators.offsets import group_positions, intake_cap
 from loglens.sources.ledger import LedgerStore
 from loglens.sources.messages import stream_messages, subscribe_topics
 from loglens.streaming import jobs
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _source(spark: SparkSession, args: argparse.Namespace, start: str = "earliest") -> DataFrame:
     if args.kafka:
         cap = intake_cap() * args.partitions if args.partitions else None
-        return subscribe_topics(spark, args.kafka, args.topics, max_offsets_per_trigger=cap)
+        return subscribe_topics(spark, args.kafka, args.topics, starting_offsets=start, max_offsets_per_trigger=cap)
     return stream_messages(spark, args.table, max_files_per_trigger=args.max_files)
 
 
@@ -37,7 +37,7 @@ def _common(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table", help="message-log table (Parquet folder or file) to stream")
     parser.add_argument("--kafka", help="Kafka bootstrap servers")
     parser.add_argument("--topics", help="comma-separated Kafka topics")
-    parser.add_argument("--partitions", type=int, help="topic partitions, to cap intake per batch")
+    parser.add_argument("--partitions", type=int, help="topic partitions, to cap intake per batch and to resume at stored offsets")
     parser.add_argument("--max-files", type=int, help="files per trigger for a table source")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of this query")
     parser.add_argument("--trigger", help='processing-time trigger such as "60 seconds"')
@@ -53,12 +53,10 @@ def build_parser() -> argparse.ArgumentParser:
     clicks.add_argument("--quarantine", required=True, help="folder for rejected lines")
     clicks.add_argument("--layout", choices=["A", "B"], default="A")
     clicks.add_argument("--run-id", required=True, help="name tied to this checkpoint")
-    clicks.add_argument("--dedup-window", help='drop copies arriving within this window, e.g. "1 day"')
 
     metrics = apps.add_parser("service-metrics", help="ERROR and WARN metric lines per minute")
     _common(metrics)
     metrics.add_argument("--out", required=True, help="output folder (counts, lines, quarantine)")
-    metrics.add_argument("--dedup-window", help='drop copies arriving within this window, e.g. "1 day"')
 
     resume = apps.add_parser("resumable-count", help="message counts resuming from an offset ledger")
     _common(resume)
@@ -90,7 +88,6 @@ def main(argv: list[str] | None = None) -> None:
             run_id=args.run_id,
             with_search=args.layout == "A",
             processing_time=args.trigger,
-            dedup_window=args.dedup_window,
         )
     elif args.app == "service-metrics":
         jobs.service_log_metrics_job(
@@ -99,13 +96,16 @@ def main(argv: list[str] | None = None) -> None:
             args.out,
             args.checkpoint,
             processing_time=args.trigger,
-            dedup_window=args.dedup_window,
         )
     else:
+        ledger, start = LedgerStore(spark, args.ledger), "earliest"
+        if args.kafka and args.partitions:
+            positions = group_positions(ledger.read(), args.group, args.topic)
+            start = jobs.starting_offsets_json(positions, args.topic, range(args.partitions))
         jobs.resumable_count_job(
             spark,
-            _source(spark, args),
-            LedgerStore(spark, args.ledger),
+            _source(spark, args, start),
+            ledger,
             args.group,
             args.topic,
             args.out,

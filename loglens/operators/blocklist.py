@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.text import piece, split_dropping_trailing
-from loglens.operators.joins import broadcast_if_small
 
 
 def parse_visits(lines: DataFrame) -> DataFrame:
@@ -35,10 +34,9 @@ def blocked_names(blocklist: DataFrame) -> DataFrame:
 def drop_blocked(visits: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Well-formed visit lines whose name is not on the blocklist.
 
-    The list is small and fixed, so it is broadcast after a size check; the
-    anti join also works on a streaming ``visits`` frame.
+    Spark plans the join by the list's size. The anti join also works on a streaming ``visits`` frame.
     """
-    names = broadcast_if_small(blocked_names(blocklist))
+    names = blocked_names(blocklist)
     parsed = parse_visits(visits).where(F.col("reject_reason").isNull())
     return parsed.join(names, "name", "left_anti").drop("name", "reject_reason")
 
@@ -47,7 +45,7 @@ def blocked_counts(visits: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per blocklist name, how many well-formed visit lines it removed (0 if none)."""
     names = blocked_names(blocklist)
     parsed = parse_visits(visits).where(F.col("reject_reason").isNull())
-    hits = parsed.join(broadcast_if_small(names), "name", "left_semi")
+    hits = parsed.join(names, "name", "left_semi")
     counts = hits.groupBy("name").agg(F.count(F.lit(1)).alias("blocked_lines"))
     return names.join(counts, "name", "left").select(
         "name", F.coalesce(F.col("blocked_lines"), F.lit(0)).cast("bigint").alias("blocked_lines")

@@ -46,11 +46,15 @@ def parse_service_logs(messages: DataFrame, keep: list[str] | None = None) -> Da
     )
 
 
-def log_rows(messages: DataFrame, with_timestamp: bool = True) -> DataFrame:
-    """One parsed row per distinct accepted service-log message."""
+# What level counts need; the message text with its stack traces stays out of their shuffle.
+COUNTED_COLUMNS = ["host_name", "service_name", "log_type"]
+
+
+def log_rows(messages: DataFrame, with_timestamp: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """One parsed row per distinct accepted service-log message, with ``columns`` or all."""
     keep = [*MESSAGE_KEY, "timestamp"] if with_timestamp else list(MESSAGE_KEY)
     parsed = parse_service_logs(messages, keep).where(F.col("reject_reason").isNull())
-    return distinct_messages(parsed.select(*keep, *LOG_COLUMNS))
+    return distinct_messages(parsed.select(*keep, *(columns or LOG_COLUMNS)))
 
 
 def alert_rows(logs: DataFrame, levels: tuple[str, ...] = ALERT_LEVELS) -> DataFrame:

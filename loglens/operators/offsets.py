@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.joins import broadcast_if_small
 from loglens.sources.messages import MESSAGE_KEY, distinct_messages
 
 LEDGER_COLUMNS = ["topic", "groupid", "partition", "offset"]
@@ -41,13 +40,10 @@ def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
     A partition without a stored position starts at its earliest message; a
     position past the end yields nothing. ``positions`` has one row per
-    partition, so it is bounded by the topic's partition count and broadcast
-    after a size check.
+    partition, so Spark can plan the join by its size.
     """
-    starts = broadcast_if_small(
-        positions.select(
-            F.col("topic").alias("_t"), F.col("partition").alias("_p"), F.col("offset").alias("_start")
-        )
+    starts = positions.select(
+        F.col("topic").alias("_t"), F.col("partition").alias("_p"), F.col("offset").alias("_start")
     )
     joined = messages.join(
         starts,
@@ -122,9 +118,7 @@ def capped_batches(messages: DataFrame, per_partition: int | None = None) -> Dat
     """
     cap = per_partition or intake_cap()
     offsets = messages.select("partition", "offset").distinct()
-    firsts = broadcast_if_small(
-        offsets.groupBy("partition").agg(F.min("offset").alias("_first"))
-    )
+    firsts = offsets.groupBy("partition").agg(F.min("offset").alias("_first"))
     indexed = offsets.join(firsts, "partition").withColumn(
         "batch_index", F.floor((F.col("offset") - F.col("_first")) / F.lit(cap)).cast("bigint")
     )
@@ -153,3 +147,23 @@ def record_counts(messages: DataFrame, batch_start_col) -> DataFrame:
     """Distinct messages per batch: ``batch_start, records``."""
     keyed = distinct_messages(messages.select(*MESSAGE_KEY, batch_start_col.alias("batch_start")))
     return keyed.groupBy("batch_start").agg(F.count(F.lit(1)).alias("records"))
+
+
+def start_positions(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Where each consumer group resumes its topics: ``groupid, topic, starting_offsets``.
+
+    ``starting_offsets`` is the JSON object a new subscription takes. It lists every
+    partition of the topic in the log, in ascending order, with the largest stored
+    offset, or -2 (the earliest message) if the group stored none. Groups whose topic
+    is not in the log have no row.
+    """
+    groups = ledger.select("groupid", "topic").distinct()
+    stored = ledger.groupBy("groupid", "topic", "partition").agg(F.max("offset").alias("offset"))
+    listed = groups.join(messages.select("topic", "partition").distinct(), "topic")
+    each = listed.join(stored, ["groupid", "topic", "partition"], "left")
+    place = F.struct("partition", F.coalesce("offset", F.lit(-2)).alias("offset"))
+    entry = F.transform("places", lambda p: F.format_string('"%d":%d', p.partition, p.offset))
+    name = F.regexp_extract(F.to_json(F.struct(F.col("topic").alias("t"))), r"(?s)^\{\"t\":(.*)\}$", 1)
+    return each.groupBy("groupid", "topic").agg(F.sort_array(F.collect_list(place)).alias("places")).select(
+        "groupid", "topic", F.concat(F.lit("{"), name, F.lit(":{"), F.array_join(entry, ","), F.lit("}}")).alias("starting_offsets")
+    )

@@ -13,8 +13,8 @@ from loglens.functions.time import bucket_start
 from loglens.operators import logs as ops
 from loglens.operators import offsets as off
 from loglens.plans import duck
-from loglens.session import table_path
-from loglens.sources.messages import read_messages
+from loglens.session import quarantine, table_path
+from loglens.sources.messages import MESSAGE_KEY, distinct_messages, read_messages
 
 MESSAGE_TABLES = ("access_log", "access_log_b", "service_log")
 
@@ -27,8 +27,13 @@ def _all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, *[table_path(data_dir, t) for t in MESSAGE_TABLES])
 
 
-def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service-log messages split into host, service, timestamp, level and message."""
+def log_parse(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Service-log messages split into host, service, timestamp, level and message.
+
+    Messages with fewer fields are stored with the reason in the folder ``rejects``.
+    """
+    parsed = ops.parse_service_logs(_service(spark, data_dir), MESSAGE_KEY).where("reject_reason IS NOT NULL")
+    quarantine(distinct_messages(parsed.select(*MESSAGE_KEY, "reject_reason")), rejects)
     return ops.log_rows(_service(spark, data_dir), with_timestamp=False).select(
         "topic", "partition", "offset", *ops.LOG_COLUMNS
     )
@@ -36,7 +41,7 @@ def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERROR and WARN lines per one-minute arrival batch, host, service and level."""
-    return ops.level_counts(ops.alert_rows(ops.log_rows(_service(spark, data_dir))), 60)
+    return ops.level_counts(ops.alert_rows(ops.log_rows(_service(spark, data_dir), columns=ops.COUNTED_COLUMNS)), 60)
 
 
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ def offset_ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start positions with which each consumer group subscribes to its topics again."""
+    messages = read_messages(spark, *[table_path(data_dir, name) for name in MESSAGE_TABLES])
+    return off.start_positions(messages, _ledger(spark, data_dir))
+
+
 def _unread(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = read_messages(spark, table_path(data_dir, "access_log")).where(
         F.col("topic") == ACCESS_TOPIC

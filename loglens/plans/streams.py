@@ -10,6 +10,7 @@ DuckDB SQL where they can be stated.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from loglens.plans import clicks as click_sql
 from loglens.plans import duck
 from loglens.plans import logs as log_sql
 from loglens.plans import text as text_sql
-from loglens.session import fresh_dir, table_path
+from loglens.session import fresh_dir, path_exists, table_path
 from loglens.sources.ledger import LEDGER_SCHEMA, LedgerStore
-from loglens.sources.messages import BROKER_SCHEMA, stream_messages
+from loglens.sources.messages import stream_messages
 from loglens.streaming import jobs
 
 MESSAGE_TOPICS = "web-access,service-logs"
@@ -76,13 +77,19 @@ def service_log_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merged_level_counts(counts)
 
 
+def metric_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric lines that a run over the service log exported, read back as text."""
+    out, checkpoint = _work(spark, "metric-export")
+    jobs.service_log_metrics_job(spark, table_path(data_dir, "service_log"), out, checkpoint)
+    lines = posixpath.join(out, "lines")
+    if not path_exists(spark, lines):
+        return spark.createDataFrame([], "line STRING")
+    return spark.read.text(lines).select(F.col("value").alias("line"))
+
+
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (
-        spark.readStream.schema(BROKER_SCHEMA)
-        .format("parquet")
-        .option("pathGlobFilter", "{" + ",".join(log_sql.MESSAGE_TABLES) + "}.parquet")
-        .load(data_dir)
-    )
+    streams = [stream_messages(spark, table_path(data_dir, name)) for name in log_sql.MESSAGE_TABLES]
+    return reduce(DataFrame.unionByName, streams)
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +191,9 @@ SERVICE_LOG_METRICS_JOB_SQL = f"""SELECT *, 'logtype_count,host_service_logtype=
        || ' count=' || CAST(num AS VARCHAR) AS line
 FROM ({log_sql.LOG_LEVEL_COUNTS_SQL})"""
 
+METRIC_LINE_EXPORT_SQL = f"""SELECT replace(replace(line, chr(10), '\\n'), chr(13), '\\r') AS line
+FROM ({SERVICE_LOG_METRICS_JOB_SQL})"""
+
 TOPIC_STREAM_SQL = f"""SELECT DISTINCT topic, partition, "offset", timestamp, {duck.utf8('value')} AS value
 FROM (SELECT * FROM access_log UNION ALL SELECT * FROM access_log_b UNION ALL SELECT * FROM service_log)
 WHERE topic IN ('web-access', 'service-logs')"""

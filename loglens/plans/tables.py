@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import cells, counters, points, sinks
 from loglens.plans import duck
-from loglens.session import fresh_dir, table_path
+from loglens.session import fresh_dir, quarantine, table_path
 from loglens.sources import delimited
 
 UTC = dt.timezone.utc
@@ -33,14 +33,30 @@ def _employee_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "employee_file")).select("value")
 
 
-def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee lines as five trimmed string columns with gender decoded."""
+def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.employee_rows(_employee_lines(spark, data_dir))
 
 
-def delimited_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee rows cast to ``id BIGINT, name, gender, salary BIGINT, expenses BIGINT``."""
-    return delimited.typed_rows(delimited_scan(spark, data_dir))
+def _typed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delimited.typed_rows(_employees(spark, data_dir))
+
+
+def delimited_scan(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Employee lines as five trimmed string columns with gender decoded.
+
+    Malformed lines are stored with their reason in the folder ``rejects``.
+    """
+    quarantine(delimited.employee_rejects(_employee_lines(spark, data_dir)), rejects)
+    return _employees(spark, data_dir)
+
+
+def delimited_scan_typed(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Employee rows cast to ``id BIGINT, name, gender, salary BIGINT, expenses BIGINT``.
+
+    Malformed lines, those without an integer id among them, go to ``rejects``.
+    """
+    quarantine(delimited.typed_rejects(_employee_lines(spark, data_dir)), rejects)
+    return _typed_employees(spark, data_dir)
 
 
 def delimited_scan_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,23 +69,23 @@ def delimited_scan_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.scan(_employee_lines(spark, data_dir), equals={"gender": "Male", "salary": "50000"})
 
 
-def employee_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_sql_job(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """Employee rows exposed as the view ``test``; select those earning 50000 (numeric)."""
-    delimited_scan(spark, data_dir).createOrReplaceTempView("test")
+    delimited_scan(spark, data_dir, rejects).createOrReplaceTempView("test")
     return spark.sql("SELECT * FROM test WHERE try_cast(salary AS DOUBLE) = 50000")
 
 
 def pipe_text_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed employee rows written as pipe-joined text and read back."""
     target = fresh_dir(spark, "pipe-text")
-    sinks.save(delimited_scan_typed(spark, data_dir), target, "error", "pipe")
+    sinks.save(_typed_employees(spark, data_dir), target, "error", "pipe")
     return spark.read.text(target).withColumnRenamed("value", "line")
 
 
 def json_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed employee rows written as JSON lines and read back."""
     target = fresh_dir(spark, "json-lines")
-    sinks.save(delimited_scan_typed(spark, data_dir), target, "error", "json")
+    sinks.save(_typed_employees(spark, data_dir), target, "error", "json")
     return spark.read.text(target).withColumnRenamed("value", "line")
 
 
@@ -81,7 +97,7 @@ def save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     (back to one copy), then an unsupported format (refused before the
     folder is touched), and ``json`` with ``overwrite``.
     """
-    rows = delimited_scan_typed(spark, data_dir)
+    rows = _typed_employees(spark, data_dir)
     target = fresh_dir(spark, "save-modes")
     steps = [
         ("error", "pipe"),

@@ -11,7 +11,10 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Age up to which file streams read new files. Spark would skip those a week older than the newest.
+ANY_AGE = "36500d"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,6 +43,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def quarantine(rejects: DataFrame, path: str | None) -> None:
+    """Store rejected rows with their reasons in ``path``, or in a new shared folder."""
+    rejects.write.parquet(path or fresh_dir(rejects.sparkSession, "quarantine"))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` in a data folder."""
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")

@@ -67,6 +67,14 @@ def employee_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select(value, "reject_reason")
 
 
+def typed_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Lines that :func:`typed_rows` has no row for, with the reason."""
+    whole = parse_int(F.col("id"), "BIGINT", allow_padding=False).isNotNull()
+    reason = F.coalesce("reject_reason", F.when(~whole, F.lit("id is not an integer")))
+    parsed = parse_employee_lines(lines, value).select(value, reason.alias("reject_reason"))
+    return parsed.where(F.col("reject_reason").isNotNull())
+
+
 def typed_rows(rows: DataFrame, schema: Mapping[str, str] = TYPED_SCHEMA) -> DataFrame:
     """Cast string rows by position to a schema of integers and strings.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.session import stream_source_path
+from loglens.session import ANY_AGE, stream_source_path
 
 BROKER_SCHEMA = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
@@ -24,27 +24,8 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def read_messages(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read one or more message-log tables (Parquet) as a bounded frame.
-
-    Parsing a line costs far more than reading it. When the input has fewer
-    splits than the cluster has cores (a small table stored as one row
-    group), the rows are spread round-robin over all cores; a large table
-    already has more splits than cores and is left as it is.
-    """
-    return spread_small_input(spark.read.schema(BROKER_SCHEMA).parquet(*paths))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a bounded frame round-robin over all cores when it has fewer partitions.
-
-    Used before CPU-heavy parsing of inputs that arrive as very few splits
-    (a small file, a small micro-batch). Frames that already have at least
-    as many partitions as cores are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read one or more message-log tables (Parquet) as a bounded frame."""
+    return spark.read.schema(BROKER_SCHEMA).parquet(*paths)
 
 
 def stream_messages(
@@ -59,7 +40,7 @@ def stream_messages(
     single file its folder is watched with a file-name filter.
     """
     folder, glob = stream_source_path(spark, path)
-    reader = spark.readStream.schema(BROKER_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(BROKER_SCHEMA).format("parquet").option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -3,8 +3,8 @@
 Each job reads a stream, processes every micro-batch as an ordinary
 DataFrame inside ``foreachBatch`` and stores its results per batch (see
 :mod:`loglens.streaming.runner`). Redelivered copies of a message are
-removed within the batch that carries them; a replayed batch overwrites its
-own earlier output; the checkpoint carries the stream's position (and any
+removed, also across batches (:mod:`loglens.streaming.seen`); a replayed batch
+overwrites its own earlier output; the checkpoint carries the stream's position (and any
 Spark state) across restarts.
 
 Counts that are per batch interval (5-second word counts, one-minute level
@@ -16,8 +16,9 @@ into micro-batches.
 
 from __future__ import annotations
 
+import json
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +33,20 @@ from loglens.operators import logs as lg
 from loglens.operators import offsets as off
 from loglens.operators import words as wd
 from loglens.operators.counters import CounterStore
-from loglens.operators.joins import broadcast_if_small
-from loglens.session import stream_source_path
+from loglens.session import ANY_AGE, stream_source_path
 from loglens.sources.ledger import LedgerStore
 from loglens.sources.messages import (
     MESSAGE_KEY,
     distinct_messages,
     filter_topics,
     read_messages,
-    spread_small_input,
     stream_messages,
 )
 from loglens.streaming.runner import BatchOutputs, run_stream
+from loglens.streaming.seen import SeenMessages
 
+# Words and intervals that one task counts before it passes them on.
+WORDS_HELD = 500_000
 WORD_LINE_SCHEMA = "line_id BIGINT, source STRING, arrival_ts TIMESTAMP, value STRING"
 VISIT_SCHEMA = "line_id BIGINT, arrival_ts TIMESTAMP, value STRING"
 BATCH_WORDS_SCHEMA = "batch_start TIMESTAMP, word STRING, total BIGINT"
@@ -54,7 +56,7 @@ WINDOW_WORDS_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING
 def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a Parquet table (folder or single file) with a fixed schema."""
     folder, glob = stream_source_path(spark, path)
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -62,18 +64,6 @@ def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trig
     return reader.load(folder)
 
 
-def drop_copies_across_batches(stream: DataFrame, window: str | None) -> DataFrame:
-    """Drop copies of a message that arrive in later micro-batches, within ``window``.
-
-    Uses a watermark on the broker's arrival ``timestamp`` and
-    ``dropDuplicatesWithinWatermark`` on the message key; state is bounded
-    by the window. Without a window the stream is returned as it is.
-    """
-    if not window:
-        return stream
-    return stream.withWatermark("timestamp", window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 # --- click counters ---------------------------------------------------------
 
 
@@ -88,17 +78,10 @@ def click_counter_job(
     run_id: str = "clicks",
     with_search: bool = True,
     processing_time: str | None = None,
-    dedup_window: str | None = None,
 ) -> None:
     """Maintain daily course (and referring-host) click counters from an access-log stream.
 
-    Copies of a message inside one micro-batch always count once. With
-    ``dedup_window`` (for example ``"1 day"``) copies arriving in later
-    micro-batches are dropped too: Spark keeps each message key in state
-    until arrival time passes it by the window (a watermark on the broker's
-    ``timestamp``, not on the click's time, so late clicks still count). A
-    message arriving more than the window behind the newest arrival is then
-    dropped, so choose a window well above the broker's arrival skew.
+    Copies of a message count once, in whichever micro-batches they arrive.
 
     Each micro-batch is parsed once into narrow rows (message key, reject
     reason, counter keys) that stay in memory for its outputs: rejected
@@ -109,24 +92,23 @@ def click_counter_job(
     clicks count for their own day: there is no watermark.
     """
     stream = stream_messages(spark, source) if isinstance(source, str) else source
-    stream = drop_copies_across_batches(stream, dedup_window)
     rejects = BatchOutputs(spark, quarantine, "topic STRING, partition INT, offset BIGINT, reject_reason STRING")
 
-    def counter_deltas(keyed: DataFrame, column: str, counter: str) -> DataFrame:
-        rows = distinct_messages(keyed.where(F.col(column).isNotNull()).select(*MESSAGE_KEY, column))
-        return rows.groupBy(F.col(column).alias("row_key")).agg(F.count(F.lit(1)).alias("delta")).select(
-            F.lit(counter).alias("counter"), "row_key", "delta"
-        )
+    seen = SeenMessages(spark, checkpoint)
+    counters = {"course": "course_key"} | ({"search": "search_key"} if with_search else {})
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = clk.parse_clicks(spread_small_input(batch), layout)
+        parsed = clk.parse_clicks(batch, layout)
         keyed = clk.counter_keys(parsed, with_search).persist()
         try:
-            rejects.write(keyed.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason"), batch_id)
-            deltas = counter_deltas(keyed, "course_key", "course")
-            if with_search:
-                deltas = deltas.unionByName(counter_deltas(keyed, "search_key", "search"))
-            store.write_batch(deltas, run_id, batch_id)
+            rows = distinct_messages(seen.new_only(keyed, batch_id)).persist()
+            try:
+                rejects.write(rows.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason"), batch_id)
+                keys = F.array(*[F.struct(F.lit(c).alias("counter"), F.col(k).alias("row_key")) for c, k in counters.items()])
+                added = rows.where(F.col("course_key").isNotNull()).select(F.inline(keys)).where(F.col("row_key").isNotNull())
+                store.write_batch(added.groupBy("counter", "row_key").agg(F.count(F.lit(1)).alias("delta")), run_id, batch_id)
+            finally:
+                rows.unpersist()
         finally:
             keyed.unpersist()
 
@@ -146,42 +128,37 @@ def service_log_metrics_job(
     *,
     batch_seconds: int = 60,
     processing_time: str | None = None,
-    dedup_window: str | None = None,
 ) -> BatchOutputs:
     """Export ERROR and WARN counts per minute, host, service and level as metric lines.
 
-    ``dedup_window`` drops copies arriving in later micro-batches, as in
-    :func:`click_counter_job`.
-
     For each micro-batch: parse (lines with fewer than five fields go to
     ``<out>/quarantine``), keep levels exactly ``ERROR`` or ``WARN``, count
     per one-minute interval of arrival, then store the counts under
-    ``<out>/counts`` and the line-protocol text under ``<out>/lines``. A
-    micro-batch without such lines writes nothing.
+    ``<out>/counts``. The line-protocol text lies under ``<out>/lines`` by UTC
+    day: a batch that adds to a day replaces that day's lines, so a minute read
+    in several batches has one line with its full count. A micro-batch without
+    such lines writes nothing.
     """
-    stream = drop_copies_across_batches(
-        stream_messages(spark, source) if isinstance(source, str) else source, dedup_window
-    )
+    stream = stream_messages(spark, source) if isinstance(source, str) else source
+    seen = SeenMessages(spark, checkpoint)
     counts_out = BatchOutputs(spark, posixpath.join(out_path, "counts"), LEVEL_COUNT_SCHEMA)
     rejects = BatchOutputs(
         spark, posixpath.join(out_path, "quarantine"), "topic STRING, partition INT, offset BIGINT, reject_reason STRING"
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = lg.parse_service_logs(spread_small_input(batch)).persist()
+        parsed = lg.parse_service_logs(batch).select(*MESSAGE_KEY, "timestamp", *lg.COUNTED_COLUMNS, "reject_reason").persist()
         try:
-            bad = parsed.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason")
-            rejects.write(bad, batch_id)
-            good = distinct_messages(
-                parsed.where(F.col("reject_reason").isNull()).select(*MESSAGE_KEY, "timestamp", *lg.LOG_COLUMNS)
-            )
+            rows = seen.new_only(parsed, batch_id)
+            bad = rows.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason")
+            rejects.write(distinct_messages(bad), batch_id)
+            good = distinct_messages(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"))
             counts = lg.level_counts(lg.alert_rows(good), batch_seconds).persist()
             try:
                 if counts.isEmpty():
                     return
                 counts_out.write(counts, batch_id)
-                lines = lg.with_metric_lines(counts).select(F.col("line").alias("value"))
-                lines.write.mode("overwrite").text(posixpath.join(out_path, "lines", f"batch_id={batch_id}"))
+                write_metric_lines(counts_out, counts, posixpath.join(out_path, "lines"))
             finally:
                 counts.unpersist()
         finally:
@@ -191,6 +168,19 @@ def service_log_metrics_job(
     return counts_out
 
 
+def write_metric_lines(counts_out: BatchOutputs, added: DataFrame, path: str) -> None:
+    """Replace the metric lines of the UTC days that ``added`` counts belong to.
+
+    A line end inside a name is written as a backslash and a letter.
+    """
+    day = F.date_format("batch_start", "yyyy-MM-dd")
+    merged = merged_level_counts(counts_out).withColumn("day", day)
+    changed = merged.join(added.select(day.alias("day")).distinct(), "day", "left_semi")
+    text = F.replace(F.replace("line", F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    lines = changed.select(text.alias("value"), "day").repartition("day")
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").text(path)
+
+
 def merged_level_counts(counts_out: BatchOutputs) -> DataFrame:
     """Level counts per interval with metric lines, adding partial counts of an interval."""
     merged = counts_out.read().groupBy("batch_start", "host_name", "service_name", "log_type").agg(
@@ -209,25 +199,18 @@ def topic_delivery_job(
     out_path: str,
     checkpoint: str,
     processing_time: str | None = None,
-    dedup_window: str | None = None,
 ) -> BatchOutputs:
-    """Deliver each message of the listed topics once, with its text value.
-
-    Copies within a micro-batch are always dropped; ``dedup_window`` also
-    drops copies arriving in later micro-batches.
-    """
+    """Deliver each message of the listed topics once, with its text value."""
+    seen = SeenMessages(spark, checkpoint)
     out = BatchOutputs(
         spark, out_path, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value STRING"
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = filter_topics(batch, topics).select(
-            *MESSAGE_KEY, "timestamp", utf8_text(F.col("value")).alias("value")
-        )
+        msgs = seen.new_only(batch, batch_id).select(*MESSAGE_KEY, "timestamp", utf8_text(F.col("value")).alias("value"))
         out.write(distinct_messages(msgs), batch_id)
 
-    selected = drop_copies_across_batches(filter_topics(source, topics), dedup_window)
-    run_stream(selected, process, checkpoint, processing_time=processing_time)
+    run_stream(filter_topics(source, topics), process, checkpoint, processing_time=processing_time)
     return out
 
 
@@ -248,11 +231,10 @@ def message_word_count_job(
     characters at or below U+0020, as for pushed event bodies.
     """
     out = BatchOutputs(spark, out_path, BATCH_WORDS_SCHEMA)
+    seen = SeenMessages(spark, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = distinct_messages(
-            spread_small_input(batch).where(F.col("topic") == topic).select(*MESSAGE_KEY, "timestamp", "value")
-        )
+        msgs = distinct_messages(seen.new_only(batch, batch_id).select(*MESSAGE_KEY, "timestamp", "value"))
         text = utf8_text(F.col("value"))
         if trim_bodies:
             text = trim_controls(text)
@@ -371,9 +353,10 @@ def keyed_state_update_job(
     ``fold(state, count)`` returns the new state; without one, counts are
     added. A caller's fold must be importable on the executors.
 
-    Words are first counted per interval inside every Arrow batch
-    (``mapInPandas``, no shuffle), so a very frequent word reaches the
-    stateful step as a few partial counts rather than all its occurrences.
+    Words are first counted per interval inside every task (``mapInPandas``,
+    no shuffle), so a very frequent word reaches the stateful step as a few
+    partial counts rather than all its occurrences. Intervals pass through
+    Python as microseconds since 1970, which no session time zone changes.
     ``applyInPandasWithState`` then sums a word's partial counts per
     interval, folds the intervals in time order, and emits
     ``(batch_start, word, total)`` with the state after each. Words absent
@@ -381,18 +364,23 @@ def keyed_state_update_job(
     """
     out = BatchOutputs(spark, out_path, BATCH_WORDS_SCHEMA)
     words = wd.words_only(
-        lines.select(bucket_start(F.col("arrival_ts"), batch_seconds).alias("batch_start"), "value"),
+        lines.select(F.unix_micros(bucket_start(F.col("arrival_ts"), batch_seconds)).alias("batch_start"), "value"),
         "value",
         ["batch_start"],
     )
 
     def partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["word", "batch_start"]
+        held = pd.DataFrame({"word": [], "batch_start": [], "n": []})
         for pdf in batches:
-            if len(pdf):
-                grouped = pdf.groupby(["word", "batch_start"], sort=False, dropna=False).size()
-                yield grouped.reset_index(name="n")
+            own = pdf.groupby(names, sort=False, dropna=False).size().reset_index(name="n")
+            held = pd.concat([held, own]).groupby(names, sort=False, dropna=False)["n"].sum().reset_index()
+            if len(held) > WORDS_HELD:
+                yield held
+                held = held[:0]
+        yield held
 
-    counted = words.mapInPandas(partial_counts, "word STRING, batch_start TIMESTAMP, n BIGINT")
+    counted = words.mapInPandas(partial_counts, "word STRING, batch_start BIGINT, n BIGINT")
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         per_interval: dict = {}
@@ -409,8 +397,8 @@ def keyed_state_update_job(
         yield pd.DataFrame(rows, columns=["batch_start", "word", "total"])
 
     folded = counted.groupBy("word").applyInPandasWithState(
-        update, BATCH_WORDS_SCHEMA, "total BIGINT", "append", GroupStateTimeout.NoTimeout
-    )
+        update, "batch_start BIGINT, word STRING, total BIGINT", "total BIGINT", "append", GroupStateTimeout.NoTimeout
+    ).withColumn("batch_start", F.timestamp_micros("batch_start"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         out.write(batch, batch_id)
@@ -475,7 +463,7 @@ def blocklist_filter_job(
     )
     names = bl.blocked_names(blocklist).select("name", F.lit(True).alias("_blocked"))
     marked = bl.parse_visits(visits.select("line_id", "value")).join(
-        broadcast_if_small(names), "name", "left"
+        names, "name", "left"
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -495,14 +483,13 @@ def blocklist_filter_job(
 # --- resumable consumption ---------------------------------------------------
 
 
-def starting_offsets_json(positions: DataFrame) -> str:
-    """Kafka ``startingOffsets`` JSON for stored positions (one small row per partition)."""
-    import json
+def starting_offsets_json(positions: DataFrame, topic: str, partitions: Iterable[int]) -> str:
+    """Kafka ``startingOffsets`` for one topic with every partition listed.
 
-    spec: dict = {}
-    for row in positions.collect():
-        spec.setdefault(row["topic"], {})[str(row["partition"])] = int(row["offset"])
-    return json.dumps(spec)
+    A partition without a stored position starts at its earliest message (-2).
+    """
+    stored = {row["partition"]: int(row["offset"]) for row in positions.where(F.col("topic") == topic).collect()}
+    return json.dumps({topic: {str(p): stored.get(p, -2) for p in sorted(partitions)}}, separators=(",", ":"))
 
 
 def resumable_count_job(
@@ -530,12 +517,13 @@ def resumable_count_job(
     out = BatchOutputs(
         spark, out_path, "batch_start TIMESTAMP, partition INT, messages BIGINT, last_offset BIGINT"
     )
+    seen = SeenMessages(spark, checkpoint)
     positions = off.group_positions(ledger.read(), groupid, topic)
     messages = stream_messages(spark, source) if isinstance(source, str) else source
     stream = off.unread_messages(messages.where(F.col("topic") == topic), positions)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = distinct_messages(batch.select(*MESSAGE_KEY, "timestamp")).persist()
+        msgs = distinct_messages(seen.new_only(batch.select(*MESSAGE_KEY, "timestamp"), batch_id)).persist()
         try:
             counts = msgs.groupBy(
                 bucket_start(F.col("timestamp"), batch_seconds).alias("batch_start"), "partition"
@@ -593,6 +581,7 @@ def file_batches_job(
     stream = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", "1")
+        .option("maxFileAge", ANY_AGE)
         .load(folder)
         .select(F.col("_metadata.file_path").alias("file"))
     )

@@ -1,0 +1,34 @@
+"""Messages that a stream has already taken, so that a later copy counts for nothing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loglens.sources.messages import MESSAGE_KEY
+from loglens.streaming.runner import BatchOutputs
+
+
+class SeenMessages:
+    """Message keys stored per micro-batch beside a stream's checkpoint.
+
+    A batch is compared with the keys of earlier batches only, so a replayed batch
+    keeps its own messages. No time window is involved: a partition that lags behind
+    loses nothing. The comparison reads the keys in the batch's range of offsets.
+    Folders of batches so old that the broker can't deliver their messages again may
+    be removed.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.keys = BatchOutputs(spark, f"{checkpoint.rstrip('/')}-seen", "topic STRING, partition INT, offset BIGINT")
+
+    def new_only(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``rows`` (with the message key) without messages of earlier batches."""
+        own = rows.select(*MESSAGE_KEY)
+        fresh = rows
+        if any(b < batch_id for b in self.keys.batch_ids()):
+            low, high = own.agg(F.min("offset"), F.max("offset")).first()
+            before = self.keys.read().where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
+            fresh = rows.join(before.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+        self.keys.write(own, batch_id)
+        return fresh

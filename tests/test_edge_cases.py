@@ -104,12 +104,12 @@ def test_layout_b_line_and_rejects(spark):
 def test_referer_hosts(spark):
     referers = {
         "-": None,
-        "https://www.sogou.com": None,
-        "https://www.sogou.com/": None,
+        "https://find.example": None,
+        "https://find.example/": None,
         "http:///h/x": None,
         "http://H.com:8080/x": "H.com:8080",
         "a/b/c": "b",
-        "https://www.sogou.com/web?query=Spark SQL实战": "www.sogou.com",
+        "https://find.example/q?words=window 函数": "find.example",
     }
     rows = [("t", 0, i, "10.0.0.1", "20171022144601", 130, 200, r) for i, r in enumerate(referers)]
     clicks = spark.createDataFrame(
@@ -150,13 +150,13 @@ def test_service_log_levels_and_metric_lines(spark):
 
 def test_word_tokens_and_counts(spark):
     lines = spark.createDataFrame(
-        [(1, "val config"), (2, "val arr"), (3, "a  a "), (4, " a"), (5, ""), (6, " ")], "line_id BIGINT, value STRING"
+        [(1, "red kite"), (2, "red fox"), (3, "a  a "), (4, " a"), (5, ""), (6, " ")], "line_id BIGINT, value STRING"
     )
     tokens = {(r.line_id, r.pos): r.word for r in wd.tokenize(lines).collect()}
     assert tokens[(3, 0)] == "a" and tokens[(3, 1)] == "" and tokens[(3, 2)] == "a" and (3, 3) not in tokens
     assert tokens[(4, 0)] == "" and tokens[(5, 0)] == "" and not any(k[0] == 6 for k in tokens)
     counts = {r.word: r.total for r in wd.word_counts(wd.words_only(lines)).collect()}
-    assert counts == {"val": 2, "config": 1, "arr": 1, "a": 3, "": 3}
+    assert counts == {"red": 2, "kite": 1, "fox": 1, "a": 3, "": 3}
     gathered = {r.word: r.total for r in wd.word_counts_gathered(wd.words_only(lines)).collect()}
     assert gathered == counts
 
@@ -173,15 +173,15 @@ def test_gapped_windows_one_word_per_second(spark):
 
 def test_blocklist_exact_match(spark):
     visits = spark.createDataFrame(
-        [(1, "20180808,zs"), (2, "20180808,ls"), (3, "20180808,ww"), (4, "20180808, zs"), (5, "20180808,ZS"),
-         (6, "20180808"), (7, "20180808,"), (8, "")],
+        [(1, "20260304,mia"), (2, "20260304,tom"), (3, "20260304,eva"), (4, "20260304, mia"), (5, "20260304,MIA"),
+         (6, "20260304"), (7, "20260304,"), (8, "")],
         "line_id BIGINT, value STRING",
     )
-    blocklist = spark.createDataFrame([("zs",), ("ls",), ("zs",)], "name STRING")
+    blocklist = spark.createDataFrame([("mia",), ("tom",), ("mia",)], "name STRING")
     kept = sorted(r.line_id for r in bl.drop_blocked(visits, blocklist).collect())
     assert kept == [3, 4, 5]
     counts = {r.name: r.blocked_lines for r in bl.blocked_counts(visits, blocklist).collect()}
-    assert counts == {"zs": 1, "ls": 1}
+    assert counts == {"mia": 1, "tom": 1}
 
 
 def test_employee_lines(spark):

@@ -188,7 +188,7 @@ def test_window_counts_of_stream_equal_bounded(spark, odd, work):
     assert total_words <= sum(streamed.values()) <= 2 * total_words
 
 
-def test_copies_in_different_batches_count_once_with_a_dedup_window(spark, odd, work):
+def test_copies_in_different_batches_count_once(spark, odd, work):
     src = os.path.join(work, "src")
     os.makedirs(src)
     table = pq.read_table(os.path.join(odd, "access_log.parquet"))
@@ -197,10 +197,8 @@ def test_copies_in_different_batches_count_once_with_a_dedup_window(spark, odd,
     for k in range(3):
         path = os.path.join(src, f"rows-{k}.parquet")
         pq.write_table(table.filter(pa.array(positions == k)), path)
-        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+        os.utime(path, (1_000_000_000 + k, 1_000_000_000 + k))
     store = CounterStore(spark, os.path.join(work, "store"))
     stream = jobs.stream_messages(spark, src, max_files_per_trigger=1)
-    jobs.click_counter_job(
-        spark, stream, store, os.path.join(work, "ck"), os.path.join(work, "q"), dedup_window="30 days"
-    )
+    jobs.click_counter_job(spark, stream, store, os.path.join(work, "ck"), os.path.join(work, "q"))
     assert _totals(store.totals()) == _bounded_counters(spark, os.path.join(odd, "access_log.parquet"))

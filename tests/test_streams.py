@@ -11,6 +11,7 @@ CASES = [
     (sq.course_click_counter_job, sq.COURSE_CLICK_COUNTER_JOB_SQL),
     (sq.course_click_counter_b_job, sq.COURSE_CLICK_COUNTER_B_JOB_SQL),
     (sq.service_log_metrics_job, sq.SERVICE_LOG_METRICS_JOB_SQL),
+    (sq.metric_line_export, sq.METRIC_LINE_EXPORT_SQL),
     (sq.topic_stream, sq.TOPIC_STREAM_SQL),
     (sq.topic_word_count_job, sq.TOPIC_WORD_COUNT_JOB_SQL),
     (sq.event_body_word_count_job, sq.EVENT_BODY_WORD_COUNT_JOB_SQL),
