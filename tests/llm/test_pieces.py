@@ -86,3 +86,11 @@ def test_languages_of_held_out_texts(spark):
     assert [out[i].lang_pred for i in (500, 501, 502, 503)] == ["und", "und", "en", "und"]
     nothing = language.identified(docs, MODEL, F.lit(True)).collect()
     assert {r.lang_pred for r in nothing} == {"und"}
+
+
+def test_held_out_accuracy_on_the_sample_documents(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language.identified(docs, MODEL, held).join(docs.where(held).where("lang IS NOT NULL"), "doc_id")
+    right, rows = found.agg(F.sum((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
+    assert right >= 0.97 * rows > 0
