@@ -100,7 +100,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         ledger, start = LedgerStore(spark, args.ledger), "earliest"
         if args.kafka and args.partitions:
-            positions = group_positions(ledger.read(), args.group, args.topic)
+            positions = group_positions(ledger.read(args.group, args.topic), args.group, args.topic)
             start = jobs.starting_offsets_json(positions, args.topic, range(args.partitions))
         jobs.resumable_count_job(
             spark,

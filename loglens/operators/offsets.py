@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from loglens.sources.messages import MESSAGE_KEY, distinct_messages
 
-LEDGER_COLUMNS = ["topic", "groupid", "partition", "offset"]
-
 # One 60-second batch at 120 records per second per partition.
 RECORDS_PER_SECOND = 120
 BATCH_SECONDS = 60
@@ -39,17 +37,19 @@ def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after each partition's stored position.
 
     A partition without a stored position starts at its earliest message; a
-    position past the end yields nothing. ``positions`` has one row per
-    partition, so Spark can plan the join by its size.
+    position past the end yields nothing. ``positions`` has one row per topic
+    partition. These few rows are read first: the scan can then skip what lies
+    before a topic's lowest position, and the join is a broadcast.
     """
-    starts = positions.select(
-        F.col("topic").alias("_t"), F.col("partition").alias("_p"), F.col("offset").alias("_start")
-    )
-    joined = messages.join(
-        starts,
-        (messages["topic"] == starts["_t"]) & (messages["partition"] == starts["_p"]),
-        "left",
-    )
+    stored = positions.where("topic IS NOT NULL AND partition IS NOT NULL AND offset IS NOT NULL")
+    rows = stored.select("topic", "partition", "offset").collect()
+    topic, partition = F.col("topic"), F.col("partition")
+    for name in {r["topic"] for r in rows}:
+        own = {r["partition"]: r["offset"] for r in rows if r["topic"] == name}
+        elsewhere = topic.isNull() | (topic != name) | partition.isNull() | ~partition.isin(list(own))
+        messages = messages.where(elsewhere | (F.col("offset") >= min(own.values())))
+    starts = F.broadcast(messages.sparkSession.createDataFrame(rows, "_t STRING, _p INT, _start BIGINT"))
+    joined = messages.join(starts, (topic == F.col("_t")) & (partition == F.col("_p")), "left")
     return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop(
         "_t", "_p", "_start"
     )
@@ -71,12 +71,6 @@ def committed_positions(positions: DataFrame, consumed: DataFrame, groupid: str)
     )
 
 
-def replace_group_rows(ledger: DataFrame, new_rows: DataFrame, groupid: str, topic: str) -> DataFrame:
-    """The whole ledger with one group's rows for one topic replaced by ``new_rows``."""
-    others = ledger.where(~((F.col("groupid") == groupid) & (F.col("topic") == topic)))
-    return others.select(*LEDGER_COLUMNS).unionByName(new_rows.select(*LEDGER_COLUMNS))
-
-
 def partition_extent(messages: DataFrame) -> DataFrame:
     """Earliest and latest offset per topic partition."""
     return messages.groupBy("topic", "partition").agg(

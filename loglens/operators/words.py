@@ -8,14 +8,14 @@ the word as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import split_dropping_trailing
 from loglens.operators.ranking import row_number
 
-# Width of the id ranges that are concatenated first when joining a group's ids.
-_CONCAT_CHUNK = 65536
+# Lines are first numbered or joined in ranges of 65,536 ids.
+_ID_BITS = 16
 
 
 def tokens(line: Column) -> Column:
@@ -90,9 +90,18 @@ def window_counts(
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
-    """``source, line_no, value``: 1-based line number within each source by ``line_id``."""
-    numbered = row_number(lines.select("source", "line_id", "value"), ["line_id"], ["source"], "line_no")
-    return numbered.select("source", "line_no", "value")
+    """``source, line_no, value``: 1-based line number within each source by ``line_id``.
+
+    Lines are numbered within ranges of ``line_id``, so a large source is spread over
+    many tasks. Each range starts after the lines that the earlier ranges hold.
+    """
+    span = F.struct("source", F.shiftright("line_id", _ID_BITS).alias("range")).alias("_span")
+    counts = lines.select(span).groupBy("_span").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_span.source").orderBy("_span.range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_span", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_span").orderBy("line_id"))
+    numbered = lines.select("line_id", "value", span).withColumn("_place", place).join(starts, "_span")
+    return numbered.select("_span.source", (F.col("_before") + F.col("_place")).alias("line_no"), "value")
 
 
 def joined_ids(lines: DataFrame) -> DataFrame:
@@ -101,7 +110,7 @@ def joined_ids(lines: DataFrame) -> DataFrame:
     Ids are first joined within ranges of ``line_id`` in parallel, then the
     ranges are joined in order, so no task sorts a whole source.
     """
-    chunk = F.floor(F.col("line_id") / F.lit(_CONCAT_CHUNK))
+    chunk = F.shiftright("line_id", _ID_BITS)
     parts = (
         lines.select("source", "line_id", chunk.alias("_chunk"))
         .groupBy("source", "_chunk")

@@ -59,19 +59,15 @@ def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the click-counter group's positions after consuming every unread message.
 
-    The ledger is copied into a versioned store, the group's rows for the
-    topic are replaced in one commit, and the committed rows are read back.
+    The group's rows are copied into a versioned store, replaced there in one
+    commit, and read back.
     """
     store = LedgerStore(spark, posixpath.join(fresh_dir(spark, "offset-commit"), "ledger"))
-    store.commit(_ledger(spark, data_dir))
-    ledger = store.read()
-    positions = off.group_positions(ledger, CLICK_GROUP, ACCESS_TOPIC)
+    store.commit(offset_ledger_scan(spark, data_dir), CLICK_GROUP, ACCESS_TOPIC)
+    positions = store.read(CLICK_GROUP, ACCESS_TOPIC)
     consumed = _unread(spark, data_dir).select("topic", "partition", "offset")
-    new_rows = off.committed_positions(positions, consumed, CLICK_GROUP)
-    store.commit(off.replace_group_rows(ledger, new_rows, CLICK_GROUP, ACCESS_TOPIC))
-    return store.read().where(
-        (F.col("groupid") == CLICK_GROUP) & (F.col("topic") == ACCESS_TOPIC)
-    )
+    store.commit(off.committed_positions(positions, consumed, CLICK_GROUP), CLICK_GROUP, ACCESS_TOPIC)
+    return store.read(CLICK_GROUP, ACCESS_TOPIC)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

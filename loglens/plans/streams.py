@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.counters import CounterStore
+from loglens.operators.offsets import group_positions
 from loglens.plans import clicks as click_sql
 from loglens.plans import duck
 from loglens.plans import logs as log_sql
@@ -28,6 +29,7 @@ from loglens.streaming import jobs
 MESSAGE_TOPICS = "web-access,service-logs"
 SERVICE_TOPIC = "service-logs"
 COUNT_GROUP = "message-count"
+FILES_PER_BATCH = 1000  # a first run takes its backlog in batches of at most so many files
 
 
 def _work(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -41,7 +43,7 @@ def course_click_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CounterStore(spark, posixpath.join(out, "counters"))
     jobs.click_counter_job(
         spark,
-        table_path(data_dir, "access_log"),
+        stream_messages(spark, table_path(data_dir, "access_log"), max_files_per_trigger=FILES_PER_BATCH),
         store,
         checkpoint,
         posixpath.join(out, "quarantine"),
@@ -57,7 +59,7 @@ def course_click_counter_b_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CounterStore(spark, posixpath.join(out, "counters"))
     jobs.click_counter_job(
         spark,
-        table_path(data_dir, "access_log_b"),
+        stream_messages(spark, table_path(data_dir, "access_log_b"), max_files_per_trigger=FILES_PER_BATCH),
         store,
         checkpoint,
         posixpath.join(out, "quarantine"),
@@ -70,17 +72,21 @@ def course_click_counter_b_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_messages(spark, table_path(data_dir, "service_log"), max_files_per_trigger=FILES_PER_BATCH)
+
+
 def service_log_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream service logs into per-minute ERROR and WARN metric lines."""
     out, checkpoint = _work(spark, "service-metrics")
-    counts = jobs.service_log_metrics_job(spark, table_path(data_dir, "service_log"), out, checkpoint)
+    counts = jobs.service_log_metrics_job(spark, _service_stream(spark, data_dir), out, checkpoint)
     return jobs.merged_level_counts(counts)
 
 
 def metric_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric lines that a run over the service log exported, read back as text."""
     out, checkpoint = _work(spark, "metric-export")
-    jobs.service_log_metrics_job(spark, table_path(data_dir, "service_log"), out, checkpoint)
+    jobs.service_log_metrics_job(spark, _service_stream(spark, data_dir), out, checkpoint)
     lines = posixpath.join(out, "lines")
     if not path_exists(spark, lines):
         return spark.createDataFrame([], "line STRING")
@@ -166,10 +172,11 @@ def resumable_message_count_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Count service-log messages for the message-count group, resuming from and committing to the ledger."""
     out, checkpoint = _work(spark, "resumable-count")
     ledger = LedgerStore(spark, posixpath.join(out, "ledger"))
-    ledger.commit(spark.read.schema(LEDGER_SCHEMA).parquet(table_path(data_dir, "offset_ledger")))
+    known = spark.read.schema(LEDGER_SCHEMA).parquet(table_path(data_dir, "offset_ledger"))
+    ledger.commit(group_positions(known, COUNT_GROUP, SERVICE_TOPIC), COUNT_GROUP, SERVICE_TOPIC)
     source = table_path(data_dir, "service_log")
     stored = jobs.resumable_count_job(
-        spark, source, ledger, COUNT_GROUP, SERVICE_TOPIC, posixpath.join(out, "counts"), checkpoint
+        spark, _service_stream(spark, data_dir), ledger, COUNT_GROUP, SERVICE_TOPIC, posixpath.join(out, "counts"), checkpoint
     )
     return jobs.consumption_report(spark, source, ledger, COUNT_GROUP, SERVICE_TOPIC, stored)
 

@@ -91,11 +91,10 @@ def stream_source_path(spark: SparkSession, path: str) -> tuple[str, str | None]
     return posixpath.dirname(path.rstrip("/")), posixpath.basename(path.rstrip("/"))
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers ``n`` of the folders ``path/v=<n>`` whose write committed (``_SUCCESS``)."""
-    versions = []
-    for name in list_children(spark, path):
-        if name.startswith("v=") and name[2:].isdigit():
-            if path_exists(spark, posixpath.join(path, name, "_SUCCESS")):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Highest ``n`` of the folders ``path/v=<n>`` whose write committed (``_SUCCESS``)."""
+    numbers = [int(name[2:]) for name in list_children(spark, path) if name.startswith("v=") and name[2:].isdigit()]
+    for n in sorted(numbers, reverse=True):
+        if path_exists(spark, posixpath.join(path, f"v={n}", "_SUCCESS")):
+            return n
+    return None

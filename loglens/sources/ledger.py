@@ -1,48 +1,66 @@
-"""Offset-ledger storage: a versioned Parquet table or a JDBC table.
+"""Offset-ledger storage: versioned Parquet folders or a JDBC table.
 
-:class:`LedgerStore` keeps each committed ledger as a complete version folder
-``v=<n>``. A commit writes the next version in full and is visible only once
+:class:`LedgerStore` keeps the positions of each consumer group and topic in a
+folder of their own, so groups that commit together don't touch each other's.
+A commit writes the next version ``v=<n>`` in full. It is visible only once
 Spark's job commit has written its ``_SUCCESS`` marker, so readers see either
-the old ledger or the new one, never a mix: the replacement is one
-transaction.
+the old positions or the new ones, never a mix.
 """
 
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.session import committed_versions
+from loglens.session import _hadoop_path, latest_version
 
 LEDGER_SCHEMA = "topic STRING, groupid STRING, partition INT, offset BIGINT"
+KEPT_VERSIONS = 10
 
 
 class LedgerStore:
-    """A ledger table with atomic whole-table commits."""
+    """Stored positions per consumer group and topic, with atomic commits.
+
+    A group's positions on a topic have one writer at a time, as a Kafka consumer
+    group has one owner for each partition.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._own: dict[str, list[str]] = {}
 
-    def _committed_versions(self) -> list[int]:
-        return committed_versions(self.spark, self.path)
+    def _folder(self, groupid: str, topic: str) -> str:
+        return posixpath.join(self.path, f"group-{quote(groupid, safe='')}", f"topic-{quote(topic, safe='')}")
 
-    def read(self) -> DataFrame:
-        """The latest committed ledger (empty if none was committed)."""
-        versions = self._committed_versions()
-        if not versions:
+    def read(self, groupid: str, topic: str) -> DataFrame:
+        """The group's latest committed rows for ``topic`` (empty if none were committed)."""
+        folder = self._folder(groupid, topic)
+        version = latest_version(self.spark, folder)
+        if version is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        latest = posixpath.join(self.path, f"v={versions[-1]}")
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(latest)
-
-    def commit(self, ledger: DataFrame) -> int:
-        """Write ``ledger`` as the next version; returns its number."""
-        versions = self._committed_versions()
-        version = versions[-1] + 1 if versions else 0
-        target = posixpath.join(self.path, f"v={version}")
-        ledger.select("topic", "groupid", "partition", "offset").write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(posixpath.join(folder, f"v={version}"))
+
+    def commit(self, positions: DataFrame, groupid: str, topic: str) -> int:
+        """Replace the group's rows for ``topic`` by ``positions`` (``partition, offset``).
+
+        Returns the new version's number. Of the versions that this object wrote,
+        the last ``KEPT_VERSIONS`` stay for readers; older ones are removed.
+        """
+        folder = self._folder(groupid, topic)
+        version = latest_version(self.spark, folder)
+        version = 0 if version is None else version + 1
+        target = posixpath.join(folder, f"v={version}")
+        rows = positions.select(F.lit(topic).alias("topic"), F.lit(groupid).alias("groupid"), "partition", "offset")
+        rows.coalesce(1).write.mode("overwrite").parquet(target)
+        own = self._own.setdefault(folder, [])
+        own.append(target)
+        while len(own) > KEPT_VERSIONS:
+            fs, old = _hadoop_path(self.spark, own.pop(0))
+            fs.delete(old, True)
         return version
 
 

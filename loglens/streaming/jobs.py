@@ -518,7 +518,7 @@ def resumable_count_job(
         spark, out_path, "batch_start TIMESTAMP, partition INT, messages BIGINT, last_offset BIGINT"
     )
     seen = SeenMessages(spark, checkpoint)
-    positions = off.group_positions(ledger.read(), groupid, topic)
+    positions = off.group_positions(ledger.read(groupid, topic), groupid, topic)
     messages = stream_messages(spark, source) if isinstance(source, str) else source
     stream = off.unread_messages(messages.where(F.col("topic") == topic), positions)
 
@@ -531,11 +531,8 @@ def resumable_count_job(
             if counts.isEmpty():
                 return
             out.write(counts, batch_id)
-            current = ledger.read()
-            committed = off.committed_positions(
-                off.group_positions(current, groupid, topic), msgs.select("topic", "partition", "offset"), groupid
-            )
-            ledger.commit(off.replace_group_rows(current, committed, groupid, topic))
+            current = off.group_positions(ledger.read(groupid, topic), groupid, topic)
+            ledger.commit(off.committed_positions(current, msgs.select(*MESSAGE_KEY), groupid), groupid, topic)
         finally:
             msgs.unpersist()
 
@@ -548,7 +545,7 @@ def consumption_report(
 ) -> DataFrame:
     """Per partition of ``topic`` (in the log or the ledger): offsets consumed and the committed offset."""
     log_partitions = read_messages(spark, source).where(F.col("topic") == topic).select("partition").distinct()
-    positions = off.group_positions(ledger.read(), groupid, topic).select("partition", F.col("offset").alias("committed_offset"))
+    positions = off.group_positions(ledger.read(groupid, topic), groupid, topic).select("partition", F.col("offset").alias("committed_offset"))
     consumed = out.read().groupBy("partition").agg(F.sum("messages").cast("bigint").alias("consumed"))
     parts = log_partitions.unionByName(positions.select("partition")).distinct()
     return (

@@ -40,6 +40,22 @@ def test_ledger_scan_pushes_its_filters(spark, sf0001):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(groupid,click-counter\)", plan)
 
 
+def test_resuming_skips_offsets_before_the_lowest_position(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        plan = _plan(offsets.resume_from_offsets(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(offset,", plan)
+
+
+def test_numbering_lines_moves_their_text_once(spark, sf0001):
+    plan = text.text_scan(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Scan ExistingRDD" not in plan and "LogicalRDD" not in plan
+    physical = _plan(text.text_scan(spark, sf0001))
+    assert physical.count("hashpartitioning(_span") == 2  # one for the lines, one for the counts
+
+
 @pytest.mark.parametrize(
     "query",
     [text.blocked_visit_counts, offsets.resume_from_offsets],

@@ -154,7 +154,10 @@ def test_per_batch_and_running_counts_of_two_batches(spark, work):
 
 def test_second_resumable_run_reads_only_new_offsets(spark, odd, work):
     ledger = LedgerStore(spark, os.path.join(work, "ledger"))
-    ledger.commit(spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(odd, "offset_ledger.parquet")))
+    known = spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(odd, "offset_ledger.parquet")).persist()
+    groups = [tuple(r) for r in known.select("groupid", "topic").dropna().distinct().collect()]
+    for group, topic in groups:
+        ledger.commit(known.where((known.groupid == group) & (known.topic == topic)), group, topic)
     source = os.path.join(odd, "service_log.parquet")
 
     def run(name):
@@ -169,11 +172,11 @@ def test_second_resumable_run_reads_only_new_offsets(spark, odd, work):
     second = run("second")
     assert all(c == 0 for c, _ in second.values())
     assert {p: o for p, (_, o) in second.items()} == {p: o for p, (_, o) in first.items()}
-    others = ledger.read().where("NOT (groupid = 'message-count' AND topic = 'service-logs')")
-    original = spark.read.parquet(os.path.join(odd, "offset_ledger.parquet")).where(
-        "NOT (groupid = 'message-count' AND topic = 'service-logs')"
-    )
-    assert sorted(map(tuple, others.collect())) == sorted(map(tuple, original.select(*others.columns).collect()))
+    assert len(groups) > 1
+    for group, topic in groups:
+        if (group, topic) != ("message-count", "service-logs"):
+            original = known.where((known.groupid == group) & (known.topic == topic))
+            assert sorted(map(str, ledger.read(group, topic).collect())) == sorted(map(str, original.collect()))
 
 
 def test_window_counts_of_stream_equal_bounded(spark, odd, work):
