@@ -280,8 +280,9 @@ def client_ranking(messages: DataFrame) -> DataFrame:
             *MESSAGE_KEY, "ip", "course_id", F.substring("time", 1, 8).alias("day")
         )
     )
-    per_ip = keyed.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("click_count"),
+    per_day = keyed.groupBy("ip", "course_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    per_ip = per_day.groupBy("ip").agg(
+        F.sum("n").alias("click_count"),
         F.count_distinct("course_id").alias("course_count"),
         F.count_distinct("day").alias("day_count"),
     )

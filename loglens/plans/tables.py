@@ -181,7 +181,7 @@ def points_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored points within 30 days before 2026-03-15, written to a new location."""
     kept = points.within_retention(_stored_points(spark, data_dir), RETENTION_AS_OF, RETENTION)
     target = fresh_dir(spark, "points-retained")
-    points.write_points(kept, target)
+    points.write_points(kept, target, grouped=True)
     return points.read_points(spark, target).select("write_id", "measurement", "time")
 
 
@@ -192,7 +192,7 @@ def points_delete(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("time") < F.lit(DELETE_BEFORE).cast("timestamp")
     )
     target = fresh_dir(spark, "points-kept")
-    points.write_points(points.without_matching(stored, predicate), target)
+    points.write_points(points.without_matching(stored, predicate), target, grouped=True)
     return points.read_points(spark, target).select("write_id", "measurement", "time")
 
 
