@@ -4,11 +4,14 @@
 * ``service-metrics``: service log -> per-minute ERROR/WARN metric lines;
 * ``resumable-count``: a consumer group's message counts, resuming from and
   committing to an offset ledger;
+* ``word-counts``: words of arriving text lines, per interval, since the start,
+  or per window;
 * ``compact-counters``: fold a counter store's stored batches into one row
   per key (run it periodically: every batch adds a folder).
 
 Input is a message-log table (``--table``, streamed as its files appear) or
 a Kafka subscription (``--kafka`` and ``--topics``; needs the Kafka package).
+``word-counts`` takes a table of text lines with their time of arrival.
 Without ``--trigger`` an app processes what is available and stops; with
 ``--trigger "60 seconds"`` it runs until stopped.
 """
@@ -33,14 +36,33 @@ def _source(spark: SparkSession, args: argparse.Namespace, start: str = "earlies
     return stream_messages(spark, args.table, max_files_per_trigger=args.max_files)
 
 
+def _file_stream(parser: argparse.ArgumentParser, table: str) -> None:
+    parser.add_argument("--table", help=table)
+    parser.add_argument("--max-files", type=int, help="files per trigger for a table source")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder of this query")
+    parser.add_argument("--trigger", help='processing-time trigger such as "60 seconds"')
+
+
+def _count_words(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines = jobs.stream_table(spark, args.table, jobs.WORD_LINE_SCHEMA, args.max_files)
+    if args.per == "interval":
+        jobs.line_word_count_job(
+            spark, lines, args.out, args.checkpoint, batch_seconds=args.length, processing_time=args.trigger
+        )
+    elif args.per == "window":
+        jobs.window_word_count_job(
+            spark, lines, args.out, args.checkpoint,
+            length_seconds=args.length, slide_seconds=args.slide or args.length, processing_time=args.trigger,
+        )
+    else:
+        jobs.running_word_count_job(spark, lines, args.out, args.checkpoint, args.trigger)
+
+
 def _common(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--table", help="message-log table (Parquet folder or file) to stream")
+    _file_stream(parser, "message-log table (Parquet folder or file) to stream")
     parser.add_argument("--kafka", help="Kafka bootstrap servers")
     parser.add_argument("--topics", help="comma-separated Kafka topics")
     parser.add_argument("--partitions", type=int, help="topic partitions, to cap intake per batch and to resume at stored offsets")
-    parser.add_argument("--max-files", type=int, help="files per trigger for a table source")
-    parser.add_argument("--checkpoint", required=True, help="checkpoint folder of this query")
-    parser.add_argument("--trigger", help='processing-time trigger such as "60 seconds"')
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -64,6 +86,15 @@ def build_parser() -> argparse.ArgumentParser:
     resume.add_argument("--group", required=True)
     resume.add_argument("--topic", required=True)
     resume.add_argument("--out", required=True, help="folder for per-batch counts")
+
+    words = apps.add_parser("word-counts", help="words of arriving text lines")
+    _file_stream(words, "table of text lines (line_id, source, arrival_ts, value) to stream")
+    words.set_defaults(kafka=None)
+    words.add_argument("--out", required=True, help="folder for per-batch counts")
+    words.add_argument("--per", choices=["interval", "start", "window"], default="interval")
+    words.add_argument("--length", type=int, default=5, help="seconds of an interval or window")
+    words.add_argument("--slide", type=int, help="seconds between window ends (default: the length)")
+
     compact = apps.add_parser("compact-counters", help="fold stored counter batches into one row per key")
     compact.add_argument("--store", required=True, help="counter store folder")
     return parser
@@ -89,6 +120,8 @@ def main(argv: list[str] | None = None) -> None:
             with_search=args.layout == "A",
             processing_time=args.trigger,
         )
+    elif args.app == "word-counts":
+        _count_words(spark, args)
     elif args.app == "service-metrics":
         jobs.service_log_metrics_job(
             spark,

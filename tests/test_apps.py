@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from loglens import apps
 from loglens.operators import clicks as clk
 from loglens.operators.counters import CounterStore
+from loglens.plans import text
 from loglens.sources.messages import read_messages
 
 
@@ -47,3 +50,13 @@ def test_service_metrics_app_writes_lines(spark, odd):
     )
     lines = spark.read.text(os.path.join(work, "out", "lines")).collect()
     assert lines and all(r.value.startswith("logtype_count,host_service_logtype=") for r in lines)
+
+
+def test_word_count_app_counts_all_words_each_way(spark, odd):
+    work = tempfile.mkdtemp(prefix="app-")
+    expected = {r.word: r.total for r in text.word_count(spark, odd).collect()}
+    for per in ("interval", "start", "window"):
+        out = os.path.join(work, per)
+        table = os.path.join(odd, "word_lines.parquet")
+        apps.main(["word-counts", "--table", table, "--per", per, "--out", out, "--checkpoint", f"{out}-ck"])
+        assert {r.word: r.n for r in spark.read.parquet(out).groupBy("word").agg(F.sum("total").alias("n")).collect()} == expected
