@@ -17,7 +17,7 @@ Counters count messages, so redelivered copies of one message count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.rows import parsed_once
@@ -290,3 +290,86 @@ def client_ranking(messages: DataFrame) -> DataFrame:
     return ranked.select(
         "ip", "click_count", "course_count", "day_count", F.col("rank").cast("int").alias("rank")
     )
+
+
+KEYWORD_NAMES = ("query", "wd", "q")  # parameters in which search pages carry the searched text
+
+
+def percent_decoded(text: Column) -> Column:
+    """Form-encoded text: ``+`` is a space, ``%`` and two hex digits a UTF-8 byte; all else stays."""
+    parts = F.regexp_extract_all(F.replace(text, F.lit("+"), F.lit(" ")), F.lit("%[0-9A-Fa-f]{2}|[^%]+|%"), F.lit(0))
+    encoded = lambda p: p.startswith("%") & (F.length(p) == 3)
+    digits = F.transform(parts, lambda p: F.when(encoded(p), F.substring(p, 2, 2)).otherwise(F.hex(p)))
+    return utf8_text(F.unhex(F.array_join(digits, "")))
+
+
+def search_keyword(referer: Column) -> Column:
+    """What was searched for on the referring page; NULL or empty if nothing."""
+    query = F.regexp_extract(referer, r"\A[^?]*\?([^#]*)", 1)
+    name = lambda p: F.substring_index(p, "=", 1)
+    named = F.filter(F.split(query, "&"), lambda p: p.contains("=") & name(p).isin(*KEYWORD_NAMES))
+    value = F.regexp_extract(F.get(named, F.lit(0)), r"\A[^=]*=([\s\S]*)", 1)
+    return F.trim(percent_decoded(value))
+
+
+def search_keywords(messages: DataFrame) -> DataFrame:
+    """Clicks per searched keyword and course, with the course's rank for the keyword."""
+    clicks = accepted_course_clicks(messages, "A").where(referer_host(F.col("referer")).isNotNull())
+    keyed = clicks.select(*MESSAGE_KEY, search_keyword(F.col("referer")).alias("keyword"), "course_id")
+    counts = distinct_messages(keyed.where(F.col("keyword") != "")).groupBy("keyword", "course_id").agg(
+        F.count(F.lit(1)).alias("click_count")
+    )
+    ranked = row_number(counts, [F.desc("click_count"), F.asc("course_id")], ["keyword"])
+    return ranked.select("keyword", "course_id", "click_count", F.col("rank").cast("int").alias("rank"))
+
+
+def visits(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each client's requests as visits, parted where more than ``gap_seconds`` pass without one.
+
+    Requests are first counted per second and course, then joined to parts of
+    visits within an hour, and only those parts are put in order per client. A
+    client that sends a large share of all requests so leaves few rows to sort.
+    """
+    parsed = accepted_clicks(parse_clicks(messages, "A"))
+    second = F.unix_seconds(F.to_timestamp(F.concat("time", F.lit("Z")), "yyyyMMddHHmmssX"))
+    requests = distinct_messages(
+        parsed.select(*MESSAGE_KEY, "ip", "course_id", second.alias("second"), referer_host(F.col("referer")).alias("host"))
+    )
+    first = F.min(F.struct("second", *MESSAGE_KEY, "host")).alias("entry")
+    seconds = requests.groupBy("ip", "second", "course_id").agg(F.count(F.lit(1)).alias("n"), first)
+
+    def started(rows: DataFrame, within: list, begin: str, end: str) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy(begin)
+        before = F.max(end).over(order.rangeBetween(Window.unboundedPreceding, -1))
+        opens = before.isNull() | (F.col(begin) - before > gap_seconds)
+        upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("opens", F.when(opens, F.col(begin))).withColumn("start", F.max("opens").over(upto))
+
+    totals = [F.sum("n").alias("n"), F.min("entry").alias("entry")]
+    parts = started(seconds.withColumn("hour", F.floor(F.col("second") / 3600)), ["ip", "hour"], "second", "second")
+    parts = parts.groupBy("ip", F.col("start").alias("part"), "course_id").agg(F.max("second").alias("end"), *totals)
+    per_course = started(parts, ["ip"], "part", "end").groupBy("ip", "start", "course_id").agg(F.max("end").alias("end"), *totals)
+    return per_course.groupBy("ip", "start").agg(
+        F.max("end").alias("end"),
+        F.sum("n").alias("requests"),
+        F.count_if(F.col("course_id") != 0).alias("courses"),
+        F.min("entry")["host"].alias("entry_host"),
+    ).select(
+        "ip",
+        F.timestamp_seconds("start").alias("visit_start"),
+        F.timestamp_seconds("end").alias("visit_end"),
+        "requests",
+        "courses",
+        "entry_host",
+    )
+
+
+def recounted(messages: DataFrame) -> DataFrame:
+    """The ``course`` and ``search`` counters as the log has them: ``counter, row_key, click_count``."""
+    keys = counter_keys(parse_clicks(messages, "A")).where(F.col("course_key").isNotNull())
+    pairs = [
+        F.struct(F.lit(name).alias("counter"), F.col(key).alias("row_key"))
+        for name, key in (("course", "course_key"), ("search", "search_key"))
+    ]
+    rows = distinct_messages(keys.drop("reject_reason")).select(F.inline(F.array(*pairs)))
+    return rows.where(F.col("row_key").isNotNull()).groupBy("counter", "row_key").agg(F.count(F.lit(1)).alias("click_count"))

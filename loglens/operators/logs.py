@@ -75,6 +75,29 @@ def level_counts(logs: DataFrame, batch_seconds: int = 60) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("num"))
 
 
+def error_patterns(messages: DataFrame) -> DataFrame:
+    """ERROR and WARN messages grouped by their first line with every number as ``#``.
+
+    Returns ``service_name, log_type, pattern`` with the number of messages and of
+    hosts and the first and last arrival. Hosts are counted after one row per host
+    is left, so a pattern seen everywhere reaches no task with all its messages.
+    """
+    alerts = alert_rows(parse_service_logs(messages).where(F.col("reject_reason").isNull()))
+    first_line = F.regexp_extract("log_info", r"\A([^\n\r]*)", 1)
+    pattern = F.regexp_replace(first_line, "[0-9]+", "#").alias("pattern")
+    group = ["service_name", "log_type", "pattern"]
+    rows = distinct_messages(alerts.select(*MESSAGE_KEY, "timestamp", "host_name", "service_name", "log_type", pattern))
+    per_host = rows.groupBy(*group, "host_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    return per_host.groupBy(*group).agg(
+        F.sum("n").alias("messages"),
+        F.count(F.lit(1)).alias("hosts"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+    )
+
+
 def escape_tag(value: Column) -> Column:
     """Escape commas, spaces and ``=`` in a metric tag value with a backslash."""
     return F.regexp_replace(value, r"([, =])", r"\\$1")

@@ -77,6 +77,16 @@ def client_click_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.client_ranking(_access(spark, data_dir))
 
 
+def search_keyword_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which search terms bring learners to which courses."""
+    return ops.search_keywords(_access(spark, data_dir))
+
+
+def visit_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's page requests as visits, which end after 30 quiet minutes."""
+    return ops.visits(_access(spark, data_dir))
+
+
 def click_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted, rejected and course-click messages per topic partition, both layouts."""
     a = ops.parse_clicks(_access(spark, data_dir), "A")
@@ -204,3 +214,33 @@ FROM (SELECT ip, CAST(count(*) AS BIGINT) AS click_count,
              CAST(count(DISTINCT course_id) AS BIGINT) AS course_count,
              CAST(count(DISTINCT substr(time, 1, 8)) AS BIGINT) AS day_count
       FROM ({CLICK_PARSE_SQL}) WHERE course_id <> 0 GROUP BY ip)"""
+
+_PIECES = "regexp_extract_all(replace(keyword_text, '+', ' '), '%[0-9A-Fa-f]{2}|[^%]+|%')"
+_BYTES = f"unhex(array_to_string([CASE WHEN p LIKE '\\%__' ESCAPE '\\' THEN substr(p, 2) ELSE hex(p) END FOR p IN {_PIECES}], ''))"
+
+SEARCH_KEYWORD_JOB_SQL = f"""SELECT keyword, course_id, click_count,
+       CAST(row_number() OVER (PARTITION BY keyword ORDER BY click_count DESC, course_id) AS INTEGER) AS rank
+FROM (SELECT trim(bytes_text, ' ') AS keyword, course_id, CAST(count(*) AS BIGINT) AS click_count
+      FROM (SELECT course_id, {duck.utf8('bytes')} AS bytes_text
+            FROM (SELECT course_id, {_BYTES} AS bytes
+                  FROM (SELECT course_id, substr(piece, instr(piece, '=') + 1) AS keyword_text
+                        FROM (SELECT course_id, [p FOR p IN string_split(split_part(substr(referer, instr(referer, '?') + 1), '#', 1), '&')
+                                                 IF contains(p, '=') AND split_part(p, '=', 1) IN ('query', 'wd', 'q')][1] AS piece
+                              FROM ({CLICK_PARSE_SQL}) JOIN ({REFERER_HOST_SQL}) USING (topic, partition, "offset", course_id)
+                              WHERE contains(referer, '?'))
+                        WHERE piece IS NOT NULL)))
+      GROUP BY 1, 2)
+WHERE keyword <> ''"""
+
+_HOST_PARTS = duck.split("replace(referer, '//', '/')", "/")
+
+VISIT_SESSIONS_JOB_SQL = f"""SELECT ip, min(t) AT TIME ZONE 'UTC' AS visit_start, max(t) AT TIME ZONE 'UTC' AS visit_end,
+       CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(DISTINCT course_id) FILTER (WHERE course_id <> 0) AS BIGINT) AS courses,
+       first(host ORDER BY place) AS entry_host
+FROM (SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY place) AS visit
+      FROM (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY ip ORDER BY place) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+            FROM (SELECT ip, course_id, strptime(time, '%Y%m%d%H%M%S') AS t, row(time, topic, partition, "offset") AS place,
+                         CASE WHEN len({_HOST_PARTS}) > 2 THEN nullif({_HOST_PARTS}[2], '') END AS host
+                  FROM ({CLICK_PARSE_SQL}))))
+GROUP BY ip, visit"""

@@ -49,6 +49,11 @@ def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.batch_preview(log_level_counts(spark, data_dir), 10)
 
 
+def error_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors and warnings that differ only in their numbers, with how many hosts report them and since when."""
+    return ops.error_patterns(_service(spark, data_dir))
+
+
 def event_body_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary message bodies as clean text lines."""
     return ops.decoded_bodies(_service(spark, data_dir))
@@ -94,6 +99,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY batch_start
       FROM ({LOG_LEVEL_COUNTS_SQL}))
 WHERE position <= 10"""
 
+ERROR_PATTERN_JOB_SQL = f"""SELECT service_name, log_type,
+       regexp_replace(regexp_extract(log_info, '^[^\\n\\r]*'), '[0-9]+', '#', 'g') AS pattern,
+       CAST(count(*) AS BIGINT) AS messages, CAST(count(DISTINCT host_name) AS BIGINT) AS hosts,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM ({_LOG_PARSED}) WHERE log_type IN ('ERROR', 'WARN')
+GROUP BY 1, 2, 3"""
+
 EVENT_BODY_DECODE_SQL = f"""SELECT DISTINCT topic, partition, "offset", {duck.trim_controls(duck.utf8('value'))} AS line
 FROM service_log"""
 

@@ -13,14 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import cells, counters, points, sinks
+from loglens.operators import cells, clicks, counters, points, sinks
 from loglens.plans import duck
+from loglens.plans.clicks import COURSE_CLICKS_DAILY_SQL, COURSE_SEARCH_CLICKS_DAILY_SQL
 from loglens.session import fresh_dir, quarantine, table_path
 from loglens.sources import delimited
+from loglens.sources.messages import read_messages
 
 UTC = dt.timezone.utc
 RETENTION_AS_OF = dt.datetime(2026, 3, 15, tzinfo=UTC)
 RETENTION = dt.timedelta(days=30)
+COMPACTED_AT = dt.datetime(2026, 3, 8, tzinfo=UTC)
 DELETE_MEASUREMENT = "batch_delay"
 DELETE_BEFORE = dt.datetime(2026, 2, 1, tzinfo=UTC)
 QUERY_MEASUREMENT = "logtype_count"
@@ -153,6 +156,42 @@ def counter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.lookup_totals(lookups, totals)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back."""
+    target = fresh_dir(df.sparkSession, name)
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def counter_compaction_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter totals of a table compacted on 8 March, and as read with the batches written later."""
+    early = F.col("written_at") < F.lit(COMPACTED_AT).cast("timestamp")
+    folded, later = _deltas(spark, data_dir).where(early), _deltas(spark, data_dir).where(~early)
+    compacted = _stored(counters.folded_totals(folded), "compacted")
+    before = compacted.select("counter", "row_key", F.col("click_count").alias("compacted_count"))
+    return counters.totals_since(compacted, folded, later).join(before, ["counter", "row_key"], "left").select(
+        "counter", "row_key", F.coalesce("compacted_count", F.lit(0)).cast("bigint").alias("compacted_count"), "click_count"
+    )
+
+
+def counter_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored click totals that differ from the log, corrected by one further batch."""
+    store = _store_with_deltas(spark, data_dir, "counter-repair")
+    return repair_counters(store, read_messages(spark, table_path(data_dir, "access_log")), "repair", 0)
+
+
+def repair_counters(store: counters.CounterStore, messages: DataFrame, run_id: str, batch_id: int) -> DataFrame:
+    """Correct the ``course`` and ``search`` totals of ``store`` on every day that the log has course clicks for.
+
+    The corrections are stored as the batch ``(run_id, batch_id)``, which must be new, and returned.
+    """
+    recounted = _stored(clicks.recounted(messages), "recounted")
+    stored = store.totals().where(F.col("counter").isin("course", "search"))
+    found = _stored(counters.corrections(stored, recounted), "corrections")
+    store.write_batch(found.withColumnRenamed("correction", "delta"), run_id, batch_id)
+    return found
+
+
 def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell writes applied so that the last write of each cell wins."""
     return cells.latest_cells(spark.read.parquet(table_path(data_dir, "cell_puts")))
@@ -185,6 +224,16 @@ def points_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.read_points(spark, target).select("write_id", "measurement", "time")
 
 
+def points_downsample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summaries of points past their retention, stored before those points are dropped."""
+    stored = _stored_points(spark, data_dir)
+    expired = points.past_retention(stored, RETENTION_AS_OF, RETENTION)
+    summaries = _stored(points.daily_summaries(expired), "points-daily")
+    kept = points.within_retention(stored, RETENTION_AS_OF, RETENTION)
+    points.write_points(kept, fresh_dir(spark, "points-retained"), grouped=True)
+    return summaries
+
+
 def points_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored points minus batch_delay points before 2026-02-01, written to a new location."""
     stored = _stored_points(spark, data_dir)
@@ -252,6 +301,22 @@ FROM ({_LATEST}) GROUP BY counter, row_key"""
 COUNTER_LOOKUP_SQL = f"""SELECT l.lookup_id, l.counter, l.row_key, CAST(coalesce(t.click_count, 0) AS BIGINT) AS click_count
 FROM counter_lookups l LEFT JOIN ({COUNTER_INCREMENT_SQL}) t ON t.counter = l.counter AND t.row_key = l.row_key"""
 
+COUNTER_COMPACTION_ROUNDTRIP_SQL = f"""SELECT counter, row_key, CAST(coalesce(c.total, 0) AS BIGINT) AS compacted_count, click_count
+FROM ({COUNTER_INCREMENT_SQL}) LEFT JOIN (
+  SELECT counter, row_key, sum(delta) AS total
+  FROM (SELECT *, max(attempt) OVER (PARTITION BY run_id, batch_id) AS latest
+        FROM counter_deltas WHERE written_at < TIMESTAMPTZ '2026-03-08 00:00:00+00')
+  WHERE attempt = latest GROUP BY counter, row_key) c USING (counter, row_key)"""
+
+COUNTER_REPAIR_JOB_SQL = f"""SELECT counter, row_key, stored_count, recounted_count, recounted_count - stored_count AS correction
+FROM (SELECT counter, row_key, coalesce(s.click_count, 0) AS stored_count, coalesce(r.click_count, 0) AS recounted_count
+      FROM (SELECT * FROM ({COUNTER_INCREMENT_SQL}) WHERE counter IN ('course', 'search')) s
+      FULL JOIN (SELECT 'course' AS counter, day_course AS row_key, click_count FROM ({COURSE_CLICKS_DAILY_SQL})
+                 UNION ALL SELECT 'search', day_search_course, click_count FROM ({COURSE_SEARCH_CLICKS_DAILY_SQL})) r
+      USING (counter, row_key))
+WHERE stored_count <> recounted_count
+  AND substr(row_key, 1, 8) IN (SELECT substr(day_course, 1, 8) FROM ({COURSE_CLICKS_DAILY_SQL}))"""
+
 CELL_UPSERT_SQL = """SELECT table_name, rowkey, cf, qualifier, value, version FROM (
   SELECT *, row_number() OVER (PARTITION BY table_name, rowkey, cf, qualifier ORDER BY version DESC, put_id DESC) AS r
   FROM cell_puts) WHERE r = 1"""
@@ -269,6 +334,15 @@ FROM (SELECT *, CASE WHEN time = 0 THEN timezone('UTC', arrival_ts)
 POINTS_RETENTION_SQL = f"""SELECT write_id, measurement, time FROM ({_POINTS})
 WHERE time >= TIMESTAMP '2026-02-13 00:00:00'"""
 
+_ESCAPED = lambda text: f"regexp_replace({text}, '([, =])', '\\\\\\1', 'g')"
+_TAGS = f"[',' || {_ESCAPED('t.key')} || '=' || {_ESCAPED('t.value')} FOR t IN list_sort(map_entries(tags)) IF t.value IS NOT NULL]"
+
+POINTS_DOWNSAMPLE_JOB_SQL = f"""SELECT {_ESCAPED('measurement')} || coalesce(array_to_string({_TAGS}, ''), '') AS series, day,
+       CAST(count(*) AS BIGINT) AS points, CAST(sum(count) AS BIGINT) AS count_sum,
+       min(value) FILTER (WHERE NOT isnan(value)) AS value_min, max(value) FILTER (WHERE NOT isnan(value)) AS value_max,
+       avg(value) FILTER (WHERE NOT isnan(value)) AS value_mean
+FROM ({_POINTS}) WHERE time < TIMESTAMP '2026-02-13 00:00:00' GROUP BY 1, 2"""
+
 POINTS_DELETE_SQL = f"""SELECT write_id, measurement, time FROM ({_POINTS})
 WHERE NOT coalesce(measurement = '{DELETE_MEASUREMENT}' AND time < TIMESTAMP '2026-02-01 00:00:00', false)"""
 

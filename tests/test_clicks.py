@@ -20,6 +20,8 @@ CASES = [
     (q.time_normalize, q.TIME_NORMALIZE_SQL),
     (q.click_quarantine, q.CLICK_QUARANTINE_SQL),
     (q.client_click_ranking, q.CLIENT_CLICK_RANKING_SQL),
+    (q.search_keyword_job, q.SEARCH_KEYWORD_JOB_SQL),
+    (q.visit_sessions_job, q.VISIT_SESSIONS_JOB_SQL),
 ]
 
 

@@ -32,6 +32,9 @@ CASES = [
     (tq.points_retention, tq.POINTS_RETENTION_SQL),
     (tq.points_delete, tq.POINTS_DELETE_SQL),
     (tq.points_query, tq.POINTS_QUERY_SQL),
+    (tq.points_downsample_job, tq.POINTS_DOWNSAMPLE_JOB_SQL),
+    (tq.counter_compaction_roundtrip, tq.COUNTER_COMPACTION_ROUNDTRIP_SQL),
+    (tq.counter_repair_job, tq.COUNTER_REPAIR_JOB_SQL),
 ]
 
 
