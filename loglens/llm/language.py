@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.pieces import Encoder, Vocabulary, _code_points, by_length, text_groups, words_of
+from loglens.llm.pieces import Encoder, Vocabulary, _code_points, by_length, text_groups
 
 TRAINING_TEXTS = 20_000
 _LETTER = re.compile(r"[^\W\d_]")
@@ -100,7 +100,7 @@ def predict(docs: DataFrame, vocabulary, model: tuple[list[str], np.ndarray, np.
         table = np.zeros((0, len(langs)))
         for batch in batches:
             for row, texts in text_groups(batch.column(1)):
-                split = [words_of(t) if langs and t and _LETTER.search(t) else [] for t in texts]
+                split = [vocabulary.value.words(t) if langs and t and _LETTER.search(t) else [] for t in texts]
                 if len(known) > _WORDS_REMEMBERED:
                     known, table = {}, table[:0]
                 new = []

@@ -4,7 +4,9 @@ A text is cut into words where a space follows another character, since no piece
 reaches across. Words of equal length are laid side by side and advance together:
 all their substrings are hashed and looked up among the sorted hashes of the
 pieces, and a Viterbi pass keeps the best score and the last piece's length for
-every position. A task remembers the words it has segmented.
+every position. A task remembers the words it has segmented. Long words, such as
+Chinese sentences, are first cut between characters that are neighbours in no piece,
+where every segmentation has a boundary anyway.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_REMEMBERED = 400_000
 _WORDS_AT_ONCE = 20_000
+_LONG_WORD = 24
 
 
 class Vocabulary:
@@ -54,10 +57,25 @@ class Vocabulary:
         self.keys, self.ids = keys[order], np.array(plain, np.int32)[order]
         if (self.keys[1:] == self.keys[:-1]).any():
             raise ValueError("two pieces have one hash")
+        points = [_code_points([model.id_to_piece(i)])[0] for i in plain]
+        self.neighbours = np.unique(np.concatenate([_pairs(p) for p in points]))
         self.scores = np.array([model.get_score(i) for i in range(size)], np.float64)
         self.unknown = self.scores[self.ids].min() - 10.0  # for a character without a piece
         self.longest = max(len(model.id_to_piece(i)) for i in plain)
 
+    def words(self, text: str) -> list[str]:
+        """The words of a text, long ones cut where no piece reaches across."""
+        words = words_of(text)
+        if not words or max(map(len, words)) <= _LONG_WORD:
+            return words
+        return [part for word in words for part in (self._parts(word) if len(word) > _LONG_WORD else (word,))]
+
+    def _parts(self, word: str) -> list[str]:
+        met = _pairs(_code_points([word])[0])
+        at = np.minimum(np.searchsorted(self.neighbours, met), len(self.neighbours) - 1)
+        cuts = [0, *(np.flatnonzero(self.neighbours[at] != met) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def spans(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each piece length, the piece id at every start in every word, or -1."""
         width = points.shape[1]
@@ -74,6 +92,10 @@ def _code_points(words: list[str]) -> np.ndarray:
     return np.frombuffer(joined, np.uint32).reshape(len(words), -1).astype(np.uint64) + np.uint64(1)
 
 
+def _pairs(points: np.ndarray) -> np.ndarray:
+    return points[:-1] << np.uint64(32) | points[1:]
+
+
 def _text_key(text: str) -> int:
     running = np.zeros(1, np.uint64)
     for point in _code_points([text])[0]:
@@ -101,16 +123,21 @@ def segmented(words: list[str], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
     """Piece ids of the best segmentation of each word; all words have one length."""
     points = _code_points(words)
     count, width = points.shape
-    best = np.full((width + 1, count), -np.inf)
-    best[0] = 0.0
-    length, last = np.zeros((width + 1, count), np.int32), np.full((width + 1, count), -1, np.int32)
-    spans = {n: ids.T.copy() for n, ids in vocabulary.spans(points)}
+    longest = min(vocabulary.longest, width)
+    ending = np.full((width + 1, longest, count), -1, np.int32)  # ids of the pieces that end at a position, longest first
+    for n, ids in vocabulary.spans(points):
+        ending[n:, longest - n] = ids.T
+    single = ending[:, -1]
+    single[single < 0] = -2
+    scores = np.append(vocabulary.scores, [vocabulary.unknown, -np.inf])  # for -2, an unknown character, and -1, no piece
+    best, every = np.zeros((width + 1, count)), np.arange(count)
+    length, last = np.zeros((width + 1, count), np.int32), np.zeros((width + 1, count), np.int32)
     for end in range(1, width + 1):
-        for n in range(min(end, len(spans)), 0, -1):
-            ids = spans[n][end - n]
-            score = np.where(ids >= 0, vocabulary.scores[ids], vocabulary.unknown if n == 1 else -np.inf) + best[end - n]
-            better = score > best[end]
-            best[end][better], length[end][better], last[end][better] = score[better], n, ids[better]
+        reach = min(end, longest)
+        ids = ending[end, longest - reach :]
+        total = scores[ids] + best[end - reach : end]
+        choice = total.argmax(axis=0)
+        best[end], length[end], last[end] = total[choice, every], reach - choice, ids[choice, every]
     for word, last_piece, steps in zip(words, last.T.tolist(), length.T.tolist()):
         end, out = width, []
         while end:
@@ -131,7 +158,7 @@ class Encoder:
         self.vocabulary, self.known = vocabulary, {}
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [words_of(t) if t else [] for t in texts]
+        split = [self.vocabulary.words(t) if t else [] for t in texts]
         if len(self.known) > _WORDS_REMEMBERED:
             self.known.clear()
         for group in by_length({w for words in split for w in words if w not in self.known}):

@@ -56,6 +56,18 @@ def test_segmentation_has_the_best_score(vocabulary):
         assert math.isclose(vocabulary.scores[ids].sum(), best_score(word.replace(pieces.SPACE, " "), vocabulary, scores))
 
 
+def test_long_words_are_cut_only_where_no_piece_reaches_across(vocabulary):
+    # Made-up text without spaces.
+    text = "日本語の文章unbelievable\nInternationalisierung=====\n" * 3
+    whole = pieces.words_of(text)
+    parts = vocabulary.words(text)
+    assert "".join(parts) == "".join(whole) and len(parts) > len(whole) == 1
+    assert np.concatenate([next(pieces.segmented([p], vocabulary)) for p in parts]).tolist() == next(pieces.segmented(whole, vocabulary)).tolist()
+    logs = np.log(np.random.default_rng(2).random((vocabulary.size + 1, 2)))
+    apart = sum(language.word_scores([p], vocabulary, logs) for p in parts)
+    assert np.allclose(apart, language.word_scores(whole, vocabulary, logs))
+
+
 def test_word_score_sums_all_segmentations(vocabulary):
     rng = np.random.default_rng(1)
     logs = np.log(rng.random((vocabulary.size + 1, 2)))
