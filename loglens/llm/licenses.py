@@ -2,18 +2,20 @@
 
 A line that speaks of a license is compressed with each notice as zstandard
 dictionary. The notice that saves most is the likely source; it counts only if
-the line has its license's exact name and version.
+the line has its license's exact name and version. Where the text of a license
+begins, the lines from there on are compared with each license's terms in the same
+way, and count only if no word of the terms is missing.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # SPDX identifier and the license's name as notices spell it.
@@ -38,7 +40,38 @@ NAMES = {
     "MPL-2.0": "Mozilla Public License, version 2.0",
 }
 NOTICES = {key: f"Licensed under the {name}. Released under the {name}. This work is licensed under the {name}." for key, name in NAMES.items()}
+# The terms that tell licenses apart, without the names that users fill in.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_GNU = (
+    "free software you can redistribute it and/or modify it under the terms of the GNU {} License as published by the "
+    "Free Software Foundation either version {} of the License"
+)
+TERMS = {
+    "AGPL-3.0": _GNU.format("Affero General Public", "3"),
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": _BSD + " Neither the name of nor the names of contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission.",
+    "GPL-2.0": _GNU.format("General Public", "2"),
+    "GPL-3.0": _GNU.format("General Public", "3"),
+    "ISC": "Permission to use, copy, modify, distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.1": _GNU.format("Lesser General Public", "2.1"),
+    "LGPL-3.0": _GNU.format("Lesser General Public", "3"),
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+    "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
+    "this permission notice shall be included in all copies or substantial portions of the Software.",
+}
+_TERMS_LINES, _TERMS_CHARS = 40, 2_500  # terms end within so many lines and characters
 _SPEAKS = r"(?i)licen[sc]|released under|\bCC0|\bCC BY"
+_BEGINS = r"(?i)permission is hereby granted|permission to use, copy|redistribution and use in|free software[:;,]? you can"
 _FOUND = "doc_id long, line_no int, license string, saved double, other_words array<string>"
 
 
@@ -55,8 +88,20 @@ def differing_words(line: str, name: str) -> list[str] | None:
     return own[: match.a] + own[match.a + match.size :]
 
 
+def inserted_words(block: str, terms: str) -> list[str] | None:
+    """Words of ``block`` between those of the terms, or None if a word of the terms is missing."""
+    own, wanted = _words(block), _words(terms)
+    steps = SequenceMatcher(None, own, wanted, autojunk=False).get_opcodes()
+    if any(kind in ("replace", "insert") for kind, *_ in steps):
+        return None
+    return [w for kind, a, b, _, end in steps if kind == "delete" and end < len(wanted) for w in own[a:b]]
+
+
 class Matcher:
-    def __init__(self, notices: dict[str, str]):
+    """Ranks notices by what they save, and takes the first whose wording ``confirm`` accepts."""
+
+    def __init__(self, notices: dict[str, str], wordings: dict[str, str], confirm: Callable[[str, str], list[str] | None]):
+        self.wordings, self.confirm = wordings, confirm
         self.plain = zstandard.ZstdCompressor(level=3)
         kind = zstandard.DICT_TYPE_RAWCONTENT
         self.given = {k: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(n.encode(), dict_type=kind)) for k, n in notices.items()}
@@ -67,33 +112,43 @@ class Matcher:
         alone = len(self.plain.compress(data))
         ranked = sorted((len(c.compress(data)), key) for key, c in self.given.items())
         for size, key in ranked:
-            if size < alone and (other := differing_words(line, NAMES[key])) is not None:
+            if size < alone and (other := self.confirm(line, self.wordings[key])) is not None:
                 return key, 1 - size / alone, other
         return None
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, license, saved, other_words`` for every line with a license notice.
+    """``doc_id, line_no, license, saved, other_words`` for every license notice or text.
 
-    ``docs`` has ``doc_id`` and ``text``. Lines are counted from 0. ``saved`` is the share
-    of the compressed line that knowing the notice saves, and ``other_words`` are the
-    line's words besides the license's name. Null and empty texts have no notices.
+    ``docs`` has ``doc_id`` and ``text``. Lines are counted from 0; for the text of a
+    license, it is the line where its terms begin. ``saved`` is the share of the
+    compressed words that knowing the license saves, and ``other_words`` are the words
+    besides its name, or put in between its terms. Null and empty texts have no notices.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher, known = Matcher(NOTICES), {}
+        of_line, of_block, known = Matcher(NOTICES, NAMES, differing_words), Matcher(TERMS, TERMS, inserted_words), {}
         for batch in batches:
             rows = []
-            for doc, number, line in zip(*(c.to_pylist() for c in batch.columns)):
-                if line not in known:
+            for doc, number, line, block in zip(*(c.to_pylist() for c in batch.columns)):
+                if (line, block) not in known:
                     if len(known) > 10_000:
                         known.clear()
-                    known[line] = matcher(line)
-                if known[line]:
-                    rows.append((doc, number, *known[line]))
+                    known[line, block] = of_line(line) or (of_block(block) if block else None)
+                if known[line, block]:
+                    rows.append((doc, number, *known[line, block]))
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.list_(pa.string())]
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in _FOUND.split(", ")])
 
-    speaking = docs.where(F.col("text").rlike(_SPEAKS)).select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return speaking.where(F.col("line").rlike(_SPEAKS)).mapInArrow(run, _FOUND)
+    either = f"{_SPEAKS}|{_BEGINS}"
+    lines = docs.where(F.col("text").rlike(either)).select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
+    numbered = F.transform("lines", lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
+
+    def with_terms(row: Column) -> Column:
+        following = F.array_join(F.slice("lines", row["line_no"] + 1, F.lit(_TERMS_LINES)), "\n")
+        terms = F.regexp_extract(following, f"({_BEGINS})[\\s\\S]{{0,{_TERMS_CHARS}}}", 0)
+        return F.struct(row["line_no"], row["line"], F.when(row["line"].rlike(_BEGINS), terms).alias("block"))
+
+    speaking = F.transform(F.filter(numbered, lambda row: row["line"].rlike(either)), with_terms)
+    return lines.select("doc_id", F.inline(speaking)).mapInArrow(run, _FOUND)

@@ -74,9 +74,9 @@ class RuleFile:
                 rule += 1
 
 
-def _candidates(host: str, path: str, lengths: list[int]) -> Iterator[bytes]:
-    """Every string that a fitting rule can have."""
-    parts = host.split(".")
+def _candidates(host: str, path: str, labels: int, lengths: list[int]) -> Iterator[bytes]:
+    """Every string that a fitting rule can have, if rules have at most ``labels`` host labels."""
+    parts = host.split(".")[-labels:]
     for i in range(len(parts)):
         for n in lengths:
             if n <= len(path):
@@ -100,7 +100,7 @@ def judged(pages: DataFrame, rules: list[Rule], otherwise: str = "allow") -> Dat
         stream.close()
         spark.sparkContext.addFile(path)
         names.append(posixpath.basename(path))
-    lengths = sorted({len(r.path) for r in rules})
+    labels, lengths = max((r.host.count(".") + 1 for r in rules), default=1), sorted({len(r.path) for r in rules})
 
     @F.pandas_udf("rule string, verdict string")
     def verdicts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -108,7 +108,7 @@ def judged(pages: DataFrame, rules: list[Rule], otherwise: str = "allow") -> Dat
         for hosts, paths in batches:
             owners, candidates = [], []
             for i, (host, path) in enumerate(zip(hosts, paths)):
-                for text in _candidates(host, path, lengths):
+                for text in _candidates(host, path, labels, lengths):
                     owners.append(i)
                     candidates.append(text)
             digests = np.array([xxhash.xxh64_intdigest(t) for t in candidates], np.uint64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import textwrap
 
 import pytest
 
@@ -27,7 +28,7 @@ def test_url_verdicts(spark, monkeypatch, per_file):
     monkeypatch.setattr(urls, "RULES_PER_FILE", per_file)
     given = [
         None, "", "nothing", "http://", "http://A.Example.NET/en/x?y#z", "https://example.net/de/", "https://badexample.net/en/", "http://net/", "http://net",
-        "http://x.org/fr/1", "http://x.org/fr", "ftp://example.com/de/?a", "http://example.com/en/de/", "http://u@h.net:80/", "a://b.org?x://c.net/", "http://net./", "http://x.net#/en/",
+        "http://x.org/fr/1", "http://x.org/fr", "ftp://example.com/de/?a", "http://example.com/en/de/", "http://u@h.net:80/", "a://b.org?x://c.net/", "http://net./", "http://x.net#/en/", "http://" + "a." * 50_000 + "net/",
     ]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(given)], "page_id long, url string, host string")
     out = {r.page_id: tuple(r)[1:] for r in urls.judged(pages, RULES).collect()}
@@ -68,4 +69,16 @@ def test_license_notices(spark):
     out = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.line_no, r.license) for r in out) == [(1, 1, "MIT"), (2, 0, "CC-BY-NC-4.0"), (2, 1, "CC-BY-4.0")]
     for key, name in licenses.NAMES.items():
-        assert licenses.Matcher(licenses.NOTICES)(f"This work is licensed under the {name}.")[0] == key
+        matcher = licenses.Matcher(licenses.NOTICES, licenses.NAMES, licenses.differing_words)
+        assert matcher(f"This work is licensed under the {name}.")[0] == key
+
+
+def test_license_texts(spark):
+    # Made-up files: terms wrapped as comments, with names filled in, and terms with a word left out.
+    wrap = lambda text: "Some prose.\n" + "\n".join(f" * {line}" for line in textwrap.wrap(text, 60)) + "\n\nint x;"
+    filled = {key: text.replace("the name of nor", "the name of Example Org nor") for key, text in licenses.TERMS.items()}
+    rows = [(key, wrap(text)) for key, text in filled.items()] + [("none", wrap(filled["MIT"].replace("free of charge", "free")))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    out = {rows[r.doc_id][0]: r for r in licenses.license_notices(docs).collect()}
+    assert {key: (r.license, r.line_no) for key, r in out.items()} == {key: (key, 1) for key in licenses.TERMS}
+    assert out["BSD-3-Clause"].other_words == ["example", "org"]
