@@ -1,21 +1,21 @@
-"""License notices in documents, ranked by conditional compression.
+"""License notices in documents, found by wording and weighed by conditional compression.
 
-A line that speaks of a license is compressed with each notice as zstandard
-dictionary. The notice that saves most is the likely source; it counts only if
-the line has its license's exact name and version. Where the text of a license
-begins, the lines from there on are compared with each license's terms in the same
-way, and count only if no word of the terms is missing.
+A notice counts where a text has a license's exact name and version, however long
+the line is. Where the text of a license begins, the lines from there on count only
+if no word of its terms is missing. The words around a name, or the terms, are then
+compressed with and without the license's notice or terms as zstandard dictionary:
+what that saves says how much of them the license explains.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # SPDX identifier and the license's name as notices spell it.
@@ -70,22 +70,46 @@ TERMS = {
     "this permission notice shall be included in all copies or substantial portions of the Software.",
 }
 _TERMS_LINES, _TERMS_CHARS = 40, 2_500  # terms end within so many lines and characters
+_AROUND = 200  # characters of a long line that are weighed on either side of a name
 _SPEAKS = r"(?i)licen[sc]|released under|\bCC0|\bCC BY"
 _BEGINS = r"(?i)permission is hereby granted|permission to use, copy|redistribution and use in|free software[:;,]? you can"
 _FOUND = "doc_id long, line_no int, license string, saved double, other_words array<string>"
+# What may stand between two words of a name: anything but letters and digits, with one line break at most.
+_GAP = r"(?:(?![A-Za-z0-9])[^A-Za-z0-9\n]*(?:\n[^A-Za-z0-9\n]*)?)"
 
 
 def _words(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", text.lower())
 
 
-def differing_words(line: str, name: str) -> list[str] | None:
-    """Words of ``line`` besides the license's name, or None if it lacks part of the name."""
-    own, named = _words(line), _words(name)
-    match = SequenceMatcher(None, own, named, autojunk=False).find_longest_match()
-    if match.size < len(named):
-        return None
-    return own[: match.a] + own[match.a + match.size :]
+def _wording(words: str) -> re.Pattern[str]:
+    return re.compile(rf"(?ai)(?<![a-z0-9])(?<![0-9]\.)(?:{words.replace(' ', _GAP)})(?![a-z0-9]|\.[0-9])")
+
+
+WORDINGS = {key: _wording(" ".join(map(re.escape, _words(name)))) for key, name in NAMES.items()}
+
+
+def names(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and license of every name in ``text``; where names overlap, of the longest."""
+    found = sorted((*m.span(), key) for key, wording in WORDINGS.items() for m in wording.finditer(text))
+    kept: list[tuple[int, int, str]] = []
+    for start, end, key in found:
+        if not kept or start >= kept[-1][1]:
+            kept.append((start, end, key))
+        elif end - start > kept[-1][1] - kept[-1][0]:
+            kept[-1] = (start, end, key)
+    return kept
+
+
+def _surroundings(text: str, start: int, end: int) -> tuple[str, str]:
+    """What stands before and after a name in its line; of a long line, the nearest whole words."""
+    before = text[text.rfind("\n", 0, start) + 1 : start]
+    after = text[end:].partition("\n")[0]
+    if len(before) > _AROUND:
+        before = before[-_AROUND:].partition(" ")[2]
+    if len(after) > _AROUND:
+        after = after[:_AROUND].rpartition(" ")[0]
+    return before, after
 
 
 def inserted_words(block: str, terms: str) -> list[str] | None:
@@ -97,58 +121,68 @@ def inserted_words(block: str, terms: str) -> list[str] | None:
     return [w for kind, a, b, _, end in steps if kind == "delete" and end < len(wanted) for w in own[a:b]]
 
 
-class Matcher:
-    """Ranks notices by what they save, and takes the first whose wording ``confirm`` accepts."""
+class Scanner:
+    """Finds the license notices and license texts in a document."""
 
-    def __init__(self, notices: dict[str, str], wordings: dict[str, str], confirm: Callable[[str, str], list[str] | None]):
-        self.wordings, self.confirm = wordings, confirm
+    def __init__(self) -> None:
         self.plain = zstandard.ZstdCompressor(level=3)
-        kind = zstandard.DICT_TYPE_RAWCONTENT
-        self.given = {k: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(n.encode(), dict_type=kind)) for k, n in notices.items()}
-
-    def __call__(self, line: str) -> tuple[str, float, list[str]] | None:
-        """The best notice whose wording holds, the share of bytes it saves, and other words."""
-        data = line.encode()
-        alone = len(self.plain.compress(data))
-        ranked = sorted((len(c.compress(data)), key) for key, c in self.given.items())
-        for size, key in ranked:
-            if size < alone and (other := self.confirm(line, self.wordings[key])) is not None:
-                return key, 1 - size / alone, other
-        return None
+        self.notices, self.terms = ({k: self._given(t) for k, t in known.items()} for known in (NOTICES, TERMS))
+        self.known: dict[str, tuple[str, float, list[str]] | None] = {}
+
+    @staticmethod
+    def _given(text: str) -> zstandard.ZstdCompressor:
+        known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return zstandard.ZstdCompressor(level=3, dict_data=known)
+
+    def _saved(self, text: str, given: zstandard.ZstdCompressor) -> float:
+        return max(0.0, 1 - len(given.compress(text.encode())) / len(self.plain.compress(text.encode())))
+
+    def _license_of(self, block: str) -> tuple[str, float, list[str]] | None:
+        """The license whose terms ``block`` has; of several, the one with the longest terms."""
+        if block not in self.known:
+            if len(self.known) > 10_000:
+                self.known.clear()
+            fits = [(key, other) for key, terms in TERMS.items() if (other := inserted_words(block, terms)) is not None]
+            best = max(fits, key=lambda fit: len(_words(TERMS[fit[0]])), default=None)
+            self.known[block] = best and (best[0], self._saved(block, self.terms[best[0]]), best[1])
+        return self.known[block]
+
+    def __call__(self, text: str) -> list[tuple[int, str, float, list[str]]]:
+        """Line, license, share of bytes saved and other words of the first find in each line."""
+        rows = []
+        for start, end, key in names(text):
+            before, after = _surroundings(text, start, end)
+            saved = self._saved(before + text[start:end] + after, self.notices[key])
+            rows.append((start, key, saved, _words(before) + _words(after)))
+        begins = [m.start() for m in re.finditer(_BEGINS, text)]
+        for start, following in zip(begins, [*begins[1:], len(text)]):
+            block = text[start : min(following, start + _TERMS_CHARS)]
+            if found := self._license_of("\n".join(block.split("\n")[:_TERMS_LINES])):
+                rows.append((start, *found))
+        by_line: dict[int, tuple[int, str, float, list[str]]] = {}
+        for start, *found in rows:
+            line = text.count("\n", 0, start)
+            by_line.setdefault(line, (line, *found))
+        return [by_line[line] for line in sorted(by_line)]
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, license, saved, other_words`` for every license notice or text.
 
-    ``docs`` has ``doc_id`` and ``text``. Lines are counted from 0; for the text of a
-    license, it is the line where its terms begin. ``saved`` is the share of the
-    compressed words that knowing the license saves, and ``other_words`` are the words
-    besides its name, or put in between its terms. Null and empty texts have no notices.
+    ``docs`` has ``doc_id`` and ``text``. Lines are counted from 0; for a name or the text
+    of a license that spans lines, it is the line where it begins. ``saved`` is the share
+    of the compressed words that knowing the license saves, and ``other_words`` are the
+    words of the line besides its name (of a long line, those near it), or put in between
+    its terms. Null and empty texts have no notices.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_line, of_block, known = Matcher(NOTICES, NAMES, differing_words), Matcher(TERMS, TERMS, inserted_words), {}
+        scan = Scanner()
         for batch in batches:
-            rows = []
-            for doc, number, line, block in zip(*(c.to_pylist() for c in batch.columns)):
-                if (line, block) not in known:
-                    if len(known) > 10_000:
-                        known.clear()
-                    known[line, block] = of_line(line) or (of_block(block) if block else None)
-                if known[line, block]:
-                    rows.append((doc, number, *known[line, block]))
+            rows = [(doc, *found) for doc, text in zip(*(c.to_pylist() for c in batch.columns)) for found in scan(text)]
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.list_(pa.string())]
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in _FOUND.split(", ")])
 
-    either = f"{_SPEAKS}|{_BEGINS}"
-    lines = docs.where(F.col("text").rlike(either)).select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
-    numbered = F.transform("lines", lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
-
-    def with_terms(row: Column) -> Column:
-        following = F.array_join(F.slice("lines", row["line_no"] + 1, F.lit(_TERMS_LINES)), "\n")
-        terms = F.regexp_extract(following, f"({_BEGINS})[\\s\\S]{{0,{_TERMS_CHARS}}}", 0)
-        return F.struct(row["line_no"], row["line"], F.when(row["line"].rlike(_BEGINS), terms).alias("block"))
-
-    speaking = F.transform(F.filter(numbered, lambda row: row["line"].rlike(either)), with_terms)
-    return lines.select("doc_id", F.inline(speaking)).mapInArrow(run, _FOUND)
+    speaking = docs.where(F.col("text").rlike(f"{_SPEAKS}|{_BEGINS}"))
+    return speaking.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _FOUND)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import re
 import textwrap
 
@@ -69,8 +70,19 @@ def test_license_notices(spark):
     out = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.line_no, r.license) for r in out) == [(1, 1, "MIT"), (2, 0, "CC-BY-NC-4.0"), (2, 1, "CC-BY-4.0")]
     for key, name in licenses.NAMES.items():
-        matcher = licenses.Matcher(licenses.NOTICES, licenses.NAMES, licenses.differing_words)
-        assert matcher(f"This work is licensed under the {name}.")[0] == key
+        assert [found[1] for found in licenses.Scanner()(f"This work is licensed under the {name}.")] == [key]
+
+
+def test_license_notices_in_long_lines():
+    # Made-up prose around a notice.
+    draw = random.Random(1)
+    prose = lambda: " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(1_000))
+    scan = licenses.Scanner()
+    for _ in range(20):
+        before, after = prose(), prose()
+        (line_no, key, saved, other), = scan(f"First line.\n{before} licensed under the Apache License,\n * Version 2.0. {after}")
+        assert (line_no, key) == (1, "Apache-2.0") and saved > 0
+        assert len(other) < 100 and set(other) < set(f"{before} licensed under the {after}".split())
 
 
 def test_license_texts(spark):
