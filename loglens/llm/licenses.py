@@ -71,7 +71,7 @@ TERMS = {
 }
 _TERMS_LINES, _TERMS_CHARS = 40, 2_500  # terms end within so many lines and characters
 _AROUND = 200  # characters of a long line that are weighed on either side of a name
-_SPEAKS = r"(?i)licen[sc]|released under|\bCC0|\bCC BY"
+_SPEAKS = r"(?i)licen[sc]|released under|creative commons|(distributed|available)[^A-Za-z0-9]+under|GPL|\bMPL|\bCC0|\bCC[^A-Za-z0-9]+(BY|attribution)|\bBSD|apache-2"
 _BEGINS = r"(?i)permission is hereby granted|permission to use, copy|redistribution and use in|free software[:;,]? you can"
 _FOUND = "doc_id long, line_no int, license string, saved double, other_words array<string>"
 # What may stand between two words of a name: anything but letters and digits, with one line break at most.
@@ -86,15 +86,86 @@ def _wording(words: str) -> re.Pattern[str]:
     return re.compile(rf"(?ai)(?<![a-z0-9])(?<![0-9]\.)(?:{words.replace(' ', _GAP)})(?![a-z0-9]|\.[0-9])")
 
 
-WORDINGS = {key: _wording(" ".join(map(re.escape, _words(name)))) for key, name in NAMES.items()}
+def _version(number: str) -> str:
+    """Ways to write a version; one that ends in .0 may be short if it is marked as a version."""
+    short = number.removesuffix(".0")
+    return f"(?:(?:version |ver |v |v)?{re.escape(number)}|(?:version |ver |v |v){re.escape(short)})"
+
+
+def _gnu(kind: str, letter: str, number: str) -> list[str]:
+    name = f"(?:gnu )?{kind} general public licen[cs]e" if kind else "gnu general public licen[cs]e"
+    version, short = _version(number), re.escape(number.removesuffix(".0"))
+    return [
+        f"{name}(?: {letter}gpl)?(?: as published by the free software foundation)? {version}",
+        f"version (?:{re.escape(number)}|{short}) of the {name}",
+        rf"(?<!lesser\W)(?<!affero\W)(?:gnu )?{letter}gpl(?: )?(?:{version}|{short})",
+        *([f"(?:gnu )?{kind} gpl {version}"] if kind else []),
+    ]
+
+
+def _creative_commons(code: str) -> list[str]:
+    full = {"by": "attribution", "nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s?(?: works)?", "sa": "share ?alike"}
+    parts, version = code.lower().split("-"), _version("4.0")
+    return [
+        f"(?:cc|creative commons) {' '.join(parts)} {version}",
+        f"(?:cc|creative commons) {' '.join(full[p] for p in parts)}(?: international)?(?: public)?(?: licen[cs]e)? {version}",
+    ]
+
+
+def _bsd(number: str, word: str, others: str) -> list[str]:
+    clauses = f"(?:{number}|{word}) clause"
+    return [rf"bsd {clauses}(?!-(?!licen)[a-z])", f"{clauses} bsd", f"(?:{others}) bsd licen[cs]e"]
+
+
+# How notices write each license's name, besides NAMES and SPDX tags; a space is any gap between words.
+_GRANTED = "(?:licen[cs]ed|released|distributed|available) under (?:the )?(?:terms of the )?"
+SPELLINGS = {
+    "AGPL-3.0": _gnu("affero", "a", "3.0"),
+    "Apache-2.0": [
+        f"apache (?:software |public )?licen[cs]e {_version('2.0')}",
+        f"apache {_version('2.0')} licen[cs]ed?",
+        f"{_GRANTED}apache {_version('2.0')}",
+        r"apache-2\.0",
+    ],
+    "BSD-2-Clause": _bsd("2", "two", "simplified"),
+    "BSD-3-Clause": _bsd("3", "three", "new|modified|revised"),
+    **{f"CC-{code}-4.0": _creative_commons(code) for code in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")},
+    "CC0-1.0": [f"cc0 {_version('1.0')}", f"creative commons (?:zero|cc0) {_version('1.0')}"],
+    "GPL-2.0": _gnu("", "", "2.0"),
+    "GPL-3.0": _gnu("", "", "3.0"),
+    "ISC": ["isc licen[cs]ed?", f"{_GRANTED}isc"],
+    "LGPL-2.1": _gnu("lesser", "l", "2.1"),
+    "LGPL-3.0": _gnu("lesser", "l", "3.0"),
+    "MIT": ["mit (?:x11 )?licen[cs]ed?", rf"{_GRANTED}mit(?!-[0-9])"],
+    "MPL-2.0": [f"mozilla public licen[cs]e(?: mpl)? {_version('2.0')}", f"mpl {_version('2.0')}"],
+}
+WORDINGS = {key: _wording("|".join([*SPELLINGS[key], " ".join(map(re.escape, _words(name)))])) for key, name in NAMES.items()}
+# An SPDX tag with the licenses that it joins, and what stands between a name and its short form.
+_ID = r"\(*[A-Za-z0-9.+-]+\)*"
+_TAG = re.compile(rf"(?i)SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)")
+_BRACKET = re.compile(r"(?i)(?: (?:international|universal|public|licen[cs]e))*[\"' ]*\([\"' ]*")
+_IDS = {key.lower(): key for key in NAMES}
+
+
+def _tagged(text: str) -> Iterator[tuple[int, int, str]]:
+    for tag in _TAG.finditer(text):
+        for part in re.finditer(r"[A-Za-z0-9.+-]+", tag[1]):
+            key = _IDS.get(re.sub(r"(-only|-or-later|\+|\.)$", "", part[0].lower()))
+            if key:
+                yield tag.start(1) + part.start(), tag.start(1) + part.end(), key
 
 
 def names(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and license of every name in ``text``; where names overlap, of the longest."""
-    found = sorted((*m.span(), key) for key, wording in WORDINGS.items() for m in wording.finditer(text))
+    """Start, end and license of every name in ``text``; where names overlap, of the longest.
+
+    A name and its short form in brackets are one.
+    """
+    spelt = ((*m.span(), key) for key, wording in WORDINGS.items() for m in wording.finditer(text))
     kept: list[tuple[int, int, str]] = []
-    for start, end, key in found:
-        if not kept or start >= kept[-1][1]:
+    for start, end, key in sorted([*spelt, *_tagged(text)]):
+        if kept and key == kept[-1][2] and _BRACKET.fullmatch(text, kept[-1][1], start):
+            kept[-1] = (kept[-1][0], end, key)
+        elif not kept or start >= kept[-1][1]:
             kept.append((start, end, key))
         elif end - start > kept[-1][1] - kept[-1][0]:
             kept[-1] = (start, end, key)

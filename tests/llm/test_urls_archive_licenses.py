@@ -85,6 +85,20 @@ def test_license_notices_in_long_lines():
         assert len(other) < 100 and set(other) < set(f"{before} licensed under the {after}".split())
 
 
+def test_license_spellings(spark):
+    given = {
+        "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: MIT-0": None, "SPDX-License-Identifier: BSD-3-Clause-Clear": None, "Mozilla Public License, v. 2.0": "MPL-2.0",
+        "Creative Commons Attribution 4.0 International License": "CC-BY-4.0", "GNU General Public License v3.0": "GPL-3.0", "Apache License 2.0": "Apache-2.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International (CC BY-NC-SA 4.0)": "CC-BY-NC-SA-4.0", "use it under LGPLv2.1": "LGPL-2.1",
+        "GNU Lesser General Public License, version 2": None, "the 3-Clause BSD License": "BSD-3-Clause", "runs on Apache 2.0": None, "CC-BY-SA-4.0": "CC-BY-SA-4.0",
+        "version 2 of the GNU General Public License": "GPL-2.0", "CC BY 3.0": None, "distributed under MIT": "MIT", "mit Lizenz": None, "CC0 1.0 Universal": "CC0-1.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")
+    out = sorted((r.doc_id, r.license) for r in licenses.license_notices(docs).collect())
+    assert out == [(i, key) for i, key in enumerate(given.values()) if key]
+
+
 def test_license_texts(spark):
     # Made-up files: terms wrapped as comments, with names filled in, and terms with a word left out.
     wrap = lambda text: "Some prose.\n" + "\n".join(f" * {line}" for line in textwrap.wrap(text, 60)) + "\n\nint x;"
