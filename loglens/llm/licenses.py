@@ -140,6 +140,12 @@ SPELLINGS = {
     "MPL-2.0": [f"mozilla public licen[cs]e(?: mpl)? {_version('2.0')}", f"mpl {_version('2.0')}"],
 }
 WORDINGS = {key: _wording("|".join([*SPELLINGS[key], " ".join(map(re.escape, _words(name)))])) for key, name in NAMES.items()}
+# Words of which each spelling has at least one; a text without them needs no closer look.
+_MARKS = {
+    "AGPL": ("affero", "agpl"), "Apache": ("apache",), "BSD": ("bsd",), "CC": ("cc by", "cc attribution", "creative commons"), "CC0": ("cc0", "creative commons"),
+    "GPL": ("gpl", "gnu general"), "ISC": ("isc lic", "under isc", "the isc"), "LGPL": ("lesser", "lgpl"),
+    "MIT": ("mit lic", "mit x11", "under mit", "the mit"), "MPL": (" mpl", "mozilla"),
+}
 # An SPDX tag with the licenses that it joins, and what stands between a name and its short form.
 _ID = r"\(*[A-Za-z0-9.+-]+\)*"
 _TAG = re.compile(rf"(?i)SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)")
@@ -160,7 +166,9 @@ def names(text: str) -> list[tuple[int, int, str]]:
 
     A name and its short form in brackets are one.
     """
-    spelt = ((*m.span(), key) for key, wording in WORDINGS.items() for m in wording.finditer(text))
+    said = " " + " ".join(_words(text))
+    near = [key for key in WORDINGS if any(mark in said for mark in _MARKS[key.partition("-")[0]])]
+    spelt = ((*m.span(), key) for key in near for m in WORDINGS[key].finditer(text))
     kept: list[tuple[int, int, str]] = []
     for start, end, key in sorted([*spelt, *_tagged(text)]):
         if kept and key == kept[-1][2] and _BRACKET.fullmatch(text, kept[-1][1], start):
@@ -219,7 +227,7 @@ class Scanner:
         return self.known[block]
 
     def __call__(self, text: str) -> list[tuple[int, str, float, list[str]]]:
-        """Line, license, share of bytes saved and other words of the first find in each line."""
+        """Line, license, share of bytes saved and other words of all that is found."""
         rows = []
         for start, end, key in names(text):
             before, after = _surroundings(text, start, end)
@@ -230,11 +238,12 @@ class Scanner:
             block = text[start : min(following, start + _TERMS_CHARS)]
             if found := self._license_of("\n".join(block.split("\n")[:_TERMS_LINES])):
                 rows.append((start, *found))
-        by_line: dict[int, tuple[int, str, float, list[str]]] = {}
+        rows.sort(key=lambda row: row[0])
+        line, at, numbered = 0, 0, []
         for start, *found in rows:
-            line = text.count("\n", 0, start)
-            by_line.setdefault(line, (line, *found))
-        return [by_line[line] for line in sorted(by_line)]
+            line, at = line + text.count("\n", at, start), start
+            numbered.append((line, *found))
+        return numbered
 
 
 def license_notices(docs: DataFrame) -> DataFrame:

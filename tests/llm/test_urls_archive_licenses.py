@@ -99,6 +99,16 @@ def test_license_spellings(spark):
     assert out == [(i, key) for i, key in enumerate(given.values()) if key]
 
 
+def test_every_license_of_a_line(spark):
+    # Made-up texts without line breaks.
+    both = "Dual-licensed under the MIT License and the Apache License, Version 2.0."
+    rows = [(1, both), (2, f"{both} Some prose. {licenses.TERMS['ISC']} More prose, (c) Example Org. {licenses.TERMS['BSD-2-Clause']} Also CC BY 4.0.")]
+    out = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.license for r in out if r.doc_id == 1] == ["MIT", "Apache-2.0"]
+    assert [r.license for r in out if r.doc_id == 2] == ["MIT", "Apache-2.0", "ISC", "BSD-2-Clause", "CC-BY-4.0"]
+    assert {r.line_no for r in out} == {0}
+
+
 def test_license_texts(spark):
     # Made-up files: terms wrapped as comments, with names filled in, and terms with a word left out.
     wrap = lambda text: "Some prose.\n" + "\n".join(f" * {line}" for line in textwrap.wrap(text, 60)) + "\n\nint x;"
