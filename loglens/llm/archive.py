@@ -57,36 +57,43 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, captured: s
     records.select("page_id", headers.alias("headers"), "digest").write.parquet(posixpath.join(path, "records"))
 
 
-def _stored(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    return tuple(spark.read.parquet(posixpath.join(path, name)) for name in ("records", "payloads"))
+def _rebuilt(spark: SparkSession, path: str) -> DataFrame:
+    """``page_id, payload_bytes, record``, with the size of the payload that the record holds or refers to."""
+    records, payloads = (spark.read.parquet(posixpath.join(path, name)) for name in ("records", "payloads"))
+    revisit = F.contains(F.col("headers").cast("string"), F.lit("\r\nWARC-Type: revisit\r\n"))
+    body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
+    joined = records.join(payloads.select("digest", "payload"), "digest")
+    record = F.concat("headers", body, F.lit(b"\r\n\r\n")).alias("record")
+    return joined.select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), record)
 
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
-    """What the records say, next to what their stored payloads are.
+    """What the rebuilt records say, checked against the payloads in them.
 
-    ``page_id, payload_bytes, payload_digest, record_type, refers_to``. Each payload is
-    read and digested once. One that doesn't fit its key fails the job.
+    ``page_id, payload_bytes, payload_digest, record_type, refers_to``. A response whose
+    payload doesn't fit the digest in its header fails the job.
     """
-    records, payloads = _stored(spark, path)
-    sound = F.when(F.sha2("payload", 256) == F.col("digest"), base32_sha1(F.col("payload")))
-    checked = payloads.select(
-        "digest",
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.coalesce(sound, F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("string")).alias("payload_digest"),
+    said = lambda text, name, value: F.regexp_extract(text, f"\r\n{name}: {value}\r\n", 1)
+    length = said(F.col("record").cast("string"), "Content-Length", "([0-9]+)").cast("int")
+    split = _rebuilt(spark, path).withColumn("head_bytes", F.octet_length("record") - 4 - length)
+    parts = split.select(
+        "page_id", "payload_bytes",
+        F.expr("cast(substring(record, 1, head_bytes) AS string)").alias("head"),
+        F.expr(f"substring(record, head_bytes + {len(_HTTP) + 1}, octet_length(record) - head_bytes - {len(_HTTP) + 4})").alias("body"),
     )
-    text = F.col("headers").cast("string")
-    said = records.select(
-        "page_id", "digest",
-        F.regexp_extract(text, "\r\nWARC-Type: ([a-z]+)\r\n", 1).alias("record_type"),
-        F.expr("try_cast(regexp_extract(cast(headers AS string), '\\r\\nWARC-Refers-To: <urn:page:(-?[0-9]+)>', 1) AS bigint)").alias("refers_to"),
+    head = F.col("head")
+    read = parts.select(
+        "page_id", "payload_bytes",
+        said(head, "WARC-Payload-Digest", "sha1:([A-Z2-7]+)").alias("payload_digest"),
+        said(head, "WARC-Type", "([a-z]+)").alias("record_type"),
+        F.nullif(said(head, "WARC-Refers-To", "<urn:page:(-?[0-9]+)>"), F.lit("")).cast("long").alias("refers_to"),
+        base32_sha1(F.col("body")).alias("found"),
     )
-    return said.join(checked, "digest").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    sound = (F.col("record_type") == "revisit") | (F.col("found") == F.col("payload_digest"))
+    damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col("payload_digest"))).cast("string")
+    return read.withColumn("payload_digest", F.when(sound, F.col("payload_digest")).otherwise(damaged)).drop("found")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``page_id, record``: the bytes of every WARC record, as a WARC file holds them."""
-    records, payloads = _stored(spark, path)
-    revisit = F.contains(F.col("headers").cast("string"), F.lit("\r\nWARC-Type: revisit\r\n"))
-    body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
-    joined = records.join(payloads.select("digest", "payload"), "digest")
-    return joined.select("page_id", F.concat("headers", body, F.lit(b"\r\n\r\n")).alias("record"))
+    return _rebuilt(spark, path).select("page_id", "record")

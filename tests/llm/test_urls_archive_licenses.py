@@ -57,6 +57,18 @@ def test_archive_round_trip(spark):
         assert rest[:size].partition(b"\r\n\r\n")[2] == (body if page == first else b"")
 
 
+def test_headers_come_from_whole_records(spark):
+    # A made-up archive whose header names another payload's digest.
+    path, odd = fresh_dir(spark, "archive"), fresh_dir(spark, "archive")
+    archive.write_archive(spark.createDataFrame([(1, "u", "ab")], "page_id long, url string, html string"), path)
+    spark.read.parquet(f"{path}/payloads").write.parquet(f"{odd}/payloads")
+    records = spark.read.parquet(f"{path}/records")
+    wrong = "cast(regexp_replace(cast(headers AS string), 'sha1:[A-Z2-7]+', 'sha1:AAAA') AS binary)"
+    records.selectExpr("page_id", f"{wrong} AS headers", "digest").write.parquet(f"{odd}/records")
+    with pytest.raises(Exception, match="damaged payload AAAA"):
+        archive.read_headers(spark, odd).collect()
+
+
 def test_small_payloads_are_all_responses(spark):
     path = fresh_dir(spark, "archive")
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
