@@ -40,10 +40,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Where a cut went through a character, its remains go, too.
     """
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    cut = repeats.without_repeats(rows, min_bytes=100, carry=("row",))
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
-    changed = cut.where((F.col("n_removed") == 0) | (F.btrim(left, F.lit(" \t\r\n")) != "")).select("row", text.alias("_text"))
+    cut = repeats.without_repeats(rows, min_bytes=100, carry=("row",), whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    changed = cut.where((F.col("n_removed") == 0) | (F.btrim("kept", F.lit(" \t\r\n")) != "")).select("row", text.alias("_text"))
     values = {"text": F.col("_text"), "n_chars": F.length("_text").cast(docs.schema["n_chars"].dataType)}
     return changed.select(*[values.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 

@@ -287,41 +287,47 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100, anchor_bytes: int =
     return whole.unionByName(by_key.mapInArrow(_scan_edges(min_bytes), _REPEATS))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, removed, spans = [], [], []
-        for text, rows in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist()):
-            body, out, at, gone, n = (text or "").encode(), [], 0, 0, 0
-            for start, end in sorted((r["start"], r["start"] + r["n_bytes"]) for r in rows or ()):
-                end = min(end, len(body))
-                if end <= at and n:
-                    continue
-                if start > at or not n:
-                    out.append(body[at:start])
-                    n += 1
-                gone += end - max(start, at)
-                at = end
-            out.append(body[at:])
-            kept.append(b"".join(out))
-            removed.append(gone)
-            spans.append(n)
-        batch = batch.drop_columns(["repeats"])
-        for name, values, kind in (("kept", kept, pa.binary()), ("n_removed", removed, pa.int64()), ("n_spans", spans, pa.int64())):
-            batch = batch.append_column(name, pa.array(values, kind))
-        yield batch
-
-
-def without_repeats(docs: DataFrame, min_bytes: int = 100, carry: tuple[str, ...] = ()) -> DataFrame:
+def _cut(whole_characters: bool):
+    """Removes repeated stretches; ``whole_characters`` leaves text without the remains of characters that were cut."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, removed, spans = [], [], []
+            for text, rows in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist()):
+                body, out, at, gone, n = (text or "").encode(), [], 0, 0, 0
+                for start, end in sorted((r["start"], r["start"] + r["n_bytes"]) for r in rows or ()):
+                    end = min(end, len(body))
+                    if end <= at and n:
+                        continue
+                    if start > at or not n:
+                        out.append(body[at:start])
+                        n += 1
+                    gone += end - max(start, at)
+                    at = end
+                out.append(body[at:])
+                kept.append("".join(part.decode(errors="ignore") for part in out) if whole_characters else b"".join(out))
+                removed.append(gone)
+                spans.append(n)
+            batch = batch.drop_columns(["repeats"])
+            for name, values, kind in (("kept", kept, pa.string() if whole_characters else pa.binary()), ("n_removed", removed, pa.int64()), ("n_spans", spans, pa.int64())):
+                batch = batch.append_column(name, pa.array(values, kind))
+            yield batch
+
+    return run
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = 100, carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """``doc_id, text`` with ``kept`` (the bytes left), ``n_removed`` and ``n_spans``.
 
     Each byte that lies in a passage of ``min_bytes`` bytes with an earlier
     occurrence is removed; ``n_spans`` counts the maximal removed stretches. Rows
     and their number stay as they are; null text leaves no bytes. Columns named in
-    ``carry`` come along.
+    ``carry`` come along. With ``whole_characters``, ``kept`` is text, and where a cut
+    went through a character, its remains go, too.
     """
     repeats = repeated_passages(docs, min_bytes)
     by_doc = repeats.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.struct("start", "n_bytes")).alias("repeats"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
     joined = texts.join(by_doc, F.col("doc_id") == F.col("_of"), "left").drop("_of")
-    schema = StructType(texts.schema.fields).add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
-    return joined.mapInArrow(_cut, schema)
+    schema = StructType(texts.schema.fields).add("kept", "string" if whole_characters else "binary").add("n_removed", "long").add("n_spans", "long")
+    return joined.mapInArrow(_cut(whole_characters), schema)

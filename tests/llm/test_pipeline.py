@@ -33,6 +33,15 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 103
 
 
+def test_cuts_leave_other_characters_alone(spark):
+    # Made-up texts; the replacement characters stand for damage in the source. é and è share their first byte.
+    passage = "".join(random.Random(5).choices("abcdefghij ", k=150))
+    rows = [(1, f"one é{passage}è"), (2, f"two \ufffd far away, {passage}é end \ufffd")]
+    docs = spark.createDataFrame([(d, t, len(t)) for d, t in rows], "doc_id long, text string, n_chars long")
+    out = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert out == {1: rows[0][1], 2: "two \ufffd far away,  end \ufffd"}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize(
     "job,table",
