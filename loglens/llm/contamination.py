@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.tables import written
 from loglens.llm.textblocks import RangeHash, blocks, mixed, sliding_min
 
 GRAM_WORDS = 4
@@ -143,20 +144,21 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = 10
     The items are sent to the executors in blocks of ``block_chars`` characters, and
     the documents are read once for each block, so a benchmark of any size fits.
     Null texts have no words. Items without id or words match nothing; items that
-    share an id count once. With several blocks, rows that share a ``doc_id`` merge.
+    share an id count once.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     context = docs.sparkSession.sparkContext
-    passes = [
-        texts.mapInArrow(_scan(context.broadcast(item_index(items, window_words)), window_words), _SCAN)
-        for items in _item_blocks(benchmark, block_chars)
-    ]
-    found = passes[0]
-    if len(passes) > 1:
-        found = reduce(DataFrame.union, passes).groupBy("doc_id").agg(
+    indexes = [context.broadcast(item_index(items, window_words)) for items in _item_blocks(benchmark, block_chars)]
+    if len(indexes) == 1:
+        found = texts.mapInArrow(_scan(indexes[0], window_words), _SCAN)
+    else:  # ids may repeat or lack, so the passes meet by a stored number for each row
+        rows = written(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+        passes = [rows.select(F.col("row").alias("doc_id"), "text").mapInArrow(_scan(index, window_words), _SCAN) for index in indexes]
+        merged = reduce(DataFrame.union, passes).groupBy(F.col("doc_id").alias("row")).agg(
             F.max("n_words").alias("n_words"),
             F.flatten(F.collect_list("hits")).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
         )
+        found = rows.select("row", "doc_id").join(merged, "row")
     words = F.flatten(F.transform("hits", lambda h: F.sequence(h.start, h.stop - 1)))
     return found.select("doc_id", "n_words", F.size(F.array_distinct(words)).cast("long").alias("n_hit"), "item_ids")

@@ -49,3 +49,11 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([(1, 1, "a b c")], "doc_id long, item_id long, text string")
     assert benchmark_hits(none, some).count() == 0
     assert [tuple(r) for r in benchmark_hits(some, none).collect()] == [(1, 3, 0, [])]
+
+
+def test_documents_without_their_own_id_stay_apart_in_every_block_size(spark):
+    items = [(i, " ".join(f"w{i}x{j}" for j in range(12))) for i in range(3)]
+    docs = spark.createDataFrame([(1, items[0][1]), (1, items[1][1] + " more"), (None, "none"), (None, items[2][1])], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = [sorted(map(str, benchmark_hits(docs, benchmark, block_chars=n).collect())) for n in (4_000_000, 1)]
+    assert len(found[0]) == 4 and found[0] == found[1]
