@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import archive, contamination, language, licenses, pieces, quality, repeats, simhash, urls
+from loglens.llm import archive, contamination, discriminant, language, licenses, pieces, quality, repeats, simhash, urls
 from loglens.session import fresh_dir, table_path
 
 URL_RULES = [
@@ -91,3 +91,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "archive")
     archive.write_archive(_table(spark, data_dir, "pages"), path)
     return archive.read_headers(spark, path)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labels of four fifths by id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    found = discriminant.classified(_table(spark, data_dir, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
