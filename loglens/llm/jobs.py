@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import archive, contamination, discriminant, language, licenses, pieces, quality, repeats, simhash, urls
+from loglens.llm import archive, contamination, discriminant, divergence, language, licenses, pieces, quality, repeats, simhash, urls
 from loglens.session import fresh_dir, table_path
 
 URL_RULES = [
@@ -99,3 +99,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     found = discriminant.classified(_table(spark, data_dir, "documents"), labels)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabulary of each source differs from the others of its language."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
