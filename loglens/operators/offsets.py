@@ -104,25 +104,6 @@ def consumer_lag(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def capped_batches(messages: DataFrame, per_partition: int | None = None) -> DataFrame:
-    """Which batch reads each offset when every batch takes ``per_partition`` offsets per partition.
-
-    All messages are available at start, so batch ``i`` of a partition holds
-    offsets ``first + i * cap`` up to ``first + (i + 1) * cap - 1``.
-    """
-    cap = per_partition or intake_cap()
-    offsets = messages.select("partition", "offset").distinct()
-    firsts = offsets.groupBy("partition").agg(F.min("offset").alias("_first"))
-    indexed = offsets.join(firsts, "partition").withColumn(
-        "batch_index", F.floor((F.col("offset") - F.col("_first")) / F.lit(cap)).cast("bigint")
-    )
-    return indexed.groupBy("partition", "batch_index").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-    )
-
-
 def redelivery_counts(messages: DataFrame) -> DataFrame:
     """Rows, distinct messages and redelivered copies per topic partition.
 

@@ -8,6 +8,8 @@ the word as written.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,21 +68,16 @@ def window_counts(
     Window ends are epoch multiples of the slide. With a slide longer than the
     length, part of each period falls in no window; with a shorter slide a
     word counts in every window that covers it. No zero rows.
+
+    Words are counted once per pane, the longest stretch of time that no window's
+    end cuts. Windows then add up the panes, however many windows overlap.
     """
-    length = length_seconds * 1_000_000
-    slide = slide_seconds * 1_000_000
-    per_row = -(-length_seconds // slide_seconds)
+    length, slide, pane = (n * 1_000_000 for n in (length_seconds, slide_seconds, gcd(length_seconds, slide_seconds)))
     t = F.unix_micros(F.col(time_col))
-    first_end = t - F.pmod(t, F.lit(slide)) + F.lit(slide)
-    ends = words.select(
-        "word",
-        t.alias("_t"),
-        F.explode(
-            F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)), lambda k: first_end + k * F.lit(slide))
-        ).alias("_end"),
-    )
-    inside = ends.where(F.col("_end") - F.lit(length) <= F.col("_t"))
-    counted = inside.groupBy("_end", "word").agg(F.count(F.lit(1)).alias("total"))
+    panes = words.select("word", (t - F.pmod(t, F.lit(pane))).alias("_t")).groupBy("word", "_t").agg(F.count(F.lit(1)).alias("_n"))
+    first_end = F.col("_t") - F.pmod("_t", F.lit(slide)) + F.lit(slide)
+    ends = panes.select("word", "_t", "_n", F.explode(F.sequence(first_end, first_end + ((length - 1) // slide) * slide, F.lit(slide))).alias("_end"))
+    counted = ends.where(F.col("_end") - F.lit(length) <= F.col("_t")).groupBy("_end", "word").agg(F.sum("_n").alias("total"))
     return counted.select(
         F.timestamp_micros(F.col("_end") - F.lit(length)).alias("window_start"),
         F.timestamp_micros(F.col("_end")).alias("window_end"),

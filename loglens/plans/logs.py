@@ -70,12 +70,6 @@ def batch_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return off.record_counts(msgs, bucket_start(F.col("timestamp"), 5))
 
 
-def capped_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offsets each capped batch reads per partition (7,200 per partition per batch)."""
-    msgs = read_messages(spark, table_path(data_dir, "access_log"))
-    return off.capped_batches(msgs, off.intake_cap())
-
-
 # --- The same results in DuckDB SQL -------------------------------------------------
 
 _LOG_PARSED = f"""SELECT topic, partition, "offset", timestamp, pc[1] AS host_name, pc[2] AS service_name,
@@ -122,9 +116,3 @@ BATCH_RECORD_COUNT_SQL = """SELECT time_bucket(INTERVAL 5 SECOND, timezone('UTC'
 FROM (SELECT DISTINCT topic, partition, "offset", timestamp FROM access_log)
 GROUP BY 1"""
 
-CAPPED_STREAM_SQL = """SELECT partition, batch_index, CAST(count(*) AS BIGINT) AS messages,
-       min("offset") AS first_offset, max("offset") AS last_offset
-FROM (SELECT partition, "offset",
-             CAST(floor(("offset" - min("offset") OVER (PARTITION BY partition)) / 7200) AS BIGINT) AS batch_index
-      FROM (SELECT DISTINCT partition, "offset" FROM access_log))
-GROUP BY partition, batch_index"""

@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.counters import CounterStore
-from loglens.operators.offsets import group_positions
+from loglens.operators.offsets import group_positions, intake_cap
 from loglens.plans import clicks as click_sql
 from loglens.plans import duck
 from loglens.plans import logs as log_sql
 from loglens.plans import text as text_sql
 from loglens.session import fresh_dir, path_exists, table_path
 from loglens.sources.ledger import LEDGER_SCHEMA, LedgerStore
-from loglens.sources.messages import stream_messages
+from loglens.sources.messages import read_messages, stream_messages, stream_slices, write_offset_slices
 from loglens.streaming import jobs
+from loglens.streaming.handled import HandledOffsets
 
 MESSAGE_TOPICS = "web-access,service-logs"
 SERVICE_TOPIC = "service-logs"
@@ -37,8 +38,7 @@ def _work(spark: SparkSession, name: str) -> tuple[str, str]:
     return posixpath.join(root, "out"), posixpath.join(root, "checkpoint")
 
 
-def course_click_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the layout-A access log into course and search counters; read the totals."""
+def _counted_clicks(spark: SparkSession, data_dir: str) -> tuple[CounterStore, HandledOffsets]:
     out, checkpoint = _work(spark, "click-counters")
     store = CounterStore(spark, posixpath.join(out, "counters"))
     jobs.click_counter_job(
@@ -50,7 +50,18 @@ def course_click_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
         layout="A",
         run_id="access-log",
     )
-    return store.totals()
+    return store, HandledOffsets(spark, checkpoint)
+
+
+def course_click_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the layout-A access log into course and search counters; read the totals."""
+    return _counted_clicks(spark, data_dir)[0].totals()
+
+
+def handled_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken offset ranges that the click job has handled; gaps between them are lost messages."""
+    messages = (F.col("last_offset") - F.col("first_offset") + 1).alias("messages")
+    return _counted_clicks(spark, data_dir)[1].ranges().select("*", messages)
 
 
 def course_click_counter_b_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,17 +87,30 @@ def _service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_messages(spark, table_path(data_dir, "service_log"), max_files_per_trigger=FILES_PER_BATCH)
 
 
+def _slices(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The log ``table``, stored so that a stream takes a minute's worth of each partition at a time."""
+    path = fresh_dir(spark, f"{table}-slices")
+    write_offset_slices(read_messages(spark, table_path(data_dir, table)), path, intake_cap())
+    return path
+
+
+def capped_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each micro-batch takes from every partition of the access log: at most 7,200 offsets."""
+    out, checkpoint = _work(spark, "capped-stream")
+    return jobs.intake_job(spark, _slices(spark, data_dir, "access_log"), out, checkpoint).read().drop("batch_id")
+
+
 def service_log_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream service logs into per-minute ERROR and WARN metric lines."""
     out, checkpoint = _work(spark, "service-metrics")
-    counts = jobs.service_log_metrics_job(spark, _service_stream(spark, data_dir), out, checkpoint)
+    counts = jobs.service_log_metrics_job(spark, stream_slices(spark, _slices(spark, data_dir, "service_log")), out, checkpoint)
     return jobs.merged_level_counts(counts)
 
 
 def metric_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric lines that a run over the service log exported, read back as text."""
     out, checkpoint = _work(spark, "metric-export")
-    jobs.service_log_metrics_job(spark, _service_stream(spark, data_dir), out, checkpoint)
+    jobs.service_log_metrics_job(spark, stream_slices(spark, _slices(spark, data_dir, "service_log")), out, checkpoint)
     lines = posixpath.join(out, "lines")
     if not path_exists(spark, lines):
         return spark.createDataFrame([], "line STRING")
@@ -147,8 +171,7 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per five-second interval, the running total of every word occurring in it."""
     out, checkpoint = _work(spark, "keyed-state")
-    stored = jobs.keyed_state_update_job(spark, _lines(spark, data_dir), out, checkpoint)
-    return stored.read().drop("batch_id")
+    return jobs.latest_states(jobs.keyed_state_update_job(spark, _lines(spark, data_dir), out, checkpoint))
 
 
 def gapped_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +212,19 @@ UNION ALL
 SELECT 'search' AS counter, day_search_course AS row_key, click_count
 FROM ({click_sql.COURSE_SEARCH_CLICKS_DAILY_SQL})"""
 
+HANDLED_OFFSET_RANGES_SQL = """SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset,
+       CAST(count(*) AS BIGINT) AS messages
+FROM (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") AS run
+      FROM (SELECT DISTINCT topic, partition, "offset" FROM access_log))
+GROUP BY topic, partition, run"""
+
+CAPPED_STREAM_SQL = """SELECT partition, batch_index, CAST(count(*) AS BIGINT) AS messages,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM (SELECT partition, "offset",
+             CAST(floor(("offset" - min("offset") OVER (PARTITION BY partition)) / 7200) AS BIGINT) AS batch_index
+      FROM (SELECT DISTINCT partition, "offset" FROM access_log))
+GROUP BY partition, batch_index"""
+
 COURSE_CLICK_COUNTER_B_JOB_SQL = f"""SELECT substr(time, 1, 8) || '_' || CAST(course_id AS VARCHAR) AS day_course,
        CAST(count(*) AS BIGINT) AS click_count
 FROM ({click_sql.CLICK_PARSE_ALT_SQL}) WHERE course_id <> 0 GROUP BY 1"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.session import ANY_AGE, stream_source_path
+from loglens.session import ANY_AGE, _hadoop_path, stream_source_path
 
 BROKER_SCHEMA = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
@@ -48,6 +48,36 @@ def stream_messages(
     return reader.load(folder)
 
 
+def write_offset_slices(messages: DataFrame, path: str, per_partition: int) -> None:
+    """Store a log in files that each hold the next ``per_partition`` offsets of every partition.
+
+    A stream that takes one such file at a time never takes more than that from a
+    partition, which file streams have no setting for. Each file's time is a second later
+    than that of the slice before, so the slices are read in order.
+    """
+    spark = messages.sparkSession
+    first = messages.groupBy(F.col("topic").alias("_topic"), F.col("partition").alias("_partition")).agg(F.min("offset").alias("_first"))
+    placed = messages.join(first, (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition")))
+    number = F.floor((F.col("offset") - F.col("_first")) / per_partition).cast("int")
+    placed.select(*BROKER_SCHEMA_COLUMNS, number.alias("slice")).repartition("slice").write.partitionBy("slice").parquet(path)
+    fs, folder = _hadoop_path(spark, path)
+    files = fs.listFiles(folder, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        slice_name = file.getParent().getName()
+        if slice_name.startswith("slice="):
+            fs.setTimes(file, 1_000_000_000_000 + 1000 * int(slice_name[6:]), -1)
+
+
+def stream_slices(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a log stored by :func:`write_offset_slices`, one slice per micro-batch.
+
+    The column ``slice`` holds the slice's number.
+    """
+    reader = spark.readStream.schema(f"{BROKER_SCHEMA}, slice INT").format("parquet")
+    return reader.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", "1").load(path)
+
+
 def subscribe_topics(
     spark: SparkSession,
     bootstrap_servers: str,

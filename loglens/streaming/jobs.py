@@ -3,7 +3,7 @@
 Each job reads a stream, processes every micro-batch as an ordinary
 DataFrame inside ``foreachBatch`` and stores its results per batch (see
 :mod:`loglens.streaming.runner`). Redelivered copies of a message are
-removed, also across batches (:mod:`loglens.streaming.seen`); a replayed batch
+removed, also across batches (:mod:`loglens.streaming.handled`); a replayed batch
 overwrites its own earlier output; the checkpoint carries the stream's position (and any
 Spark state) across restarts.
 
@@ -17,13 +17,14 @@ into micro-batches.
 from __future__ import annotations
 
 import json
+import operator
 import posixpath
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from loglens.functions.text import trim_controls, utf8_text
 from loglens.functions.time import bucket_start
@@ -41,9 +42,10 @@ from loglens.sources.messages import (
     filter_topics,
     read_messages,
     stream_messages,
+    stream_slices,
 )
-from loglens.streaming.runner import BatchOutputs, run_stream
-from loglens.streaming.seen import SeenMessages
+from loglens.streaming.handled import HandledOffsets
+from loglens.streaming.runner import BatchOutputs, DailyOutputs, run_stream, state_in_rocksdb
 
 # Words and intervals that one task counts before it passes them on.
 WORDS_HELD = 500_000
@@ -94,14 +96,14 @@ def click_counter_job(
     stream = stream_messages(spark, source) if isinstance(source, str) else source
     rejects = BatchOutputs(spark, quarantine, "topic STRING, partition INT, offset BIGINT, reject_reason STRING")
 
-    seen = SeenMessages(spark, checkpoint)
+    handled = HandledOffsets(spark, checkpoint)
     counters = {"course": "course_key"} | ({"search": "search_key"} if with_search else {})
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = clk.parse_clicks(batch, layout)
         keyed = clk.counter_keys(parsed, with_search).persist()
         try:
-            rows = distinct_messages(seen.new_only(keyed, batch_id)).persist()
+            rows = distinct_messages(handled.new_only(keyed, batch_id)).persist()
             try:
                 rejects.write(rows.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason"), batch_id)
                 keys = F.array(*[F.struct(F.lit(c).alias("counter"), F.col(k).alias("row_key")) for c, k in counters.items()])
@@ -120,6 +122,10 @@ def click_counter_job(
 LEVEL_COUNT_SCHEMA = "batch_start TIMESTAMP, host_name STRING, service_name STRING, log_type STRING, num BIGINT"
 
 
+def _count_day() -> Column:
+    return F.date_format("batch_start", "yyyy-MM-dd").alias("day")
+
+
 def service_log_metrics_job(
     spark: SparkSession,
     source: str | DataFrame,
@@ -128,20 +134,20 @@ def service_log_metrics_job(
     *,
     batch_seconds: int = 60,
     processing_time: str | None = None,
-) -> BatchOutputs:
+) -> DailyOutputs:
     """Export ERROR and WARN counts per minute, host, service and level as metric lines.
 
     For each micro-batch: parse (lines with fewer than five fields go to
     ``<out>/quarantine``), keep levels exactly ``ERROR`` or ``WARN``, count
-    per one-minute interval of arrival, then store the counts under
-    ``<out>/counts``. The line-protocol text lies under ``<out>/lines`` by UTC
-    day: a batch that adds to a day replaces that day's lines, so a minute read
-    in several batches has one line with its full count. A micro-batch without
-    such lines writes nothing.
+    per one-minute interval of arrival, then store the counts by UTC day under
+    ``<out>/counts``. The line-protocol text lies under ``<out>/lines``, by UTC
+    day, too: a batch that adds to a day replaces that day's lines, so a minute read
+    in several batches has one line with its full count. Other days are not read. A
+    micro-batch without such lines writes nothing.
     """
     stream = stream_messages(spark, source) if isinstance(source, str) else source
-    seen = SeenMessages(spark, checkpoint)
-    counts_out = BatchOutputs(spark, posixpath.join(out_path, "counts"), LEVEL_COUNT_SCHEMA)
+    handled = HandledOffsets(spark, checkpoint)
+    counts_out = DailyOutputs(spark, posixpath.join(out_path, "counts"), LEVEL_COUNT_SCHEMA)
     rejects = BatchOutputs(
         spark, posixpath.join(out_path, "quarantine"), "topic STRING, partition INT, offset BIGINT, reject_reason STRING"
     )
@@ -149,16 +155,16 @@ def service_log_metrics_job(
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = lg.parse_service_logs(batch).select(*MESSAGE_KEY, "timestamp", *lg.COUNTED_COLUMNS, "reject_reason").persist()
         try:
-            rows = seen.new_only(parsed, batch_id)
+            rows = handled.new_only(parsed, batch_id)
             bad = rows.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason")
             rejects.write(distinct_messages(bad), batch_id)
             good = distinct_messages(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"))
-            counts = lg.level_counts(lg.alert_rows(good), batch_seconds).persist()
+            counts = lg.level_counts(lg.alert_rows(good), batch_seconds).select("*", _count_day()).persist()
             try:
-                if counts.isEmpty():
-                    return
-                counts_out.write(counts, batch_id)
-                write_metric_lines(counts_out, counts, posixpath.join(out_path, "lines"))
+                days = [r.day for r in counts.select("day").distinct().collect()]
+                if days:
+                    counts_out.write(counts, batch_id)
+                    write_metric_lines(counts_out, days, posixpath.join(out_path, "lines"))
             finally:
                 counts.unpersist()
         finally:
@@ -168,22 +174,19 @@ def service_log_metrics_job(
     return counts_out
 
 
-def write_metric_lines(counts_out: BatchOutputs, added: DataFrame, path: str) -> None:
-    """Replace the metric lines of the UTC days that ``added`` counts belong to.
+def write_metric_lines(counts_out: DailyOutputs, days: list[str], path: str) -> None:
+    """Replace the metric lines of ``days`` by those of all counts stored for them.
 
     A line end inside a name is written as a backslash and a letter.
     """
-    day = F.date_format("batch_start", "yyyy-MM-dd")
-    merged = merged_level_counts(counts_out).withColumn("day", day)
-    changed = merged.join(added.select(day.alias("day")).distinct(), "day", "left_semi")
     text = F.replace(F.replace("line", F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
-    lines = changed.select(text.alias("value"), "day").repartition("day")
+    lines = merged_level_counts(counts_out, days).select(text.alias("value"), _count_day()).repartition("day")
     lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").text(path)
 
 
-def merged_level_counts(counts_out: BatchOutputs) -> DataFrame:
+def merged_level_counts(counts_out: DailyOutputs, days: list[str] | None = None) -> DataFrame:
     """Level counts per interval with metric lines, adding partial counts of an interval."""
-    merged = counts_out.read().groupBy("batch_start", "host_name", "service_name", "log_type").agg(
+    merged = counts_out.read(days).groupBy("batch_start", "host_name", "service_name", "log_type").agg(
         F.sum("num").cast("bigint").alias("num")
     )
     return lg.with_metric_lines(merged)
@@ -201,14 +204,18 @@ def topic_delivery_job(
     processing_time: str | None = None,
 ) -> BatchOutputs:
     """Deliver each message of the listed topics once, with its text value."""
-    seen = SeenMessages(spark, checkpoint)
+    handled = HandledOffsets(spark, checkpoint)
     out = BatchOutputs(
         spark, out_path, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value STRING"
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = seen.new_only(batch, batch_id).select(*MESSAGE_KEY, "timestamp", utf8_text(F.col("value")).alias("value"))
-        out.write(distinct_messages(msgs), batch_id)
+        taken = batch.select(*MESSAGE_KEY, "timestamp", "value").persist()
+        try:
+            msgs = handled.new_only(taken, batch_id).withColumn("value", utf8_text(F.col("value")))
+            out.write(distinct_messages(msgs), batch_id)
+        finally:
+            taken.unpersist()
 
     run_stream(filter_topics(source, topics), process, checkpoint, processing_time=processing_time)
     return out
@@ -231,16 +238,20 @@ def message_word_count_job(
     characters at or below U+0020, as for pushed event bodies.
     """
     out = BatchOutputs(spark, out_path, BATCH_WORDS_SCHEMA)
-    seen = SeenMessages(spark, checkpoint)
+    handled = HandledOffsets(spark, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = distinct_messages(seen.new_only(batch, batch_id).select(*MESSAGE_KEY, "timestamp", "value"))
-        text = utf8_text(F.col("value"))
-        if trim_bodies:
-            text = trim_controls(text)
-        lines = msgs.select(bucket_start(F.col("timestamp"), batch_seconds).alias("batch_start"), text.alias("line"))
-        words = wd.words_only(lines.where(F.col("line").isNotNull()), "line", ["batch_start"])
-        out.write(wd.word_counts(words, ["batch_start"]), batch_id)
+        taken = batch.select(*MESSAGE_KEY, "timestamp", "value").persist()
+        try:
+            msgs = distinct_messages(handled.new_only(taken, batch_id))
+            text = utf8_text(F.col("value"))
+            if trim_bodies:
+                text = trim_controls(text)
+            lines = msgs.select(bucket_start(F.col("timestamp"), batch_seconds).alias("batch_start"), text.alias("line"))
+            words = wd.words_only(lines.where(F.col("line").isNotNull()), "line", ["batch_start"])
+            out.write(wd.word_counts(words, ["batch_start"]), batch_id)
+        finally:
+            taken.unpersist()
 
     run_stream(source.where(F.col("topic") == topic), process, checkpoint, processing_time=processing_time)
     return out
@@ -338,6 +349,48 @@ def running_word_count_job(
     return out
 
 
+class _IntervalFold(StatefulProcessor):
+    """A word's count in every interval, and its state after each, folded in time order.
+
+    Counts for the last interval or a new one need only what is stored of the last.
+    Counts for an earlier one change all states from there on, which are folded anew.
+    """
+
+    def __init__(self, fold: Callable[[int, int], int] | None):
+        self.fold = fold or operator.add
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getMapState("counts", "batch_start BIGINT", "n BIGINT")
+        self.last = handle.getValueState("last", "batch_start BIGINT, before BIGINT, total BIGINT")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        counts: dict[int, int] = {}
+        for chunk in rows:
+            for start, n in chunk.groupby("batch_start")["n"].sum().items():
+                counts[int(start)] = counts.get(int(start), 0) + int(n)
+        changed, total = min(counts), 0
+        for start in counts:
+            if self.counts.containsKey((start,)):
+                counts[start] += self.counts.getValue((start,))[0]
+            self.counts.updateValue((start,), (counts[start],))
+        if self.last.exists():
+            last, before, after = self.last.get()
+            if changed < last:
+                counts = {start: n for (start,), (n,) in self.counts.iterator()}
+            else:
+                total = before if changed == last else after
+        out = []
+        for start in sorted(counts):
+            before, total = total, int(self.fold(total, counts[start]))
+            if start >= changed:
+                out.append((start, key[0], total))
+        self.last.update((start, before, total))
+        yield pd.DataFrame(out, columns=["batch_start", "word", "total"])
+
+    def close(self) -> None:
+        pass
+
+
 def keyed_state_update_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -357,10 +410,12 @@ def keyed_state_update_job(
     no shuffle), so a very frequent word reaches the stateful step as a few
     partial counts rather than all its occurrences. Intervals pass through
     Python as microseconds since 1970, which no session time zone changes.
-    ``applyInPandasWithState`` then sums a word's partial counts per
-    interval, folds the intervals in time order, and emits
-    ``(batch_start, word, total)`` with the state after each. Words absent
-    from a micro-batch are not visited.
+    The stateful step keeps a word's count in every interval, folds them in time
+    order, and emits ``(batch_start, word, total)`` with the state after each
+    interval that changed. An interval that is continued in a later micro-batch, or
+    comes late, gives new rows for itself and what follows; :func:`latest_states`
+    reads the last of each. Words absent from a micro-batch are not visited. The
+    state is kept in RocksDB, which this kind of state needs.
     """
     out = BatchOutputs(spark, out_path, BATCH_WORDS_SCHEMA)
     words = wd.words_only(
@@ -382,31 +437,24 @@ def keyed_state_update_job(
 
     counted = words.mapInPandas(partial_counts, "word STRING, batch_start BIGINT, n BIGINT")
 
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        per_interval: dict = {}
-        for chunk in chunks:
-            for start, n in chunk.groupby("batch_start")["n"].sum().items():
-                per_interval[start] = per_interval.get(start, 0) + int(n)
-        total = int(state.get[0]) if state.exists else 0
-        rows = []
-        for start in sorted(per_interval):
-            count = per_interval[start]
-            total = total + count if fold is None else int(fold(total, count))
-            rows.append((start, key[0], total))
-        state.update((total,))
-        yield pd.DataFrame(rows, columns=["batch_start", "word", "total"])
-
-    folded = counted.groupBy("word").applyInPandasWithState(
-        update, "batch_start BIGINT, word STRING, total BIGINT", "total BIGINT", "append", GroupStateTimeout.NoTimeout
+    folded = counted.groupBy("word").transformWithStateInPandas(
+        _IntervalFold(fold), "batch_start BIGINT, word STRING, total BIGINT", "Update", "None"
     ).withColumn("batch_start", F.timestamp_micros("batch_start"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         out.write(batch, batch_id)
 
-    run_stream(folded, process, checkpoint, processing_time=processing_time, output_mode="append")
+    with state_in_rocksdb(spark):
+        run_stream(folded, process, checkpoint, processing_time=processing_time, output_mode="update")
     return out
 
 
+def latest_states(out: BatchOutputs) -> DataFrame:
+    """``batch_start, word, total`` as the last micro-batch with that interval and word left it."""
+    last = F.max_by("total", "batch_id").alias("total")
+    return out.read().groupBy("batch_start", "word").agg(last)
+
+
 def window_word_count_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -517,13 +565,14 @@ def resumable_count_job(
     out = BatchOutputs(
         spark, out_path, "batch_start TIMESTAMP, partition INT, messages BIGINT, last_offset BIGINT"
     )
-    seen = SeenMessages(spark, checkpoint)
+    handled = HandledOffsets(spark, checkpoint)
     positions = off.group_positions(ledger.read(groupid, topic), groupid, topic)
     messages = stream_messages(spark, source) if isinstance(source, str) else source
     stream = off.unread_messages(messages.where(F.col("topic") == topic), positions)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = distinct_messages(seen.new_only(batch.select(*MESSAGE_KEY, "timestamp"), batch_id)).persist()
+        taken = batch.select(*MESSAGE_KEY, "timestamp").persist()
+        msgs = distinct_messages(handled.new_only(taken, batch_id)).persist()
         try:
             counts = msgs.groupBy(
                 bucket_start(F.col("timestamp"), batch_seconds).alias("batch_start"), "partition"
@@ -535,6 +584,7 @@ def resumable_count_job(
             ledger.commit(off.committed_positions(current, msgs.select(*MESSAGE_KEY), groupid), groupid, topic)
         finally:
             msgs.unpersist()
+            taken.unpersist()
 
     run_stream(stream, process, checkpoint, processing_time=processing_time)
     return out
@@ -560,6 +610,24 @@ def consumption_report(
     )
 
 
+def intake_job(spark: SparkSession, slices: str, out_path: str, checkpoint: str) -> BatchOutputs:
+    """Record what each micro-batch takes from every partition of a log stored in slices.
+
+    ``slices`` is a folder that :func:`loglens.sources.messages.write_offset_slices` wrote.
+    """
+    out = BatchOutputs(spark, out_path, "partition INT, batch_index BIGINT, messages BIGINT, first_offset BIGINT, last_offset BIGINT")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        distinct = batch.select("partition", F.col("slice").cast("bigint").alias("batch_index"), "offset").distinct()
+        taken = distinct.groupBy("partition", "batch_index").agg(
+            F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+        )
+        out.write(taken, batch_id)
+
+    run_stream(stream_slices(spark, slices), process, checkpoint)
+    return out
+
+
 # --- file arrival -------------------------------------------------------------
 
 

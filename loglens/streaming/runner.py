@@ -9,9 +9,11 @@ after a failure or replayed after a restart leaves the outputs unchanged.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.session import list_children, path_exists
@@ -47,6 +49,21 @@ def run_stream(
     return query
 
 
+@contextmanager
+def state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; the session's own setting returns after."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 class BatchOutputs:
     """A table of per-batch outputs stored as ``<path>/batch_id=<n>``."""
 
@@ -87,3 +104,24 @@ class BatchOutputs:
         if not ids:
             return self.spark.createDataFrame([], self.schema)
         return self.read_batch(ids[-1])
+
+
+class DailyOutputs:
+    """Per-batch outputs stored by day as ``<path>/day=<yyyy-MM-dd>/batch_id=<n>``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = f"{schema}, day STRING, batch_id BIGINT"
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store (or replace) batch ``batch_id``'s rows, each under its ``day``."""
+        rows = df.withColumn("batch_id", F.lit(batch_id)).repartition("day")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.path)
+
+    def read(self, days: list[str] | None = None) -> DataFrame:
+        """The rows of all batches, or only those of some days, whose folders alone are listed."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        folders = [self.path] if days is None else [posixpath.join(self.path, f"day={d}") for d in days]
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)

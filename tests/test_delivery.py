@@ -108,7 +108,7 @@ def test_keyed_state_keeps_intervals_apart_when_clocks_go_back(spark, work):
     try:
         lines = jobs.stream_table(spark, os.path.join(work, "lines.parquet"), jobs.WORD_LINE_SCHEMA)
         out = jobs.keyed_state_update_job(spark, lines, os.path.join(work, "out"), os.path.join(work, "ck"))
-        rows = out.read().selectExpr("unix_seconds(batch_start) AS at", "total").collect()
+        rows = jobs.latest_states(out).selectExpr("unix_seconds(batch_start) AS at", "total").collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted(map(tuple, rows)) == [(int(times[0].timestamp()), 1), (int(times[1].timestamp()), 3)]

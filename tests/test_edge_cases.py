@@ -44,11 +44,11 @@ def test_trim_controls_and_utf8(spark):
 
 
 def test_strict_time(spark):
-    cases = ["2017-10-22 14:46:01", "2026-02-30 10:00:00", "2026-3-1 1:2:3", "2026-03-01T10:00:00",
+    cases = ["2026-03-05 09:17:42", "2026-02-30 10:00:00", "2026-3-1 1:2:3", "2026-03-01T10:00:00",
              "2026-03-01 10:00:00.123", "", "2026/03/01 10:00:00", " 2026-03-01 10:00:0"]
     df = spark.createDataFrame([(c,) for c in cases], "s STRING")
     rows = df.select(compact_datetime(F.col("s")).alias("c"), epoch_millis(F.col("s")).alias("ms")).collect()
-    assert rows[0].c == "20171022144601" and rows[0].ms == 1508683561000
+    assert rows[0].c == "20260305091742" and rows[0].ms == 1772702262000
     assert all(r.c is None and r.ms is None for r in rows[1:])
 
 
@@ -69,13 +69,13 @@ def test_course_ids_of_layout_a(spark):
         "/class/007.html": 7,
         "/class/-3.html": -3,
         "/classic/5.html": 5,
-        "/class/130.html?x=1": 130,
-        "/class/130": None,
+        "/class/212.html?x=1": 212,
+        "/class/212": None,
         "/class/x.html": None,
         "/class/": None,
-        "/class/130.html?v=1.2": None,
+        "/class/212.html?v=1.2": None,
     }
-    lines = [f'10.0.0.1{TAB}2017-10-22 14:46:01{TAB}"GET {u} HTTP/1.1"{TAB}200{TAB}-' for u in urls]
+    lines = [f'10.0.0.1{TAB}2026-03-05 09:17:42{TAB}"GET {u} HTTP/1.1"{TAB}200{TAB}-' for u in urls]
     parsed = {r.offset: r for r in clk.parse_clicks(_messages(spark, lines), "A").collect()}
     for i, expected in enumerate(urls.values()):
         row = parsed[i]
@@ -87,14 +87,14 @@ def test_course_ids_of_layout_a(spark):
 
 def test_layout_b_line_and_rejects(spark):
     lines = [
-        f'10.0.0.1{TAB}2017-10-22 14:46:01{TAB}"GET class/130.html HTTP/1.1"{TAB}-{TAB}404',
-        f'10.0.0.1{TAB}2017-10-22 14:46:01{TAB}"GET class/130.html HTTP/1.1"{TAB}-',
+        f'10.0.0.1{TAB}2026-03-05 09:17:42{TAB}"GET class/212.html HTTP/1.1"{TAB}-{TAB}404',
+        f'10.0.0.1{TAB}2026-03-05 09:17:42{TAB}"GET class/212.html HTTP/1.1"{TAB}-',
         None,
-        f'10.0.0.1{TAB}2017-10-22 14:46:01{TAB}-{TAB}-{TAB}200',
-        f'10.0.0.1{TAB}2017-10-22 14:46:01{TAB}"GET class/1.html HTTP/1.1"{TAB}-{TAB}2OO',
+        f'10.0.0.1{TAB}2026-03-05 09:17:42{TAB}-{TAB}-{TAB}200',
+        f'10.0.0.1{TAB}2026-03-05 09:17:42{TAB}"GET class/1.html HTTP/1.1"{TAB}-{TAB}2OO',
     ]
     rows = {r.offset: r for r in clk.parse_clicks(_messages(spark, lines), "B").collect()}
-    assert (rows[0].time, rows[0].course_id, rows[0].status_code, rows[0].referer) == ("20171022144601", 130, 404, "-")
+    assert (rows[0].time, rows[0].course_id, rows[0].status_code, rows[0].referer) == ("20260305091742", 212, 404, "-")
     assert rows[1].reject_reason == "fewer than five fields"
     assert rows[2].reject_reason == "null value"
     assert rows[3].reject_reason == "missing url"
@@ -111,7 +111,7 @@ def test_referer_hosts(spark):
         "a/b/c": "b",
         "https://find.example/q?words=window 函数": "find.example",
     }
-    rows = [("t", 0, i, "10.0.0.1", "20171022144601", 130, 200, r) for i, r in enumerate(referers)]
+    rows = [("t", 0, i, "10.0.0.1", "20260305091742", 212, 200, r) for i, r in enumerate(referers)]
     clicks = spark.createDataFrame(
         rows, "topic STRING, partition INT, offset BIGINT, ip STRING, time STRING, course_id INT, status_code INT, referer STRING"
     )
@@ -121,11 +121,11 @@ def test_referer_hosts(spark):
 
 
 def test_repeated_message_counts_once(spark):
-    line = f'10.0.0.1{TAB}2017-10-22 14:46:01{TAB}"GET /class/130.html HTTP/1.1"{TAB}200{TAB}http://x.org/s'
+    line = f'10.0.0.1{TAB}2026-03-05 09:17:42{TAB}"GET /class/212.html HTTP/1.1"{TAB}200{TAB}http://x.org/s'
     msgs = _messages(spark, [line])
     doubled = msgs.unionByName(msgs)
     counts = {r.day_course: r.click_count for r in clk.daily_course_counts(doubled).collect()}
-    assert counts == {"20171022_130": 1}
+    assert counts == {"20260305_212": 1}
 
 
 def test_service_log_levels_and_metric_lines(spark):

@@ -16,7 +16,6 @@ CASES = [
     (lq.event_body_decode, lq.EVENT_BODY_DECODE_SQL),
     (lq.redelivery_counts, lq.REDELIVERY_COUNTS_SQL),
     (lq.batch_record_count, lq.BATCH_RECORD_COUNT_SQL),
-    (lq.capped_stream, lq.CAPPED_STREAM_SQL),
     (oq.offset_ledger_scan, oq.OFFSET_LEDGER_SCAN_SQL),
     (oq.resume_from_offsets, oq.RESUME_FROM_OFFSETS_SQL),
     (oq.offset_commit, oq.OFFSET_COMMIT_SQL),

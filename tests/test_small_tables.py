@@ -34,9 +34,8 @@ def test_lag_counts_from_the_position_or_the_earliest_message(spark):
     assert _rows(offsets.consumer_lag(_log(spark), ledger)) == {("g", "t", 0, 12, 15, 3), ("g", "t", 1, None, 4, 1)}
 
 
-def test_redelivered_copies_and_capped_batches(spark):
+def test_redelivered_copies(spark):
     assert _rows(offsets.redelivery_counts(_log(spark))) == {("t", 0, 4, 3, 1), ("t", 1, 1, 1, 0)}
-    assert _rows(offsets.capped_batches(_log(spark), per_partition=2)) == {(0, 0, 2, 10, 11), (0, 2, 1, 14, 14), (1, 0, 1, 3, 3)}
 
 
 def test_a_commit_never_moves_a_position_back(spark):

@@ -19,10 +19,12 @@ import pytest
 from loglens.operators import clicks as clk
 from loglens.operators.counters import CounterStore
 from loglens.operators import words as wd
+from loglens.plans import streams
 from loglens.plans import text as text_q
 from loglens.sources.ledger import LEDGER_SCHEMA, LedgerStore
 from loglens.sources.messages import read_messages
 from loglens.streaming import jobs
+from tests.compare import assert_same
 
 
 def _slice_files(src: str, folder: str, key: str, parts: int, start_mtime: int = 1_700_000_000) -> list[str]:
@@ -100,6 +102,7 @@ def test_running_totals_and_keyed_state_survive_a_restart(spark, odd, work):
     staging = os.path.join(work, "staging")
     os.makedirs(src)
     os.makedirs(staging)
+    # Lines of one interval lie in different files, so every file changes earlier intervals.
     files = _slice_files(os.path.join(odd, "word_lines.parquet"), staging, "line_id", 3)
     running = (os.path.join(work, "running"), os.path.join(work, "running-ck"))
     keyed = (os.path.join(work, "keyed"), os.path.join(work, "keyed-ck"))
@@ -119,10 +122,7 @@ def test_running_totals_and_keyed_state_survive_a_restart(spark, odd, work):
     expected = {row.word: row.total for row in text_q.word_count(spark, odd).collect()}
     assert {row.word: row.total for row in r.read_latest().collect()} == expected
     assert len(r.batch_ids()) == 3
-    last = {}
-    for row in k.read().orderBy("batch_id", "batch_start").collect():
-        last[row.word] = row.total
-    assert last == expected
+    assert_same(jobs.latest_states(k), streams.KEYED_STATE_UPDATE_SQL, odd)
 
 
 def test_per_batch_and_running_counts_of_two_batches(spark, work):

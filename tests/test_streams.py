@@ -10,6 +10,8 @@ from tests.compare import assert_same
 CASES = [
     (sq.course_click_counter_job, sq.COURSE_CLICK_COUNTER_JOB_SQL),
     (sq.course_click_counter_b_job, sq.COURSE_CLICK_COUNTER_B_JOB_SQL),
+    (sq.handled_offset_ranges, sq.HANDLED_OFFSET_RANGES_SQL),
+    (sq.capped_stream, sq.CAPPED_STREAM_SQL),
     (sq.service_log_metrics_job, sq.SERVICE_LOG_METRICS_JOB_SQL),
     (sq.metric_line_export, sq.METRIC_LINE_EXPORT_SQL),
     (sq.topic_stream, sq.TOPIC_STREAM_SQL),
