@@ -1,17 +1,16 @@
-"""License notices in documents, found by wording and weighed by conditional compression.
+"""License notices in documents, ranked by conditional compression and confirmed word by word.
 
-A notice counts where a text has a license's exact name and version, however long
-the line is. Where the text of a license begins, the lines from there on count only
-if no word of its terms is missing. The words around a name, or the terms, are then
-compressed with and without the license's notice or terms as zstandard dictionary:
-what that saves says how much of them the license explains.
+Where a text speaks of licenses, a small block of it is compressed with the notice of each
+known license as zstandard dictionary. The license whose notice saves most is the likeliest.
+From there down, each counts if the block has its exact name and version, outside the names
+of likelier ones. A text that begins like the terms of a license is ranked by the terms in
+the same way, and counts if no word of them is missing, however its lines are wrapped.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 import zstandard
@@ -24,13 +23,16 @@ NAMES = {
     "Apache-2.0": "Apache License, Version 2.0",
     "BSD-2-Clause": "BSD 2-Clause License",
     "BSD-3-Clause": "BSD 3-Clause License",
+    "BSL-1.0": "Boost Software License, Version 1.0",
     "CC-BY-4.0": "CC BY 4.0",
     "CC-BY-NC-4.0": "CC BY-NC 4.0",
     "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
     "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
     "CC-BY-ND-4.0": "CC BY-ND 4.0",
+    "CC-BY-SA-3.0": "CC BY-SA 3.0",
     "CC-BY-SA-4.0": "CC BY-SA 4.0",
     "CC0-1.0": "CC0 1.0",
+    "EPL-2.0": "Eclipse Public License, Version 2.0",
     "GPL-2.0": "GNU General Public License, version 2",
     "GPL-3.0": "GNU General Public License, version 3",
     "ISC": "ISC License",
@@ -69,17 +71,24 @@ TERMS = {
     "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
     "this permission notice shall be included in all copies or substantial portions of the Software.",
 }
-_TERMS_LINES, _TERMS_CHARS = 40, 2_500  # terms end within so many lines and characters
+_FILLED_IN = 60  # words that may stand between two words of the terms, such as the names of authors
+_TERMS_CHARS = 2_500  # characters by which terms are ranked
+_BLOCK = 300  # characters of a block, without those that are weighed on either side
 _AROUND = 200  # characters of a long line that are weighed on either side of a name
 _SPEAKS = r"(?i)licen[sc]|released under|creative commons|(distributed|available)[^A-Za-z0-9]+under|GPL|\bMPL|\bCC0|\bCC[^A-Za-z0-9]+(BY|attribution)|\bBSD|apache-2"
-_BEGINS = r"(?i)permission is hereby granted|permission to use, copy|redistribution and use in|free software[:;,]? you can"
+_BEGINS = "(?i)" + "|".join(
+    words.replace(" ", "[^A-Za-z0-9]+") for words in ("permission is hereby granted", "permission to use copy", "redistribution and use in", "free software you can")
+)
 _FOUND = "doc_id long, line_no int, license string, saved double, other_words array<string>"
 # What may stand between two words of a name: anything but letters and digits, with one line break at most.
 _GAP = r"(?:(?![A-Za-z0-9])[^A-Za-z0-9\n]*(?:\n[^A-Za-z0-9\n]*)?)"
 
 
+_WORD = re.compile(r"[A-Za-z0-9]+(?:\.[0-9]+)*")
+
+
 def _words(text: str) -> list[str]:
-    return re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", text.lower())
+    return [word.lower() for word in _WORD.findall(text)]
 
 
 def _wording(words: str) -> re.Pattern[str]:
@@ -103,11 +112,12 @@ def _gnu(kind: str, letter: str, number: str) -> list[str]:
     ]
 
 
-def _creative_commons(code: str) -> list[str]:
+def _creative_commons(code: str, number: str = "4.0") -> list[str]:
     full = {"by": "attribution", "nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s?(?: works)?", "sa": "share ?alike"}
-    parts, version = code.lower().split("-"), _version("4.0")
+    parts, version = code.lower().split("-"), _version(number)
     return [
         f"(?:cc|creative commons) {' '.join(parts)} {version}",
+        rf"creativecommons\.org licenses {' '.join(parts)} {re.escape(number)}",
         f"(?:cc|creative commons) {' '.join(full[p] for p in parts)}(?: international)?(?: public)?(?: licen[cs]e)? {version}",
     ]
 
@@ -130,6 +140,9 @@ SPELLINGS = {
     "BSD-2-Clause": _bsd("2", "two", "simplified"),
     "BSD-3-Clause": _bsd("3", "three", "new|modified|revised"),
     **{f"CC-{code}-4.0": _creative_commons(code) for code in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")},
+    "CC-BY-SA-3.0": _creative_commons("BY-SA", "3.0"),
+    "BSL-1.0": [f"boost (?:software )?licen[cs]e {_version('1.0')}"],
+    "EPL-2.0": [f"eclipse public licen[cs]e(?: epl)? {_version('2.0')}", f"epl {_version('2.0')}"],
     "CC0-1.0": [f"cc0 {_version('1.0')}", f"creative commons (?:zero|cc0) {_version('1.0')}"],
     "GPL-2.0": _gnu("", "", "2.0"),
     "GPL-3.0": _gnu("", "", "3.0"),
@@ -142,7 +155,7 @@ SPELLINGS = {
 WORDINGS = {key: _wording("|".join([*SPELLINGS[key], " ".join(map(re.escape, _words(name)))])) for key, name in NAMES.items()}
 # Words of which each spelling has at least one; a text without them needs no closer look.
 _MARKS = {
-    "AGPL": ("affero", "agpl"), "Apache": ("apache",), "BSD": ("bsd",), "CC": ("cc by", "cc attribution", "creative commons"), "CC0": ("cc0", "creative commons"),
+    "AGPL": ("affero", "agpl"), "Apache": ("apache",), "BSD": ("bsd",), "BSL": ("boost",), "CC": ("cc by", "cc attribution", "creative commons", "creativecommons"), "EPL": ("epl", "eclipse"), "CC0": ("cc0", "creative commons"),
     "GPL": ("gpl", "gnu general"), "ISC": ("isc lic", "under isc", "the isc"), "LGPL": ("lesser", "lgpl"),
     "MIT": ("mit lic", "mit x11", "under mit", "the mit"), "MPL": (" mpl", "mozilla"),
 }
@@ -161,25 +174,6 @@ def _tagged(text: str) -> Iterator[tuple[int, int, str]]:
                 yield tag.start(1) + part.start(), tag.start(1) + part.end(), key
 
 
-def names(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and license of every name in ``text``; where names overlap, of the longest.
-
-    A name and its short form in brackets are one.
-    """
-    said = " " + " ".join(_words(text))
-    near = [key for key in WORDINGS if any(mark in said for mark in _MARKS[key.partition("-")[0]])]
-    spelt = ((*m.span(), key) for key in near for m in WORDINGS[key].finditer(text))
-    kept: list[tuple[int, int, str]] = []
-    for start, end, key in sorted([*spelt, *_tagged(text)]):
-        if kept and key == kept[-1][2] and _BRACKET.fullmatch(text, kept[-1][1], start):
-            kept[-1] = (kept[-1][0], end, key)
-        elif not kept or start >= kept[-1][1]:
-            kept.append((start, end, key))
-        elif end - start > kept[-1][1] - kept[-1][0]:
-            kept[-1] = (start, end, key)
-    return kept
-
-
 def _surroundings(text: str, start: int, end: int) -> tuple[str, str]:
     """What stands before and after a name in its line; of a long line, the nearest whole words."""
     before = text[text.rfind("\n", 0, start) + 1 : start]
@@ -191,13 +185,22 @@ def _surroundings(text: str, start: int, end: int) -> tuple[str, str]:
     return before, after
 
 
-def inserted_words(block: str, terms: str) -> list[str] | None:
-    """Words of ``block`` between those of the terms, or None if a word of the terms is missing."""
-    own, wanted = _words(block), _words(terms)
-    steps = SequenceMatcher(None, own, wanted, autojunk=False).get_opcodes()
-    if any(kind in ("replace", "insert") for kind, *_ in steps):
-        return None
-    return [w for kind, a, b, _, end in steps if kind == "delete" and end < len(wanted) for w in own[a:b]]
+def confirmed_terms(text: str, start: int, terms: str) -> tuple[int, list[str]] | None:
+    """Where the terms end that begin at ``start``, and the words put in between them.
+
+    None if a word of the terms is missing, or more than ``_FILLED_IN`` stand between two.
+    """
+    wanted, known, other, extra = _words(terms), 0, [], []
+    for word in _WORD.finditer(text, start):
+        if word[0].lower() != wanted[known]:
+            extra.append(word[0].lower())
+            if not known or len(extra) > _FILLED_IN:
+                return None
+            continue
+        known, other, extra = known + 1, other + extra, []
+        if known == len(wanted):
+            return word.end(), other
+    return None
 
 
 class Scanner:
@@ -206,7 +209,6 @@ class Scanner:
     def __init__(self) -> None:
         self.plain = zstandard.ZstdCompressor(level=3)
         self.notices, self.terms = ({k: self._given(t) for k, t in known.items()} for known in (NOTICES, TERMS))
-        self.known: dict[str, tuple[str, float, list[str]] | None] = {}
 
     @staticmethod
     def _given(text: str) -> zstandard.ZstdCompressor:
@@ -216,28 +218,61 @@ class Scanner:
     def _saved(self, text: str, given: zstandard.ZstdCompressor) -> float:
         return max(0.0, 1 - len(given.compress(text.encode())) / len(self.plain.compress(text.encode())))
 
-    def _license_of(self, block: str) -> tuple[str, float, list[str]] | None:
-        """The license whose terms ``block`` has; of several, the one with the longest terms."""
-        if block not in self.known:
-            if len(self.known) > 10_000:
-                self.known.clear()
-            fits = [(key, other) for key, terms in TERMS.items() if (other := inserted_words(block, terms)) is not None]
-            best = max(fits, key=lambda fit: len(_words(TERMS[fit[0]])), default=None)
-            self.known[block] = best and (best[0], self._saved(block, self.terms[best[0]]), best[1])
-        return self.known[block]
+    @staticmethod
+    def _ranked(text: str, templates: dict[str, zstandard.ZstdCompressor]) -> list[str]:
+        """The licenses whose templates shorten ``text`` most, first."""
+        data = text.encode()
+        return sorted(templates, key=lambda key: len(templates[key].compress(data)))
+
+    def names(self, text: str) -> list[tuple[int, int, str]]:
+        """Start, end and license of every name in ``text``, in order.
+
+        A name and its short form in brackets are one. Where names overlap, the license
+        counts that explains the block best.
+        """
+        tags = list(_tagged(text))
+        found: list[tuple[int, int, str]] = []
+        for block in dict.fromkeys(m.start() // _BLOCK * _BLOCK for m in re.finditer(_SPEAKS, text)):
+            first, last = max(0, block - _AROUND), block + _BLOCK + _AROUND
+            around = text[first:last]
+            said = " " + " ".join(_words(around))
+            near = {key for key in WORDINGS if any(mark in said for mark in _MARKS[key.partition("-")[0]])}
+            near.update(key for start, _, key in tags if first <= start < last)
+            if not near:
+                continue
+            for key in self._ranked(around, self.notices):
+                if key in near:
+                    spelt = [m.span() for m in WORDINGS[key].finditer(text, first, last)]
+                    for start, end in [*spelt, *[t[:2] for t in tags if t[2] == key and first <= t[0] < last]]:
+                        if not any(a < end and start < b for a, b, _ in found[-50:]):
+                            found.append((start, end, key))
+        kept: list[tuple[int, int, str]] = []
+        for start, end, key in sorted(found):
+            if kept and key == kept[-1][2] and _BRACKET.fullmatch(text, kept[-1][1], start):
+                kept[-1] = (kept[-1][0], end, key)
+            else:
+                kept.append((start, end, key))
+        return kept
+
+    def _license_of(self, text: str, start: int) -> tuple[str, float, list[str]] | None:
+        """The license whose terms begin at ``start``; of several, the one with the longest terms."""
+        best = None
+        for key in self._ranked(text[start : start + _TERMS_CHARS], self.terms):
+            fits = confirmed_terms(text, start, TERMS[key])
+            if fits and (best is None or len(TERMS[key]) > len(TERMS[best[0]])):
+                best = key, self._saved(text[start : fits[0]], self.terms[key]), fits[1]
+        return best
 
     def __call__(self, text: str) -> list[tuple[int, str, float, list[str]]]:
         """Line, license, share of bytes saved and other words of all that is found."""
         rows = []
-        for start, end, key in names(text):
+        for start, end, key in self.names(text):
             before, after = _surroundings(text, start, end)
             saved = self._saved(before + text[start:end] + after, self.notices[key])
             rows.append((start, key, saved, _words(before) + _words(after)))
-        begins = [m.start() for m in re.finditer(_BEGINS, text)]
-        for start, following in zip(begins, [*begins[1:], len(text)]):
-            block = text[start : min(following, start + _TERMS_CHARS)]
-            if found := self._license_of("\n".join(block.split("\n")[:_TERMS_LINES])):
-                rows.append((start, *found))
+        for begins in re.finditer(_BEGINS, text):
+            if found := self._license_of(text, begins.start()):
+                rows.append((begins.start(), *found))
         rows.sort(key=lambda row: row[0])
         line, at, numbered = 0, 0, []
         for start, *found in rows:

@@ -130,3 +130,34 @@ def test_license_texts(spark):
     out = {rows[r.doc_id][0]: r for r in licenses.license_notices(docs).collect()}
     assert {key: (r.license, r.line_no) for key, r in out.items()} == {key: (key, 1) for key in licenses.TERMS}
     assert out["BSD-3-Clause"].other_words == ["example", "org"]
+
+
+def test_license_texts_at_any_width():
+    # Made-up files with the terms of every license, some with a broken line in the first words.
+    scan = licenses.Scanner()
+    for width in range(16, 101, 7):
+        for key, terms in licenses.TERMS.items():
+            for mark in ("", " * ", "# "):
+                text = "Prose.\n" + "\n".join(mark + line for line in textwrap.wrap(terms, width)) + "\n" + "int x; " * 500
+                assert [(line, found) for line, found, *_ in scan(text)] == [(1, key)], (width, key, mark)
+
+
+def test_names_against_every_wording():
+    # Made-up prose with up to three names; each wording is tried at every place of the whole text.
+    draw = random.Random(8)
+    scan, keys = licenses.Scanner(), list(licenses.NAMES)
+    for _ in range(150):
+        chosen = [draw.choice(keys) for _ in range(draw.randint(1, 3))]
+        prose = lambda: " ".join("".join(draw.choices("abdefhjkoqruwxyz", k=draw.randint(3, 9))) for _ in range(draw.choice([4, 40, 200])))
+        text = "".join(f"{prose()} licensed under the {licenses.NAMES[key]}. " for key in chosen)
+        wanted = sorted({m.start(): (len(m[0]), key) for key in keys for m in licenses.WORDINGS[key].finditer(text)}.items())
+        assert [key for _, key, *_ in scan(text)] == [key for _, (_, key) in wanted] == chosen
+
+
+def test_odd_license_tables(spark):
+    # A made-up table whose other columns are named like those of the result.
+    docs = spark.createDataFrame([(1, "the MIT License", "x", 0.5), (None, "ISC License", "x", 0.5), (2, None, "x", 0.5)], "doc_id long, text string, license string, saved double")
+    assert sorted((str(r.doc_id), r.license) for r in licenses.license_notices(docs).collect()) == [("1", "MIT"), ("None", "ISC")]
+    assert licenses.license_notices(docs.where("false")).count() == 0
+    links = "https://creativecommons.org/licenses/by-sa/4.0/ and https://creativecommons.org/licenses/by/4.0/deed.en"
+    assert [found[1] for found in licenses.Scanner()(links)] == ["CC-BY-SA-4.0", "CC-BY-4.0"]
