@@ -24,6 +24,11 @@ _UNKNOWN = -25.0  # log-probability of a character without a piece, in any langu
 _WORDS_REMEMBERED = 400_000
 
 
+def _has_letter(text: str) -> bool:
+    """Whether any character is a letter; signs such as "²" are word characters, but no letters."""
+    return any(m[0].isalpha() for m in _LETTER.finditer(text))
+
+
 def word_scores(words: list[str], vocabulary: Vocabulary, logs: np.ndarray) -> np.ndarray:
     """Log-probability of each word (all of one length) in each language.
 
@@ -100,7 +105,7 @@ def predict(docs: DataFrame, vocabulary, model: tuple[list[str], np.ndarray, np.
         table = np.zeros((0, len(langs)))
         for batch in batches:
             for row, texts in text_groups(batch.column(1)):
-                split = [vocabulary.value.words(t) if langs and t and _LETTER.search(t) else [] for t in texts]
+                split = [vocabulary.value.words(t) if langs and t and _has_letter(t) else [] for t in texts]
                 if len(known) > _WORDS_REMEMBERED:
                     known, table = {}, table[:0]
                 new = []

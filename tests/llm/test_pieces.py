@@ -90,12 +90,12 @@ def test_languages_of_held_out_texts(spark):
     rng = random.Random(8)
     stems = {"en": "the of and house with that from this".split(), "de": "der die und haus mit dass von nicht".split()}
     rows = [(i, " ".join(rng.choices(stems[lang], k=12)), lang) for i in range(120) for lang in [rng.choice(["en", "de"])]]
-    rows += [(500, None, "en"), (501, "123 !?", "de"), (502, "the house", None), (503, "", None)]
+    rows += [(500, None, "en"), (501, "123 !?", "de"), (502, "the house", None), (503, "", None), (504, "5² ½", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     held = F.col("doc_id") % 5 == 0
     out = {r.doc_id: r for r in language.identified(docs, MODEL, held).collect()}
     assert all(out[i].lang_pred == lang and out[i].score > 0.9 for i, _, lang in rows[:120])
-    assert [out[i].lang_pred for i in (500, 501, 502, 503)] == ["und", "und", "en", "und"]
+    assert [out[i].lang_pred for i in (500, 501, 502, 503, 504)] == ["und", "und", "en", "und", "und"]
     nothing = language.identified(docs, MODEL, F.lit(True)).collect()
     assert {r.lang_pred for r in nothing} == {"und"}
 
