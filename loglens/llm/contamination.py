@@ -37,6 +37,12 @@ def words_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, edge[::2], edge[1::2]
 
 
+def long_items(items: DataFrame, window_words: int = 10) -> DataFrame:
+    """The items whose text has a whole window of words; shorter ones say little about a document."""
+    words = F.array_remove(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
+    return items.where(F.size(words) >= window_words)
+
+
 def _grams(words: np.ndarray, n: int) -> np.ndarray:
     """Hash of every ``n`` neighbouring words."""
     if len(words) < n:

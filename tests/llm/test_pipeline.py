@@ -21,7 +21,8 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     docs = spark.createDataFrame([(d, t, "en", None, len(t or "")) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    short = [(2, "a"), (3, None), (4, " ".join(clean[5][1].split()[:9]))]
+    spark.createDataFrame([(1, item), *short], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, str(tmp_path))
