@@ -1,7 +1,8 @@
 """Turns raw documents into tokens for training, one stored stage after the other.
 
 Every stage takes the documents that the one before kept. All but the last return
-the columns of ``documents``.
+the columns of ``documents``. Null and empty texts fail the quality rules; a stage that
+gets them all the same treats them as texts without words.
 """
 
 from __future__ import annotations
@@ -43,13 +44,17 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     cut = repeats.without_repeats(rows, min_bytes=100, carry=("row",), whole_characters=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     changed = cut.where((F.col("n_removed") == 0) | (F.btrim("kept", F.lit(" \t\r\n")) != "")).select("row", text.alias("_text"))
-    values = {"text": F.col("_text"), "n_chars": F.length("_text").cast(docs.schema["n_chars"].dataType)}
+    values = {"text": F.col("_text"), "n_chars": F.length("_text").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return changed.select(*[values.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no window of ten words with a benchmark item."""
-    hits = contamination.benchmark_hits(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    """Documents that share no window of ten words with a benchmark item.
+
+    Shorter items are left aside: an answer such as "Yes" stands in many documents.
+    """
+    items = contamination.long_items(spark.read.parquet(table_path(sf_dir, "benchmark")), window_words=10)
+    hits = contamination.benchmark_hits(docs, items)
     return _without(docs, hits.where("n_hit > 0"))
 
 
