@@ -1,9 +1,11 @@
 """How far the sources of a corpus differ in their vocabulary, language by language.
 
-A count vectorizer finds each language's frequent terms and turns every document into
-an exact sparse vector. The vectors are summed by source, and sources are compared by
-the triangular discrimination of their smoothed term shares, in whole numbers: with
-shares ``p`` and ``q`` in billionths, a term adds ``floor((p - q)^2 / (p + q))``.
+A count vectorizer turns every document into an exact sparse vector of the corpus's
+frequent terms. One vectorizer serves all languages, so texts are not read once for each:
+a term frequent in a language is frequent in the corpus, and each language then keeps
+those in enough of its own documents. The vectors are summed by source, and sources are
+compared by the triangular discrimination of their smoothed term shares, in whole
+numbers: with shares ``p`` and ``q`` in billionths, a term adds ``floor((p - q)^2 / (p + q))``.
 """
 
 from __future__ import annotations
@@ -20,29 +22,24 @@ from pyspark.sql import functions as F
 from loglens.llm.tables import written
 
 UNIT = 1_000_000_000
-_TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _EVERY_TERM = (1 << 31) - 1
 _BLOCK_CELLS = 1 << 20
 
 
-def _terms(text: Column, lang: Column) -> Column:
-    """The text's terms, each with its language after a space, and the empty term once.
-
-    One vectorizer can so keep the vocabularies of all languages apart. The empty term
-    gives every document an entry, whatever its text.
-    """
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    found = F.regexp_extract_all(lowered, F.lit(_TERM), F.lit(0))
-    return F.concat(F.array(F.lit("")), F.transform(found, lambda t: F.concat_ws(" ", t, lang)))
+def _terms(text: Column) -> Column:
+    """The text's terms, and at least one empty term, which gives every document an entry."""
+    return F.split(F.translate(F.concat(F.lit(" "), text), string.ascii_uppercase, string.ascii_lowercase), _BETWEEN_TERMS)
 
 
 def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """``lang, source, id, n`` of every source's terms, and ``id, term`` of the vocabulary.
+    """``lang, source, id, n, docs`` of every source's terms, and ``id, term`` of the vocabulary.
 
-    A language keeps the terms in at least ``min_docs`` of its documents. A row with a
-    null ``id`` stands for each source, whether or not it has such terms.
+    ``n`` counts a term's occurrences and ``docs`` the documents with it. The vocabulary has
+    all terms in at least ``min_docs`` documents of the corpus. A row with a null ``id``
+    stands for each source, whether or not it has such terms.
     """
-    prepared = docs.select("lang", "source", _terms(F.col("text"), F.col("lang")).alias("terms"))
+    prepared = docs.select("lang", "source", _terms(F.col("text")).alias("terms"))
     if len(docs.limit(min_docs).select("lang").collect()) < min_docs:
         model = CountVectorizerModel.from_vocabulary([""], inputCol="terms", outputCol="vector")
     else:
@@ -50,11 +47,9 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     vocabulary = model.vocabulary
     vector = F.unwrap_udt("vector")
     entries = model.transform(prepared).select("lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("id"), vector["values"].alias("n"))))
-    summed = entries.groupBy("lang", "source", "id").agg(F.sum(F.col("n").cast("long")).alias("n"))
+    summed = entries.groupBy("lang", "source", "id").agg(F.sum(F.col("n").cast("long")).alias("n"), F.count("*").alias("docs"))
     ids = F.when(F.col("id") != vocabulary.index(""), F.col("id"))
-    terms = docs.sparkSession.createDataFrame(
-        pa.table({"id": np.arange(len(vocabulary), dtype=np.int32), "term": [t.partition(" ")[0] for t in vocabulary]})
-    )
+    terms = docs.sparkSession.createDataFrame(pa.table({"id": np.arange(len(vocabulary), dtype=np.int32), "term": vocabulary}))
     return written(summed.withColumn("id", ids), "term-counts"), terms
 
 
@@ -63,9 +58,9 @@ def _whole(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def _share(n: Column) -> Column:
-    """Smoothed share of a term with ``n`` of the group's ``total`` counts, in billionths."""
-    whole = F.col("total") + 2 * F.col("size")
+def _share(n: Column, total: Column) -> Column:
+    """Smoothed share of a term with ``n`` of ``total`` counts, in billionths."""
+    whole = total + 2 * F.col("size")
     return F.when(whole > 0, 1 + _whole((n + 2).cast("decimal(20,0)") * UNIT, whole.cast("decimal(20,0)")))
 
 
@@ -152,19 +147,17 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     """
     filled = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts, terms = term_counts(filled, min_docs)
-    used = F.col("id").isNotNull()
-    whole = counts.where(used).groupBy("lang", "id").agg(F.sum("n").alias("lang_n"))
-    sizes = whole.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_size"), F.sum("lang_n").alias("lang_total"))
-    groups = counts.groupBy("lang", "source").agg(F.coalesce(F.sum(F.when(used, F.col("n"))), F.lit(0)).alias("total"))
-    groups = groups.join(sizes, F.col("lang") == F.col("_lang"), "left").withColumn("size", F.coalesce("_size", F.lit(0)))
-    groups = written(groups.select("lang", "source", "total", "size", "lang_total", _share(F.lit(0)).alias("absent")), "source-sizes")
-    cells = counts.where(used).join(groups.drop("absent"), ["lang", "source"]).withColumn("p", _share(F.col("n")))
-
-    shares = whole.join(sizes, F.col("lang") == F.col("_lang")).select(
-        "lang", "id", F.col("lang_total").alias("total"), F.col("_size").alias("size"), "lang_n"
-    ).select("lang", "id", _share(F.col("lang_n")).alias("q"))
+    frequent = counts.where("id IS NOT NULL").groupBy("lang", "id").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
+    found = written(counts.drop("docs").join(frequent.drop("docs"), ["lang", "id"]), "frequent-terms")
+    sizes = frequent.groupBy("lang").agg(F.count("*").alias("size"), F.sum("lang_n").alias("lang_total"))
+    totals = found.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    groups = counts.where("id IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
+    groups = written(groups.fillna(0).withColumn("absent", _share(F.lit(0), F.col("total"))), "source-sizes")
+
+    shares = _share(F.col("n"), F.col("total")).alias("p"), _share(F.col("lang_n"), F.col("lang_total")).alias("q")
+    cells = found.join(groups, ["lang", "source"]).select("lang", "source", "id", *shares)
     p, q = F.col("p"), F.col("q")
-    above = cells.join(shares, ["lang", "id"]).where(p > q).join(terms, "id")
+    above = cells.where(p > q).join(terms, "id")
     value = _whole((p - q) * (p - q), p + q)
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")).alias("rank")
     own = above.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), value.alias("value"))
