@@ -95,6 +95,11 @@ def rejected_clicks(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select(*keep, "reject_reason")
 
 
+def parsed_messages(messages: DataFrame, layout: str = "A") -> DataFrame:
+    """One row per distinct message: its key, the click columns and ``reject_reason``."""
+    return distinct_messages(parse_clicks(messages, layout).select(*MESSAGE_KEY, *CLICK_COLUMNS, "reject_reason"))
+
+
 def click_rows(messages: DataFrame, layout: str = "A") -> DataFrame:
     """One typed click row per distinct accepted message."""
     clicks = accepted_clicks(parse_clicks(messages, layout))

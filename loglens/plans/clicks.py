@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import clicks as ops
 from loglens.plans import duck
-from loglens.session import quarantine, table_path
+from loglens.session import accepted_rows, table_path
 from loglens.sources.messages import distinct_messages, read_messages
 
 
@@ -20,24 +20,18 @@ def _access(spark: SparkSession, data_dir: str, name: str = "access_log") -> Dat
     return read_messages(spark, table_path(data_dir, name))
 
 
-def click_parse(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+def click_parse(spark: SparkSession, data_dir: str, parsed: str | None = None) -> DataFrame:
     """Typed click rows of the layout-A access log, one per accepted message.
 
-    Rejected messages are stored with their reason in the folder ``rejects``.
+    All messages are parsed and stored once, in the folder ``parsed`` if one is given;
+    its part ``outcome=rejected`` holds the rejected ones with their reason.
     """
-    quarantine(click_quarantine(spark, data_dir), rejects)
-    return ops.click_rows(_access(spark, data_dir), "A").select(
-        "topic", "partition", "offset", *ops.CLICK_COLUMNS
-    )
-
-
-def click_parse_alt(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
-    """Typed click rows of the layout-B access log, with rejects as in :func:`click_parse`."""
-    parsed = ops.parse_clicks(_access(spark, data_dir, "access_log_b"), "B")
-    quarantine(distinct_messages(ops.rejected_clicks(parsed)), rejects)
-    return ops.click_rows(_access(spark, data_dir, "access_log_b"), "B").select(
-        "topic", "partition", "offset", *ops.CLICK_COLUMNS
-    )
+    return accepted_rows(ops.parsed_messages(_access(spark, data_dir), "A"), parsed)
+
+
+def click_parse_alt(spark: SparkSession, data_dir: str, parsed: str | None = None) -> DataFrame:
+    """Typed click rows of the layout-B access log, stored as in :func:`click_parse`."""
+    return accepted_rows(ops.parsed_messages(_access(spark, data_dir, "access_log_b"), "B"), parsed)
 
 
 def click_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from loglens.functions.time import bucket_start
 from loglens.operators import logs as ops
 from loglens.operators import offsets as off
 from loglens.plans import duck
-from loglens.session import quarantine, table_path
+from loglens.session import accepted_rows, table_path
 from loglens.sources.messages import MESSAGE_KEY, distinct_messages, read_messages
 
 MESSAGE_TABLES = ("access_log", "access_log_b", "service_log")
@@ -27,16 +27,13 @@ def _all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, *[table_path(data_dir, t) for t in MESSAGE_TABLES])
 
 
-def log_parse(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+def log_parse(spark: SparkSession, data_dir: str, parsed: str | None = None) -> DataFrame:
     """Service-log messages split into host, service, timestamp, level and message.
 
-    Messages with fewer fields are stored with the reason in the folder ``rejects``.
+    All messages are split and stored once, in the folder ``parsed`` if one is given;
+    its part ``outcome=rejected`` holds those with fewer fields and the reason.
     """
-    parsed = ops.parse_service_logs(_service(spark, data_dir), MESSAGE_KEY).where("reject_reason IS NOT NULL")
-    quarantine(distinct_messages(parsed.select(*MESSAGE_KEY, "reject_reason")), rejects)
-    return ops.log_rows(_service(spark, data_dir), with_timestamp=False).select(
-        "topic", "partition", "offset", *ops.LOG_COLUMNS
-    )
+    return accepted_rows(distinct_messages(ops.parse_service_logs(_service(spark, data_dir), MESSAGE_KEY)), parsed)
 
 
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:

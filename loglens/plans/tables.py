@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loglens.operators import cells, clicks, counters, points, sinks
 from loglens.plans import duck
 from loglens.plans.clicks import COURSE_CLICKS_DAILY_SQL, COURSE_SEARCH_CLICKS_DAILY_SQL
-from loglens.session import fresh_dir, quarantine, table_path
+from loglens.session import accepted_rows, fresh_dir, table_path
 from loglens.sources import delimited
 from loglens.sources.messages import read_messages
 
@@ -44,22 +44,23 @@ def _typed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.typed_rows(_employees(spark, data_dir))
 
 
-def delimited_scan(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+def delimited_scan(spark: SparkSession, data_dir: str, parsed: str | None = None) -> DataFrame:
     """Employee lines as five trimmed string columns with gender decoded.
 
-    Malformed lines are stored with their reason in the folder ``rejects``.
+    All lines are parsed and stored once, in the folder ``parsed`` if one is given; its
+    part ``outcome=rejected`` holds malformed lines with their reason.
     """
-    quarantine(delimited.employee_rejects(_employee_lines(spark, data_dir)), rejects)
-    return _employees(spark, data_dir)
+    rows = delimited.parse_employee_lines(_employee_lines(spark, data_dir))
+    return accepted_rows(rows, parsed).select(*delimited.EMPLOYEE_COLUMNS)
 
 
-def delimited_scan_typed(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+def delimited_scan_typed(spark: SparkSession, data_dir: str, parsed: str | None = None) -> DataFrame:
     """Employee rows cast to ``id BIGINT, name, gender, salary BIGINT, expenses BIGINT``.
 
-    Malformed lines, those without an integer id among them, go to ``rejects``.
+    Lines are stored as in :func:`delimited_scan`; those without an integer id are malformed, too.
     """
-    quarantine(delimited.typed_rejects(_employee_lines(spark, data_dir)), rejects)
-    return _typed_employees(spark, data_dir)
+    rows = delimited.with_integer_ids(delimited.parse_employee_lines(_employee_lines(spark, data_dir)))
+    return delimited.typed_rows(accepted_rows(rows, parsed).select(*delimited.EMPLOYEE_COLUMNS))
 
 
 def delimited_scan_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +73,9 @@ def delimited_scan_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.scan(_employee_lines(spark, data_dir), equals={"gender": "Male", "salary": "50000"})
 
 
-def employee_sql_job(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+def employee_sql_job(spark: SparkSession, data_dir: str, parsed: str | None = None) -> DataFrame:
     """Employee rows exposed as the view ``test``; select those earning 50000 (numeric)."""
-    delimited_scan(spark, data_dir, rejects).createOrReplaceTempView("test")
+    delimited_scan(spark, data_dir, parsed).createOrReplaceTempView("test")
     return spark.sql("SELECT * FROM test WHERE try_cast(salary AS DOUBLE) = 50000")
 
 

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Age up to which file streams read new files. Spark would skip those a week older than the newest.
 ANY_AGE = "36500d"
@@ -43,9 +44,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def quarantine(rejects: DataFrame, path: str | None) -> None:
-    """Store rejected rows with their reasons in ``path``, or in a new shared folder."""
-    rejects.write.parquet(path or fresh_dir(rejects.sparkSession, "quarantine"))
+def accepted_rows(parsed: DataFrame, path: str | None = None) -> DataFrame:
+    """Store parsed rows in one pass, accepted and rejected ones apart, and return the accepted.
+
+    ``parsed`` has a column ``reject_reason``, NULL for accepted rows. The folder is ``path``
+    or a new shared one; in it, ``outcome=rejected`` holds the quarantined rows.
+    """
+    spark, path = parsed.sparkSession, path or fresh_dir(parsed.sparkSession, "parsed")
+    outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+    rows = parsed.withColumn("outcome", outcome)
+    rows.write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).where("outcome = 'accepted'").drop("outcome", "reject_reason")
 
 
 def table_path(data_dir: str, name: str) -> str:

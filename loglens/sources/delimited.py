@@ -61,18 +61,10 @@ def employee_rows(lines: DataFrame, value: str = "value") -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull()).select(*EMPLOYEE_COLUMNS)
 
 
-def employee_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Malformed lines with the reason they were rejected."""
-    parsed = parse_employee_lines(lines, value)
-    return parsed.where(F.col("reject_reason").isNotNull()).select(value, "reject_reason")
-
-
-def typed_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Lines that :func:`typed_rows` has no row for, with the reason."""
+def with_integer_ids(parsed: DataFrame) -> DataFrame:
+    """Parsed lines, where one whose id is not an integer is rejected, too: it has no typed row."""
     whole = parse_int(F.col("id"), "BIGINT", allow_padding=False).isNotNull()
-    reason = F.coalesce("reject_reason", F.when(~whole, F.lit("id is not an integer")))
-    parsed = parse_employee_lines(lines, value).select(value, reason.alias("reject_reason"))
-    return parsed.where(F.col("reject_reason").isNotNull())
+    return parsed.withColumn("reject_reason", F.coalesce("reject_reason", F.when(~whole, F.lit("id is not an integer"))))
 
 
 def typed_rows(rows: DataFrame, schema: Mapping[str, str] = TYPED_SCHEMA) -> DataFrame:

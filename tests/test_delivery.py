@@ -69,9 +69,9 @@ def test_a_minute_in_two_files_one_of_them_old_gives_one_line(spark, work):
 
 @pytest.mark.parametrize("query,table", [(clicks.click_parse, "access_log"), (clicks.click_parse_alt, "access_log_b"), (logs.log_parse, "service_log")])
 def test_accepted_and_rejected_messages_are_all_messages(spark, odd, work, query, table):
-    path = os.path.join(work, "rejects")
+    path = os.path.join(work, "parsed")
     accepted = query(spark, odd, path).count()
-    rejects = spark.read.parquet(path)
+    rejects = spark.read.parquet(os.path.join(path, "outcome=rejected"))
     keys = ["topic", "partition", "offset"]
     assert rejects.where("reject_reason IS NULL").count() == 0 < rejects.count() == rejects.select(keys).distinct().count()
     total = spark.read.parquet(os.path.join(odd, f"{table}.parquet")).select(keys).distinct().count()
@@ -80,9 +80,9 @@ def test_accepted_and_rejected_messages_are_all_messages(spark, odd, work, query
 
 @pytest.mark.parametrize("query", [tables.delimited_scan, tables.delimited_scan_typed])
 def test_accepted_and_rejected_lines_are_all_lines(spark, odd, work, query):
-    path = os.path.join(work, "rejects")
+    path = os.path.join(work, "parsed")
     accepted = query(spark, odd, path).count()
-    assert accepted + spark.read.parquet(path).count() == spark.read.parquet(os.path.join(odd, "employee_file.parquet")).count()
+    assert accepted + spark.read.parquet(os.path.join(path, "outcome=rejected")).count() == spark.read.parquet(os.path.join(odd, "employee_file.parquet")).count()
 
 
 def test_start_positions_list_every_partition(spark):

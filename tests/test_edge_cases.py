@@ -196,5 +196,5 @@ def test_employee_lines(spark):
     assert rows["6"].gender == "Male" and rows["6"].salary == "50000"
     typed = {r.id: r for r in delimited.typed_rows(delimited.employee_rows(lines)).collect()}
     assert typed[3].salary == 50000 and typed[5].salary is None
-    rejects = sorted(r.reject_reason for r in delimited.employee_rejects(lines).collect())
+    rejects = sorted(r.reject_reason for r in delimited.parse_employee_lines(lines).where("reject_reason IS NOT NULL").collect())
     assert rejects == ["missing id", "not five fields", "not five fields"]
