@@ -378,3 +378,22 @@ def recounted(messages: DataFrame) -> DataFrame:
     ]
     rows = distinct_messages(keys.drop("reject_reason")).select(F.inline(F.array(*pairs)))
     return rows.where(F.col("row_key").isNotNull()).groupBy("counter", "row_key").agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def course_visitors(messages: DataFrame, days: int = 7) -> DataFrame:
+    """Clicks and different clients per course and day, and clients over the last ``days`` days.
+
+    A client that came on several days is listed once for each day that its visits reach
+    into, so exact counts need no list of clients in one place. Days without clicks have a row as long
+    as an earlier click reaches into them, up to the last day of the log.
+    """
+    day = F.to_date(F.substring("time", 1, 8), "yyyyMMdd").alias("day")
+    clicks = distinct_messages(accepted_course_clicks(messages).select(*MESSAGE_KEY, "course_id", "ip", day))
+    visits = clicks.groupBy("course_id", "ip", "day").agg(F.count(F.lit(1)).alias("n"))
+    reached = visits.select("course_id", "ip", "n", "day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("later"))
+    on_day = F.when(F.col("later") == 0, F.col("n"))
+    clients = reached.groupBy("course_id", F.date_add("day", F.col("later")).alias("day"), "ip").agg(F.sum(on_day).alias("n"))
+    counted = clients.groupBy("course_id", "day").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("clicks"), F.count("n").alias("visitors"), F.count(F.lit(1)).alias(f"visitors_{days}d")
+    )
+    return counted.where(F.col("day") <= visits.agg(F.max("day")).scalar())

@@ -2,18 +2,18 @@
 
 A service-log line is ``host, service, timestamp, level, message`` separated by
 tabs. Fields are taken exactly as written: levels are matched case-sensitively
-without trimming, and the line's own timestamp is not parsed. Batches are
+without trimming, and only the search for silent services reads the line's own time. Batches are
 intervals of the message's arrival time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.rows import parsed_once
 from loglens.functions.text import piece, split_dropping_trailing, trim_controls, utf8_text
-from loglens.functions.time import bucket_start
+from loglens.functions.time import bucket_start, epoch_millis
 from loglens.operators.ranking import top_k
 from loglens.sources.messages import MESSAGE_KEY, distinct_messages
 
@@ -144,3 +144,33 @@ def decoded_bodies(messages: DataFrame) -> DataFrame:
     return distinct_messages(
         messages.select(*MESSAGE_KEY, trim_controls(utf8_text(F.col("value"))).alias("line"))
     )
+
+
+def log_millis(text: Column) -> Column:
+    """Milliseconds since the epoch of a log time ``yyyy-MM-dd HH:mm:ss,SSS`` in UTC; NULL if it is written otherwise."""
+    whole = text.rlike(r"^.{19},[0-9]{3}\z")
+    return F.when(whole, epoch_millis(F.substring(text, 1, 19)) + F.substring(text, 21, 3).try_cast("int"))
+
+
+def silences(messages: DataFrame, longer_than_ms: int = 3_600_000) -> DataFrame:
+    """Stretches of more than ``longer_than_ms`` in which a service on a host logged nothing.
+
+    Lines count at their own time, whenever they arrive. The last stretch is open: it has no
+    ``silent_until`` and is measured up to the latest line of all. No silence fits into a
+    period as long as the limit, so each service's lines shrink to the first and last of
+    every period before they are put in order.
+    """
+    lines = parse_service_logs(messages, MESSAGE_KEY).where("reject_reason IS NULL")
+    timed = lines.select("host_name", "service_name", log_millis(F.col("line_timestamp")).alias("ms")).where("ms IS NOT NULL")
+    period = F.floor(F.col("ms") / longer_than_ms).alias("period")
+    periods = timed.groupBy("host_name", "service_name", period).agg(F.min("ms").alias("first"), F.max("ms").alias("last"))
+    following = F.lead("first").over(Window.partitionBy("host_name", "service_name").orderBy("period"))
+    quiet = periods.select("host_name", "service_name", "last", following.alias("next"), periods.agg(F.max("last")).scalar().alias("end"))
+    length = F.coalesce("next", "end") - F.col("last")
+    return quiet.where(length > longer_than_ms).select(
+        "host_name",
+        "service_name",
+        F.timestamp_millis("last").alias("silent_from"),
+        F.timestamp_millis("next").alias("silent_until"),
+        length.alias("silent_ms"),
+    )

@@ -81,6 +81,11 @@ def visit_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.visits(_access(spark, data_dir))
 
 
+def course_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different visitors of each course per day and over the last seven days."""
+    return ops.course_visitors(_access(spark, data_dir))
+
+
 def click_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted, rejected and course-click messages per topic partition, both layouts."""
     a = ops.parse_clicks(_access(spark, data_dir), "A")
@@ -238,3 +243,14 @@ FROM (SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY place) AS visit
                          CASE WHEN len({_HOST_PARTS}) > 2 THEN nullif({_HOST_PARTS}[2], '') END AS host
                   FROM ({CLICK_PARSE_SQL}))))
 GROUP BY ip, visit"""
+
+COURSE_VISITORS_JOB_SQL = f"""WITH clicks AS (
+  SELECT course_id, ip, CAST(strptime(substr(time, 1, 8), '%Y%m%d') AS DATE) AS day FROM ({CLICK_PARSE_SQL}) WHERE course_id <> 0),
+days AS (
+  SELECT DISTINCT course_id, day + later AS day
+  FROM (SELECT course_id, day, CAST(unnest(range(7)) AS INTEGER) AS later FROM clicks)
+  WHERE day + later <= (SELECT max(day) FROM clicks))
+SELECT d.course_id, d.day, CAST(count(*) FILTER (WHERE c.day = d.day) AS BIGINT) AS clicks,
+       CAST(count(DISTINCT c.ip) FILTER (WHERE c.day = d.day) AS BIGINT) AS visitors, CAST(count(DISTINCT c.ip) AS BIGINT) AS visitors_7d
+FROM days d JOIN clicks c ON c.course_id = d.course_id AND c.day BETWEEN d.day - 6 AND d.day
+GROUP BY 1, 2"""

@@ -51,6 +51,11 @@ def error_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.error_patterns(_service(spark, data_dir))
 
 
+def service_silence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of more than an hour in which a service on a host logged nothing."""
+    return ops.silences(_service(spark, data_dir))
+
+
 def event_body_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary message bodies as clean text lines."""
     return ops.decoded_bodies(_service(spark, data_dir))
@@ -113,3 +118,14 @@ BATCH_RECORD_COUNT_SQL = """SELECT time_bucket(INTERVAL 5 SECOND, timezone('UTC'
 FROM (SELECT DISTINCT topic, partition, "offset", timestamp FROM access_log)
 GROUP BY 1"""
 
+SERVICE_SILENCE_JOB_SQL = f"""WITH timed AS (
+  SELECT host_name, service_name,
+         epoch_ms(try_strptime(line_timestamp[:19], '%Y-%m-%d %H:%M:%S')) + TRY_CAST(line_timestamp[21:] AS BIGINT) AS ms
+  FROM ({LOG_PARSE_SQL})
+  WHERE regexp_full_match(line_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}},[0-9]{{3}}')),
+following AS (
+  SELECT *, lead(ms) OVER (PARTITION BY host_name, service_name ORDER BY ms) AS next, max(ms) OVER () AS latest
+  FROM timed WHERE ms IS NOT NULL)
+SELECT host_name, service_name, timezone('UTC', make_timestamp(ms * 1000)) AS silent_from,
+       timezone('UTC', make_timestamp(next * 1000)) AS silent_until, coalesce(next, latest) - ms AS silent_ms
+FROM following WHERE coalesce(next, latest) - ms > 3600000"""

@@ -22,6 +22,7 @@ CASES = [
     (q.client_click_ranking, q.CLIENT_CLICK_RANKING_SQL),
     (q.search_keyword_job, q.SEARCH_KEYWORD_JOB_SQL),
     (q.visit_sessions_job, q.VISIT_SESSIONS_JOB_SQL),
+    (q.course_visitors_job, q.COURSE_VISITORS_JOB_SQL),
 ]
 
 
