@@ -30,6 +30,19 @@ def compact_datetime(text: Column) -> Column:
     return F.when(strict_utc_timestamp(text).isNotNull(), F.translate(text, "- :", ""))
 
 
+def repaired_datetime(text: Column) -> Column:
+    """As :func:`compact_datetime`, but also for dates with slashes, ``T``, single digits or fractions of a second."""
+    known = text.rlike(r"\A[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?\z")
+    numbers = F.slice(F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0)), 1, 6)
+    digits = F.array_join(F.transform(numbers, lambda n: F.when(F.length(n) == 1, F.concat(F.lit("0"), n)).otherwise(n)), "")
+    return F.when(known, compact_datetime(F.regexp_replace(digits, "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:$6")))
+
+
+def compact_seconds(time: Column) -> Column:
+    """Seconds since the epoch of a ``yyyyMMddHHmmss`` text in UTC."""
+    return F.unix_seconds(F.to_timestamp(F.concat(time, F.lit("Z")), "yyyyMMddHHmmssX"))
+
+
 def epoch_millis(text: Column) -> Column:
     """Milliseconds since the epoch of a strict UTC date-time text."""
     return F.unix_millis(strict_utc_timestamp(text))

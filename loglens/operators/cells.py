@@ -25,3 +25,17 @@ def latest_cells(puts: DataFrame) -> DataFrame:
     return puts.groupBy(*CELL_KEY).agg(winner).select(
         *CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.version").alias("version")
     )
+
+
+def old_counts(puts: DataFrame, before_ms: int) -> DataFrame:
+    """Click counts that the cell store held before a time: ``counter, row_key, click_count, reject_reason``.
+
+    A cell whose last value isn't a count in plain digits is rejected; an earlier write doesn't replace it.
+    """
+    counter = F.when(F.col("table_name") == "course_clickcount", "course").when(F.col("table_name") == "course_search_clickcount", "search")
+    held = puts.where((F.col("version") < before_ms) & (F.col("cf") == "info") & (F.col("qualifier") == "click_count") & counter.isNotNull())
+    count = F.when(F.col("value").rlike(r"\A[0-9]+\z"), F.col("value").try_cast("bigint"))
+    return latest_cells(held).select(
+        counter.alias("counter"), F.col("rowkey").alias("row_key"), count.alias("click_count"),
+        F.when(count.isNull(), F.lit("not a count")).alias("reject_reason"),
+    )

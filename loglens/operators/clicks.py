@@ -17,12 +17,14 @@ Counters count messages, so redelivered copies of one message count once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.rows import parsed_once
 from loglens.functions.text import parse_int, piece, split_dropping_trailing, utf8_text
-from loglens.functions.time import compact_datetime, strict_utc_timestamp, utc_day_text
+from loglens.functions.time import compact_datetime, compact_seconds, strict_utc_timestamp, utc_day_text
 from loglens.operators.ranking import row_number, top_k
 from loglens.sources.messages import MESSAGE_KEY, distinct_messages
 
@@ -36,6 +38,9 @@ LAYOUTS = {
 }
 
 
+INVALID_TIME = "invalid time"
+
+
 def _course_id(url, layout: dict):
     segment = piece(split_dropping_trailing(url, "/"), layout["id_piece"])
     before_last_dot = F.regexp_extract(segment, r"^([+-]?[0-9]+)\.[^.]*\z", 1)
@@ -43,13 +48,16 @@ def _course_id(url, layout: dict):
     return F.when(url.startswith(layout["prefix"]), parsed).otherwise(F.lit(0))
 
 
-def parse_clicks(messages: DataFrame, layout: str = "A", keep: list[str] | None = None) -> DataFrame:
+def parse_clicks(
+    messages: DataFrame, layout: str = "A", keep: list[str] | None = None, read_time: Callable[[Column], Column] = compact_datetime
+) -> DataFrame:
     """Parse access-log messages into click fields plus a ``reject_reason``.
 
     Keeps the ``keep`` columns (the message key by default; add
     ``timestamp`` when arrival time is needed) and adds ``ip, time,
     course_id, status_code, referer, reject_reason``; ``reject_reason`` is
     NULL for an accepted line. Only the kept columns and ``value`` are read.
+    ``read_time`` turns the text of a time into ``yyyyMMddHHmmss`` or NULL.
     Works on bounded and streaming frames.
     """
     spec = LAYOUTS[layout]
@@ -65,7 +73,7 @@ def parse_clicks(messages: DataFrame, layout: str = "A", keep: list[str] | None
         *[c for c in staged.columns if c != "_pieces"],
         pieces,
         piece(pieces, 0).alias("ip"),
-        compact_datetime(raw_time).alias("time"),
+        read_time(raw_time).alias("time"),
         url.alias("_url"),
         parse_int(piece(pieces, spec["status"]), "int").alias("status_code"),
         piece(pieces, spec["referer"]).alias("referer"),
@@ -75,7 +83,7 @@ def parse_clicks(messages: DataFrame, layout: str = "A", keep: list[str] | None
     reason = (
         F.when(F.col("_pieces").isNull(), F.lit("null value"))
         .when(F.size("_pieces") < 5, F.lit("fewer than five fields"))
-        .when(F.col("time").isNull(), F.lit("invalid time"))
+        .when(F.col("time").isNull(), F.lit(INVALID_TIME))
         .when(F.col("_url").isNull(), F.lit("missing url"))
         .when(F.col("course_id").isNull(), F.lit("invalid course id"))
         .when(F.col("status_code").isNull(), F.lit("invalid status"))
@@ -336,7 +344,7 @@ def visits(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     client that sends a large share of all requests so leaves few rows to sort.
     """
     parsed = accepted_clicks(parse_clicks(messages, "A"))
-    second = F.unix_seconds(F.to_timestamp(F.concat("time", F.lit("Z")), "yyyyMMddHHmmssX"))
+    second = compact_seconds(F.col("time"))
     requests = distinct_messages(
         parsed.select(*MESSAGE_KEY, "ip", "course_id", second.alias("second"), referer_host(F.col("referer")).alias("host"))
     )
@@ -369,15 +377,20 @@ def visits(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
 
 
-def recounted(messages: DataFrame) -> DataFrame:
-    """The ``course`` and ``search`` counters as the log has them: ``counter, row_key, click_count``."""
-    keys = counter_keys(parse_clicks(messages, "A")).where(F.col("course_key").isNotNull())
+def key_counts(messages: DataFrame) -> DataFrame:
+    """``counter, row_key, click_count`` from distinct messages with their ``course_key`` and ``search_key``."""
     pairs = [
         F.struct(F.lit(name).alias("counter"), F.col(key).alias("row_key"))
         for name, key in (("course", "course_key"), ("search", "search_key"))
     ]
-    rows = distinct_messages(keys.drop("reject_reason")).select(F.inline(F.array(*pairs)))
-    return rows.where(F.col("row_key").isNotNull()).groupBy("counter", "row_key").agg(F.count(F.lit(1)).alias("click_count"))
+    rows = messages.select(F.inline(F.array(*pairs))).where(F.col("row_key").isNotNull())
+    return rows.groupBy("counter", "row_key").agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def recounted(messages: DataFrame) -> DataFrame:
+    """The ``course`` and ``search`` counters as the log has them: ``counter, row_key, click_count``."""
+    keys = counter_keys(parse_clicks(messages, "A")).where(F.col("course_key").isNotNull())
+    return key_counts(distinct_messages(keys.drop("reject_reason")))
 
 
 def course_visitors(messages: DataFrame, days: int = 7) -> DataFrame:

@@ -8,9 +8,12 @@ tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import clicks as ops
+from loglens.operators import related
 from loglens.plans import duck
 from loglens.session import accepted_rows, table_path
 from loglens.sources.messages import distinct_messages, read_messages
@@ -86,6 +89,11 @@ def course_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.course_visitors(_access(spark, data_dir))
 
 
+def related_courses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten courses whose viewers overlap most with each course's, to suggest on its page."""
+    return related.related_courses(ops.accepted_course_clicks(_access(spark, data_dir)))
+
+
 def click_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted, rejected and course-click messages per topic partition, both layouts."""
     a = ops.parse_clicks(_access(spark, data_dir), "A")
@@ -106,14 +114,14 @@ def time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- The same results in DuckDB SQL -------------------------------------------------
 
 
-def _parsed_sql(table: str, layout: str) -> str:
+def _parsed_sql(table: str, layout: str, read_time: Callable[[str], str]) -> str:
     """Every distinct message of ``table`` with its click fields and an ``ok`` flag."""
     prefix, seg, ref, status = ("/class", 3, 5, 4) if layout == "A" else ("class/", 2, 4, 5)
     url_seg = f"{duck.split('url', '/')}[{seg}]"
     course = duck.int_text(f"regexp_extract({url_seg}, '^([+-]?[0-9]+)\\.[^.]*$', 1)", padded=False)
     return f"""
     SELECT topic, partition, "offset", pc[1] AS ip,
-           strftime({duck.strict_time('pc[2]')}, '%Y%m%d%H%M%S') AS time,
+           strftime({read_time('pc[2]')}, '%Y%m%d%H%M%S') AS time,
            CASE WHEN starts_with(url, '{prefix}') THEN {course} ELSE 0 END AS course_id,
            {duck.int_text(f'pc[{status}]')} AS status_code,
            pc[{ref}] AS referer, url, coalesce(len(pc), 0) AS n_pieces, pc IS NULL AS null_value
@@ -124,22 +132,28 @@ def _parsed_sql(table: str, layout: str) -> str:
     )"""
 
 
-def _flagged_sql(table: str, layout: str) -> str:
+def flagged_sql(table: str, layout: str, read_time: Callable[[str], str] = duck.strict_time) -> str:
+    """Every distinct message with its click fields, and whether it is accepted."""
     return f"""
     SELECT *, (n_pieces >= 5 AND time IS NOT NULL AND url IS NOT NULL
                AND course_id IS NOT NULL AND status_code IS NOT NULL) AS ok
-    FROM ({_parsed_sql(table, layout)})"""
+    FROM ({_parsed_sql(table, layout, read_time)})"""
 
 
 def _clicks_sql(table: str = "access_log", layout: str = "A") -> str:
     return f"""SELECT topic, partition, "offset", ip, time, course_id, status_code, referer
-    FROM ({_flagged_sql(table, layout)}) WHERE ok"""
+    FROM ({flagged_sql(table, layout)}) WHERE ok"""
 
 
-def _hosts_sql() -> str:
+def referer_host_sql() -> str:
+    """The referring host in ``referer``; NULL or empty if there is none."""
     parts = duck.split("replace(referer, '//', '/')", "/")
+    return f"CASE WHEN len({parts}) > 2 THEN {parts}[2] END"
+
+
+def _hosts_sql() -> str:
     return f"""SELECT topic, partition, "offset", course_id, time,
-           CASE WHEN len({parts}) > 2 THEN {parts}[2] END AS host
+           {referer_host_sql()} AS host
     FROM ({_clicks_sql()}) WHERE course_id <> 0"""
 
 
@@ -175,8 +189,8 @@ CLICK_REJECT_REPORT_SQL = f"""SELECT topic, partition, CAST(count(*) AS BIGINT)
        CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS accepted,
        CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS rejected,
        CAST(count(*) FILTER (WHERE ok AND course_id <> 0) AS BIGINT) AS course_clicks
-FROM (SELECT * FROM ({_flagged_sql('access_log', 'A')})
-      UNION ALL SELECT * FROM ({_flagged_sql('access_log_b', 'B')}))
+FROM (SELECT * FROM ({flagged_sql('access_log', 'A')})
+      UNION ALL SELECT * FROM ({flagged_sql('access_log_b', 'B')}))
 GROUP BY topic, partition"""
 
 LATE_CLICK_COUNTS_SQL = f"""SELECT click_day, arrival_day,
@@ -205,7 +219,7 @@ CLICK_QUARANTINE_SQL = f"""SELECT topic, partition, "offset",
             WHEN url IS NULL THEN 'missing url'
             WHEN course_id IS NULL THEN 'invalid course id'
             ELSE 'invalid status' END AS reject_reason
-FROM ({_flagged_sql('access_log', 'A')}) WHERE NOT ok"""
+FROM ({flagged_sql('access_log', 'A')}) WHERE NOT ok"""
 
 CLIENT_CLICK_RANKING_SQL = f"""SELECT ip, click_count, course_count, day_count,
        CAST(row_number() OVER (ORDER BY click_count DESC, ip) AS INTEGER) AS rank
@@ -254,3 +268,14 @@ SELECT d.course_id, d.day, CAST(count(*) FILTER (WHERE c.day = d.day) AS BIGINT)
        CAST(count(DISTINCT c.ip) FILTER (WHERE c.day = d.day) AS BIGINT) AS visitors, CAST(count(DISTINCT c.ip) AS BIGINT) AS visitors_7d
 FROM days d JOIN clicks c ON c.course_id = d.course_id AND c.day BETWEEN d.day - 6 AND d.day
 GROUP BY 1, 2"""
+
+RELATED_COURSES_JOB_SQL = f"""WITH views AS (SELECT DISTINCT ip, course_id FROM ({CLICK_PARSE_SQL}) WHERE course_id <> 0),
+sizes AS (SELECT course_id, count(*) AS n FROM views GROUP BY 1),
+pairs AS (SELECT a.course_id, b.course_id AS related_course_id, CAST(count(*) AS BIGINT) AS shared_viewers
+          FROM views a JOIN views b ON a.ip = b.ip AND a.course_id <> b.course_id GROUP BY 1, 2),
+scored AS (SELECT p.*, shared_viewers / (s.n + r.n - shared_viewers) AS similarity
+           FROM pairs p JOIN sizes s USING (course_id) JOIN sizes r ON r.course_id = related_course_id)
+SELECT course_id, related_course_id,
+       CAST(row_number() OVER (PARTITION BY course_id ORDER BY similarity DESC, related_course_id) AS INTEGER) AS rank,
+       shared_viewers, similarity
+FROM scored QUALIFY rank <= 10"""

@@ -62,6 +62,14 @@ def strict_time(text: str) -> str:
     )
 
 
+def repaired_time(text: str) -> str:
+    """DuckDB expression: as :func:`strict_time`, but also with slashes, ``T``, single digits or a fraction."""
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '[0-9]{{4}}(-[0-9]{{1,2}}-|/[0-9]{{1,2}}/)[0-9]{{1,2}}[ T][0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}([.][0-9]+)?') "
+        f"THEN try_strptime(translate(split_part({text}, '.', 1), '/T', '- '), '%Y-%m-%d %H:%M:%S') END)"
+    )
+
+
 def int_text(text: str, padded: bool = True, kind: str = "INTEGER") -> str:
     """DuckDB expression: decimal integer text (sign, leading zeros) or NULL."""
     if padded:

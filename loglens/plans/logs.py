@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.time import bucket_start
+from loglens.operators import clicks
 from loglens.operators import logs as ops
 from loglens.operators import offsets as off
+from loglens.operators.impact import error_impact
 from loglens.plans import duck
+from loglens.plans.clicks import CLICK_PARSE_SQL
 from loglens.session import accepted_rows, table_path
 from loglens.sources.messages import MESSAGE_KEY, distinct_messages, read_messages
 
@@ -56,6 +59,13 @@ def service_silence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.silences(_service(spark, data_dir))
 
 
+def error_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often page requests fail within a minute of each service's errors, and how often otherwise."""
+    requests = clicks.click_rows(read_messages(spark, table_path(data_dir, "access_log")))
+    errors = ops.parse_service_logs(_service(spark, data_dir), MESSAGE_KEY).where("reject_reason IS NULL")
+    return error_impact(requests, errors)
+
+
 def event_body_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary message bodies as clean text lines."""
     return ops.decoded_bodies(_service(spark, data_dir))
@@ -129,3 +139,18 @@ following AS (
 SELECT host_name, service_name, timezone('UTC', make_timestamp(ms * 1000)) AS silent_from,
        timezone('UTC', make_timestamp(next * 1000)) AS silent_until, coalesce(next, latest) - ms AS silent_ms
 FROM following WHERE coalesce(next, latest) - ms > 3600000"""
+
+ERROR_IMPACT_JOB_SQL = f"""WITH errors AS (
+  SELECT DISTINCT service_name, try_strptime(line_timestamp[:19], '%Y-%m-%d %H:%M:%S') AS failed_at
+  FROM ({LOG_PARSE_SQL})
+  WHERE log_type = 'ERROR'
+    AND regexp_full_match(line_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}},[0-9]{{3}}')),
+requests AS (SELECT strptime(time, '%Y%m%d%H%M%S') AS t, status_code BETWEEN 500 AND 599 AS failed FROM ({CLICK_PARSE_SQL})),
+asked AS (SELECT * FROM (SELECT DISTINCT service_name FROM errors WHERE failed_at IS NOT NULL), requests),
+met AS (SELECT a.service_name, failed, coalesce(t - failed_at <= INTERVAL 60 SECOND, false) AS after
+        FROM asked a ASOF LEFT JOIN (SELECT * FROM errors WHERE failed_at IS NOT NULL) e ON a.service_name = e.service_name AND a.t >= e.failed_at)
+SELECT service_name, CAST(count(*) FILTER (WHERE failed AND after) AS BIGINT) AS failed_after,
+       CAST(count(*) FILTER (WHERE NOT failed AND after) AS BIGINT) AS ok_after,
+       CAST(count(*) FILTER (WHERE failed AND NOT after) AS BIGINT) AS failed_else,
+       CAST(count(*) FILTER (WHERE NOT failed AND NOT after) AS BIGINT) AS ok_else
+FROM met GROUP BY service_name"""

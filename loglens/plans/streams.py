@@ -26,6 +26,8 @@ from loglens.sources.ledger import LEDGER_SCHEMA, LedgerStore
 from loglens.sources.messages import read_messages, stream_messages, stream_slices, write_offset_slices
 from loglens.streaming import jobs
 from loglens.streaming.handled import HandledOffsets
+from loglens.streaming.recovery import ClickRecovery
+from loglens.streaming.runner import BatchOutputs
 
 MESSAGE_TOPICS = "web-access,service-logs"
 SERVICE_TOPIC = "service-logs"
@@ -38,7 +40,7 @@ def _work(spark: SparkSession, name: str) -> tuple[str, str]:
     return posixpath.join(root, "out"), posixpath.join(root, "checkpoint")
 
 
-def _counted_clicks(spark: SparkSession, data_dir: str) -> tuple[CounterStore, HandledOffsets]:
+def _counted_clicks(spark: SparkSession, data_dir: str) -> tuple[CounterStore, HandledOffsets, str]:
     out, checkpoint = _work(spark, "click-counters")
     store = CounterStore(spark, posixpath.join(out, "counters"))
     jobs.click_counter_job(
@@ -50,7 +52,7 @@ def _counted_clicks(spark: SparkSession, data_dir: str) -> tuple[CounterStore, H
         layout="A",
         run_id="access-log",
     )
-    return store, HandledOffsets(spark, checkpoint)
+    return store, HandledOffsets(spark, checkpoint), out
 
 
 def course_click_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +66,14 @@ def handled_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counted_clicks(spark, data_dir)[1].ranges().select("*", messages)
 
 
+def click_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter totals that grow once clicks with an unusual way of writing the time are counted, too."""
+    store, _, out = _counted_clicks(spark, data_dir)
+    rejects = BatchOutputs(spark, posixpath.join(out, "quarantine"), jobs.REJECT_SCHEMA)
+    recovery = ClickRecovery(store, rejects, posixpath.join(out, "recovered"))
+    return recovery.run(read_messages(spark, table_path(data_dir, "access_log")))
+
+
 def course_click_counter_b_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the layout-B access log into course counters; read the totals."""
     out, checkpoint = _work(spark, "click-counters-b")
@@ -212,6 +222,18 @@ UNION ALL
 SELECT 'search' AS counter, day_search_course AS row_key, click_count
 FROM ({click_sql.COURSE_SEARCH_CLICKS_DAILY_SQL})"""
 
+_REPAIRED_CLICKS = f"""SELECT time[:8] AS day, CAST(course_id AS VARCHAR) AS course, {click_sql.referer_host_sql()} AS host
+FROM ({click_sql.flagged_sql('access_log', 'A', duck.repaired_time)}) ANTI JOIN ({click_sql.CLICK_PARSE_SQL}) USING (topic, partition, "offset")
+WHERE ok AND course_id <> 0"""
+
+CLICK_RECOVERY_JOB_SQL = f"""SELECT counter, row_key, CAST(coalesce(c.click_count, 0) AS BIGINT) AS counted, recovered,
+       CAST(coalesce(c.click_count, 0) + recovered AS BIGINT) AS click_count
+FROM (SELECT counter, row_key, CAST(count(*) AS BIGINT) AS recovered
+      FROM (SELECT 'course' AS counter, day || '_' || course AS row_key FROM ({_REPAIRED_CLICKS})
+            UNION ALL SELECT 'search', day || '_' || host || '_' || course FROM ({_REPAIRED_CLICKS}) WHERE host <> '')
+      GROUP BY 1, 2)
+LEFT JOIN ({COURSE_CLICK_COUNTER_JOB_SQL}) c USING (counter, row_key)"""
+
 HANDLED_OFFSET_RANGES_SQL = """SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset,
        CAST(count(*) AS BIGINT) AS messages
 FROM (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") AS run

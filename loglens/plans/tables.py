@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loglens.operators import cells, clicks, counters, points, sinks
 from loglens.plans import duck
 from loglens.plans.clicks import COURSE_CLICKS_DAILY_SQL, COURSE_SEARCH_CLICKS_DAILY_SQL
-from loglens.session import accepted_rows, fresh_dir, table_path
+from loglens.session import accepted_rows, fresh_dir, stored, table_path
 from loglens.sources import delimited
 from loglens.sources.messages import read_messages
 
@@ -24,6 +24,8 @@ UTC = dt.timezone.utc
 RETENTION_AS_OF = dt.datetime(2026, 3, 15, tzinfo=UTC)
 RETENTION = dt.timedelta(days=30)
 COMPACTED_AT = dt.datetime(2026, 3, 8, tzinfo=UTC)
+CUTOVER = dt.datetime(2026, 3, 8, tzinfo=UTC)
+OPENING_RUN = "opening-balances"
 DELETE_MEASUREMENT = "batch_delay"
 DELETE_BEFORE = dt.datetime(2026, 2, 1, tzinfo=UTC)
 QUERY_MEASUREMENT = "logtype_count"
@@ -157,18 +159,11 @@ def counter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.lookup_totals(lookups, totals)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a fresh folder and read back."""
-    target = fresh_dir(df.sparkSession, name)
-    df.write.parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
-
-
 def counter_compaction_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter totals of a table compacted on 8 March, and as read with the batches written later."""
     early = F.col("written_at") < F.lit(COMPACTED_AT).cast("timestamp")
     folded, later = _deltas(spark, data_dir).where(early), _deltas(spark, data_dir).where(~early)
-    compacted = _stored(counters.folded_totals(folded), "compacted")
+    compacted = stored(counters.folded_totals(folded), "compacted")
     before = compacted.select("counter", "row_key", F.col("click_count").alias("compacted_count"))
     return counters.totals_since(compacted, folded, later).join(before, ["counter", "row_key"], "left").select(
         "counter", "row_key", F.coalesce("compacted_count", F.lit(0)).cast("bigint").alias("compacted_count"), "click_count"
@@ -186,13 +181,35 @@ def repair_counters(store: counters.CounterStore, messages: DataFrame, run_id: s
 
     The corrections are stored as the batch ``(run_id, batch_id)``, which must be new, and returned.
     """
-    recounted = _stored(clicks.recounted(messages), "recounted")
-    stored = store.totals().where(F.col("counter").isin("course", "search"))
-    found = _stored(counters.corrections(stored, recounted), "corrections")
+    recounted = stored(clicks.recounted(messages), "recounted")
+    held = store.totals().where(F.col("counter").isin("course", "search"))
+    found = stored(counters.corrections(held, recounted), "corrections")
     store.write_batch(found.withColumnRenamed("correction", "delta"), run_id, batch_id)
     return found
 
 
+def counter_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters that start from the old cell store's counts and go on with the increments since the cutover."""
+    puts = spark.read.parquet(table_path(data_dir, "cell_puts"))
+    return migrate_counters(counters.CounterStore(spark, fresh_dir(spark, "migrated-counters")), puts, _deltas(spark, data_dir), CUTOVER)
+
+
+def migrate_counters(store: counters.CounterStore, puts: DataFrame, deltas: DataFrame, cutover: dt.datetime) -> DataFrame:
+    """Store old counts as one batch and later increments as theirs, and return the balances of ``store``.
+
+    Migrating again replaces the same batches. Cells without a valid count stay in the quarantine
+    that :func:`loglens.session.accepted_rows` writes.
+    """
+    opening = accepted_rows(cells.old_counts(puts, int(cutover.timestamp() * 1000)))
+    store.write_batch(opening.withColumnRenamed("click_count", "delta"), OPENING_RUN, 0)
+    store.write_batches(counters.latest_attempts(deltas).where(F.col("written_at") >= F.lit(cutover).cast("timestamp")))
+    opened = F.col("run_id") == OPENING_RUN
+    part = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("delta"))), F.lit(0)).cast("bigint")
+    return store.deltas().groupBy("counter", "row_key").agg(
+        part(opened).alias("opening_count"), part(~opened).alias("added_count"), F.sum("delta").cast("bigint").alias("click_count")
+    )
+
+
 def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell writes applied so that the last write of each cell wins."""
     return cells.latest_cells(spark.read.parquet(table_path(data_dir, "cell_puts")))
@@ -229,7 +246,7 @@ def points_downsample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summaries of points past their retention, stored before those points are dropped."""
     stored = _stored_points(spark, data_dir)
     expired = points.past_retention(stored, RETENTION_AS_OF, RETENTION)
-    summaries = _stored(points.daily_summaries(expired), "points-daily")
+    summaries = stored(points.daily_summaries(expired), "points-daily")
     kept = points.within_retention(stored, RETENTION_AS_OF, RETENTION)
     points.write_points(kept, fresh_dir(spark, "points-retained"), grouped=True)
     return summaries
@@ -322,6 +339,20 @@ CELL_UPSERT_SQL = """SELECT table_name, rowkey, cf, qualifier, value, version FR
   SELECT *, row_number() OVER (PARTITION BY table_name, rowkey, cf, qualifier ORDER BY version DESC, put_id DESC) AS r
   FROM cell_puts) WHERE r = 1"""
 
+COUNTER_MIGRATION_JOB_SQL = f"""WITH old AS (
+  SELECT CASE table_name WHEN 'course_clickcount' THEN 'course' ELSE 'search' END AS counter, rowkey AS row_key,
+         CASE WHEN regexp_full_match(value, '[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS opening
+  FROM (SELECT *, row_number() OVER (PARTITION BY table_name, rowkey ORDER BY version DESC, put_id DESC) AS r
+        FROM cell_puts
+        WHERE version < 1772928000000 AND cf = 'info' AND qualifier = 'click_count'
+          AND table_name IN ('course_clickcount', 'course_search_clickcount'))
+  WHERE r = 1),
+added AS (SELECT counter, row_key, sum(delta) AS added FROM ({_LATEST})
+          WHERE written_at >= TIMESTAMPTZ '2026-03-08 00:00:00+00' GROUP BY 1, 2)
+SELECT counter, row_key, CAST(coalesce(opening, 0) AS BIGINT) AS opening_count, CAST(coalesce(added, 0) AS BIGINT) AS added_count,
+       CAST(coalesce(opening, 0) + coalesce(added, 0) AS BIGINT) AS click_count
+FROM (SELECT * FROM old WHERE opening IS NOT NULL) FULL JOIN added USING (counter, row_key)"""
+
 OBSERVED_SUM_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows, CAST(sum(delta) AS BIGINT) AS delta_sum FROM counter_deltas"
 
 _POINTS = """SELECT write_id, measurement, t AS time, CAST(t AS DATE) AS day, tags,

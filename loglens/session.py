@@ -44,6 +44,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, so that it is computed once."""
+    target = fresh_dir(df.sparkSession, name)
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def accepted_rows(parsed: DataFrame, path: str | None = None) -> DataFrame:
     """Store parsed rows in one pass, accepted and rejected ones apart, and return the accepted.
 

@@ -49,6 +49,7 @@ from loglens.streaming.runner import BatchOutputs, DailyOutputs, run_stream, sta
 
 # Words and intervals that one task counts before it passes them on.
 WORDS_HELD = 500_000
+REJECT_SCHEMA = "topic STRING, partition INT, offset BIGINT, reject_reason STRING"
 WORD_LINE_SCHEMA = "line_id BIGINT, source STRING, arrival_ts TIMESTAMP, value STRING"
 VISIT_SCHEMA = "line_id BIGINT, arrival_ts TIMESTAMP, value STRING"
 BATCH_WORDS_SCHEMA = "batch_start TIMESTAMP, word STRING, total BIGINT"
@@ -94,7 +95,7 @@ def click_counter_job(
     clicks count for their own day: there is no watermark.
     """
     stream = stream_messages(spark, source) if isinstance(source, str) else source
-    rejects = BatchOutputs(spark, quarantine, "topic STRING, partition INT, offset BIGINT, reject_reason STRING")
+    rejects = BatchOutputs(spark, quarantine, REJECT_SCHEMA)
 
     handled = HandledOffsets(spark, checkpoint)
     counters = {"course": "course_key"} | ({"search": "search_key"} if with_search else {})
@@ -149,7 +150,7 @@ def service_log_metrics_job(
     handled = HandledOffsets(spark, checkpoint)
     counts_out = DailyOutputs(spark, posixpath.join(out_path, "counts"), LEVEL_COUNT_SCHEMA)
     rejects = BatchOutputs(
-        spark, posixpath.join(out_path, "quarantine"), "topic STRING, partition INT, offset BIGINT, reject_reason STRING"
+        spark, posixpath.join(out_path, "quarantine"), REJECT_SCHEMA
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -23,6 +23,7 @@ CASES = [
     (q.search_keyword_job, q.SEARCH_KEYWORD_JOB_SQL),
     (q.visit_sessions_job, q.VISIT_SESSIONS_JOB_SQL),
     (q.course_visitors_job, q.COURSE_VISITORS_JOB_SQL),
+    (q.related_courses_job, q.RELATED_COURSES_JOB_SQL),
 ]
 
 

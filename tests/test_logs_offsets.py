@@ -14,6 +14,7 @@ CASES = [
     (lq.batch_preview, lq.BATCH_PREVIEW_SQL),
     (lq.error_pattern_job, lq.ERROR_PATTERN_JOB_SQL),
     (lq.service_silence_job, lq.SERVICE_SILENCE_JOB_SQL),
+    (lq.error_impact_job, lq.ERROR_IMPACT_JOB_SQL),
     (lq.event_body_decode, lq.EVENT_BODY_DECODE_SQL),
     (lq.redelivery_counts, lq.REDELIVERY_COUNTS_SQL),
     (lq.batch_record_count, lq.BATCH_RECORD_COUNT_SQL),

@@ -11,6 +11,7 @@ CASES = [
     (sq.course_click_counter_job, sq.COURSE_CLICK_COUNTER_JOB_SQL),
     (sq.course_click_counter_b_job, sq.COURSE_CLICK_COUNTER_B_JOB_SQL),
     (sq.handled_offset_ranges, sq.HANDLED_OFFSET_RANGES_SQL),
+    (sq.click_recovery_job, sq.CLICK_RECOVERY_JOB_SQL),
     (sq.capped_stream, sq.CAPPED_STREAM_SQL),
     (sq.service_log_metrics_job, sq.SERVICE_LOG_METRICS_JOB_SQL),
     (sq.metric_line_export, sq.METRIC_LINE_EXPORT_SQL),

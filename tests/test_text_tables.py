@@ -35,6 +35,7 @@ CASES = [
     (tq.points_downsample_job, tq.POINTS_DOWNSAMPLE_JOB_SQL),
     (tq.counter_compaction_roundtrip, tq.COUNTER_COMPACTION_ROUNDTRIP_SQL),
     (tq.counter_repair_job, tq.COUNTER_REPAIR_JOB_SQL),
+    (tq.counter_migration_job, tq.COUNTER_MIGRATION_JOB_SQL),
 ]
 
 
