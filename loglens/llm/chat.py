@@ -72,18 +72,18 @@ def formatted(turns: DataFrame, template: str = TEMPLATE) -> DataFrame:
     The parts of a conversation, in order, are its text; all but very long ones have
     a single part. ``loss`` lists the stretches of the part that a model should learn
     to write. Turns that share a number are ordered by role and text; null roles and
-    texts are empty. ``escape`` keeps control strings inside a text apart from real
+    texts are empty. A template finds a turn's text under ``text`` and ``content``. ``escape`` keeps control strings inside a text apart from real
     ones, and :func:`read_back` undoes it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        render = compiled(template, {"escape": escape, "line": one_line})
+        render = compiled(template, {"escape": escape, "line": one_line, "trim": str.strip})
 
         def parts() -> Iterator[tuple]:
             rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
             for conversation, own in groupby(rows, lambda r: r[0]):
                 part, size, pieces, loss = 0, 0, [], []
-                for text, generated in render({"role": r[1], "text": r[2]} for r in own):
+                for text, generated in render({"role": r[1], "text": r[2], "content": r[2]} for r in own):
                     if size > PART_CHARS:
                         yield conversation, part, "".join(pieces), loss
                         part, size, pieces, loss = part + 1, 0, [], []
@@ -104,8 +104,8 @@ def read_back(texts: DataFrame) -> DataFrame:
     """Digests of the turns and of the learned text, read from :func:`formatted` output.
 
     ``turns_sha256`` covers role, line end, text and line end of every turn,
-    ``loss_sha256`` all text under the loss mask, both unescaped. ``texts`` must come
-    straight from :func:`formatted`, whose tasks keep a conversation's parts in order.
+    ``loss_sha256`` all text under the loss mask, both unescaped. ``texts`` may have been stored
+    meanwhile, in any order.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,4 +132,5 @@ def read_back(texts: DataFrame) -> DataFrame:
 
         yield from _in_batches(conversations(), _READ, lambda row: 200)
 
-    return texts.mapInArrow(run, _READ)
+    parts = texts.select("conv_id", "part", "text", "loss").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return parts.mapInArrow(run, _READ)

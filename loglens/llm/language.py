@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.pieces import Encoder, Vocabulary, _code_points, by_length, text_groups
+from loglens.llm.pieces import ALONE, Encoder, Vocabulary, _code_points, by_length, text_groups
 
 TRAINING_TEXTS = 20_000
 _LETTER = re.compile(r"[^\W\d_]")
@@ -29,11 +29,37 @@ def _has_letter(text: str) -> bool:
     return any(m[0].isalpha() for m in _LETTER.finditer(text))
 
 
+def _long_word_score(word: str, vocabulary: Vocabulary, logs: np.ndarray) -> np.ndarray:
+    """As :func:`word_scores`, for one long word.
+
+    Probabilities themselves are summed, which takes one product a place. They are scaled
+    every few places, each language by itself, so that none gets too small.
+    """
+    ending = vocabulary.endings(_code_points([word]))
+    longest, chances = ending.shape[1], np.exp(np.vstack([logs, np.full(logs.shape[1], -np.inf)]))
+    held, scale = np.zeros((longest, logs.shape[1])), np.zeros(logs.shape[1])
+    held[-1] = 1
+    for start in range(0, len(word), 4096):
+        pieces = chances[ending[start : start + 4096]]
+        total = np.concatenate([held, np.zeros((len(pieces), logs.shape[1]))])
+        for i, own in enumerate(pieces):
+            np.einsum("nl,nl->l", own, total[i : i + longest], out=total[i + longest])
+            if i % 8 == 7:
+                recent = total[i + 1 : i + 1 + longest]
+                largest = recent.max(axis=0)
+                recent /= largest
+                scale += np.log(largest)
+        held = total[-longest:]
+    return scale + np.log(held[-1])
+
+
 def word_scores(words: list[str], vocabulary: Vocabulary, logs: np.ndarray) -> np.ndarray:
     """Log-probability of each word (all of one length) in each language.
 
     ``logs`` has a row for each piece and a last row for unknown characters.
     """
+    if len(words[0]) > ALONE:
+        return np.array([_long_word_score(word, vocabulary, logs) for word in words])
     points = _code_points(words)
     count, width = points.shape
     nothing = np.full((count, logs.shape[1]), -np.inf)

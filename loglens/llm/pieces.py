@@ -30,6 +30,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_REMEMBERED = 400_000
 _WORDS_AT_ONCE = 20_000
 _LONG_WORD = 24
+ALONE = 1000  # longer words are segmented one at a time, so that their length costs little
 
 
 class Vocabulary:
@@ -87,6 +88,16 @@ class Vocabulary:
             yield n, np.where(self.keys[at] == probes, self.ids[at], -1)
 
 
+    def endings(self, points: np.ndarray) -> np.ndarray:
+        """Ids of the pieces that end at each place of a single word, longest first.
+
+        -1 stands for no piece, -2 in the last column for a character without one.
+        """
+        found = [np.concatenate([np.full(n - 1, -1, np.int32), ids[0]]) for n, ids in self.spans(points)]
+        found[0][found[0] < 0] = -2
+        return np.stack(found[::-1], axis=1)
+
+
 def _code_points(words: list[str]) -> np.ndarray:
     joined = "".join(words).encode("utf-32-le", "surrogatepass")
     return np.frombuffer(joined, np.uint32).reshape(len(words), -1).astype(np.uint64) + np.uint64(1)
@@ -119,8 +130,46 @@ def by_length(words: Iterable[str]) -> Iterator[list[str]]:
             yield group[i : i + step]
 
 
+def _traced(word: str, last: list[int], length: list[int], vocabulary: Vocabulary) -> np.ndarray:
+    """Ids of a word's pieces, from the last piece and its length at every end."""
+    end, out = len(word), []
+    while end:
+        if last[end] >= 0:
+            out.append(last[end])
+        else:
+            character = SPACE if word[end - 1] == _TYPED_SPACE else " " if word[end - 1] == SPACE else word[end - 1]
+            out += vocabulary.bytes[list(character.encode())][::-1].tolist()
+        end -= length[end]
+    return np.array(out[::-1], np.int32)
+
+
+def _segmented_alone(word: str, vocabulary: Vocabulary) -> np.ndarray:
+    """As :func:`segmented`, for one long word: only pieces that occur at a place are compared there."""
+    ending = vocabulary.endings(_code_points([word]))
+    longest, scores = ending.shape[1], [*vocabulary.scores.tolist(), vocabulary.unknown, -np.inf]
+    best, last, length = [0.0], [0], [0]
+    for start in range(0, len(word), _WORDS_AT_ONCE):
+        part = ending[start : start + _WORDS_AT_ONCE]
+        place, column = np.nonzero(part != -1)
+        pieces = list(zip((longest - column).tolist(), part[place, column].tolist()))
+        cuts = np.searchsorted(place, np.arange(len(part) + 1)).tolist()
+        for end, (a, b) in enumerate(zip(cuts, cuts[1:]), start + 1):
+            top = -np.inf
+            for n, piece in pieces[a:b]:
+                total = scores[piece] + best[end - n]
+                if total > top:
+                    top, steps, chosen = total, n, piece
+            best.append(top)
+            last.append(chosen)
+            length.append(steps)
+    return _traced(word, last, length, vocabulary)
+
+
 def segmented(words: list[str], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
     """Piece ids of the best segmentation of each word; all words have one length."""
+    if len(words[0]) > ALONE:
+        yield from (_segmented_alone(word, vocabulary) for word in words)
+        return
     points = _code_points(words)
     count, width = points.shape
     longest = min(vocabulary.longest, width)
@@ -138,17 +187,8 @@ def segmented(words: list[str], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
         total = scores[ids] + best[end - reach : end]
         choice = total.argmax(axis=0)
         best[end], length[end], last[end] = total[choice, every], reach - choice, ids[choice, every]
-    for word, last_piece, steps in zip(words, last.T.tolist(), length.T.tolist()):
-        end, out = width, []
-        while end:
-            piece = last_piece[end]
-            if piece >= 0:
-                out.append(piece)
-            else:
-                character = SPACE if word[end - 1] == _TYPED_SPACE else " " if word[end - 1] == SPACE else word[end - 1]
-                out += vocabulary.bytes[list(character.encode())][::-1].tolist()
-            end -= steps[end]
-        yield np.array(out[::-1], np.int32)
+    for word, pieces, steps in zip(words, last.T.tolist(), length.T.tolist()):
+        yield _traced(word, pieces, steps, vocabulary)
 
 
 class Encoder:

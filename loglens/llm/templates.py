@@ -1,11 +1,13 @@
 """A small template language for conversations, compiled to Python closures.
 
 Text is copied. ``{{ value | filter }}`` inserts a value. ``{% for x in xs %}``,
-``{% if test %}``/``{% else %}``/``{% endif %}`` and ``{% endfor %}`` work as usual,
-and ``{% generation %}`` .. ``{% endgeneration %}`` marks what a model should learn to
-write. Values are strings, names, ``name.field``, ``==``, ``!=``, ``not``, ``and``, ``or``
-and ``+``. Nothing else of Python can be reached: fields are looked up in mappings
-only, and filters are the functions passed in.
+``{% if test %}``/``{% elif test %}``/``{% else %}``/``{% endif %}`` and ``{% endfor %}``
+work as usual, and ``{% generation %}`` .. ``{% endgeneration %}`` marks what a model
+should learn to write. A ``-`` inside a tag's bracket removes the white space on that side.
+Values are strings, names, ``name.field`` or ``name['field']``, ``==``, ``!=``, ``not``,
+``and``, ``or`` and ``+``. In a loop, ``loop`` has ``index``, ``index0``, ``first`` and
+``last``. Anything else is refused. Nothing else of Python can be reached: fields are
+looked up in mappings only, and filters are the functions passed in.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 Piece = tuple[str, bool]  # text, and whether it is generated
 _PARTS = re.compile(r"(\{\{.*?\}\}|\{%.*?%\})", re.S)
-_TOKENS = re.compile(r"""\s*(?:("(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*')|([A-Za-z_]\w*)|(==|!=|[+|.()]))""")
+_TOKENS = re.compile(r"""\s*(?:("(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*')|([A-Za-z_]\w*)|(==|!=|[][+|.()]))""")
+_LOOP_FIELDS = ("index", "index0", "first", "last")
 _ESCAPES = {"n": "\n", "t": "\t", "r": "\r"}
 
 
@@ -73,15 +76,24 @@ class _Expression:
                 raise TemplateError("missing )")
             return tree
         if token[:1] in ("'", '"'):
-            return ("text", re.sub(r"\\(.)", lambda m: _ESCAPES.get(m[1], m[1]), token[1:-1], flags=re.S))
+            return ("text", _unquoted(token))
         if not token.isidentifier():
             raise TemplateError(f"expected a value, not {token!r}")
         tree = ("name", token)
-        while self.accept("."):
-            tree = ("field", tree, self.next())
+        while opened := self.accept(".", "["):
+            field = self.next()
+            if not (field.isidentifier() if opened == "." else field[:1] in ("'", '"') and self.accept("]")):
+                raise TemplateError(f"expected a field, not {field!r}")
+            tree = ("field", tree, field if opened == "." else _unquoted(field))
+            if tree[1] == ("name", "loop") and tree[2] not in _LOOP_FIELDS:
+                raise TemplateError(f"loop has no {tree[2]!r}")
         return tree
 
 
+def _unquoted(token: str) -> str:
+    return re.sub(r"\\(.)", lambda m: _ESCAPES.get(m[1], m[1]), token[1:-1], flags=re.S)
+
+
 _OPERATIONS: dict[str, Callable] = {
     "==": lambda a, b: a == b,
     "!=": lambda a, b: a != b,
@@ -125,8 +137,16 @@ def _value(tree: tuple, filters: Mapping[str, Callable]) -> Callable[[dict], obj
     return lambda scope: _OPERATIONS[kind](*(f(scope) for f in operands))
 
 
-def _parse(parts: list[str], closers: tuple[str, ...]) -> tuple[list[tuple], str]:
-    """Statements up to one of ``closers``, and which one it was."""
+def _condition(test: str, parts: list[str]) -> list[tuple]:
+    """The branches of an ``if`` or ``elif``; only one if its test is constant."""
+    tree = _Expression(test).whole()
+    then, closer, rest = _parse(parts, ("elif", "else", "endif"))
+    other = _condition(rest, parts) if closer == "elif" else _parse(parts, ("endif",))[0] if closer == "else" else []
+    return (then if tree[1] else other) if tree[0] == "text" else [("if", tree, then, other)]
+
+
+def _parse(parts: list[str], closers: tuple[str, ...]) -> tuple[list[tuple], str, str]:
+    """Statements up to one of ``closers``, which one it was, and what stands behind its word."""
     body: list[tuple] = []
     while parts:
         part = parts.pop(0)
@@ -135,17 +155,14 @@ def _parse(parts: list[str], closers: tuple[str, ...]) -> tuple[list[tuple], str
         elif part.startswith("{%"):
             word, _, rest = part[2:-2].strip().partition(" ")
             if word in closers:
-                return body, word
+                return body, word, rest
             if word == "for":
                 name, found, source = rest.partition(" in ")
                 if not found or not name.strip().isidentifier():
                     raise TemplateError(f"can't read {part!r}")
                 body.append(("for", name.strip(), _Expression(source).whole(), _parse(parts, ("endfor",))[0]))
             elif word == "if":
-                then, closer = _parse(parts, ("else", "endif"))
-                other = _parse(parts, ("endif",))[0] if closer == "else" else []
-                test = _Expression(rest).whole()
-                body += (then if test[1] else other) if test[0] == "text" else [("if", test, then, other)]
+                body += _condition(rest, parts)
             elif word == "generation":
                 body.append(("generation", _parse(parts, ("endgeneration",))[0]))
             else:
@@ -154,7 +171,7 @@ def _parse(parts: list[str], closers: tuple[str, ...]) -> tuple[list[tuple], str
             body.append(("insert", ("text", part)))
     if closers:
         raise TemplateError(f"missing {closers[-1]}")
-    return body, ""
+    return body, "", ""
 
 
 def _joined(body: list[tuple]) -> list[tuple]:
@@ -168,6 +185,17 @@ def _joined(body: list[tuple]) -> list[tuple]:
     return out
 
 
+def _rounds(items: Iterable) -> Iterator[tuple[object, dict]]:
+    """Each item with what ``loop`` says about it; one item is read ahead."""
+    rest = iter(items)
+    item = next(rest, rest)
+    index = 0
+    while item is not rest:
+        following = next(rest, rest)
+        yield item, {"index": index + 1, "index0": index, "first": index == 0, "last": following is rest}
+        item, index = following, index + 1
+
+
 def _block(body: list[tuple], filters: Mapping[str, Callable], generated: bool) -> Callable[[dict], Iterator[Piece]]:
     steps: list[Callable[[dict], Iterator[Piece]]] = []
     for kind, *parts in _joined(body):
@@ -180,7 +208,7 @@ def _block(body: list[tuple], filters: Mapping[str, Callable], generated: bool)
             steps.append(lambda scope, test=test, then=then, other=other: (then if test(scope) else other)(scope))
         else:
             items, inner = _value(parts[1], filters), _block(parts[2], filters, generated)
-            steps.append(lambda scope, name=parts[0], items=items, inner=inner: (p for x in items(scope) for p in inner(scope | {name: x})))
+            steps.append(lambda scope, name=parts[0], items=items, inner=inner: (p for x, loop in _rounds(items(scope)) for p in inner(scope | {"loop": loop, name: x})))
 
     def run(scope: dict) -> Iterator[Piece]:
         for step in steps:
@@ -191,5 +219,6 @@ def _block(body: list[tuple], filters: Mapping[str, Callable], generated: bool)
 
 def compiled(template: str, filters: Mapping[str, Callable[[str], str]]) -> Callable[[Iterable[Mapping]], Iterator[Piece]]:
     """A function from messages to pieces of text, made one message at a time."""
+    template = re.sub(r"-([%}]\})\s*", r"\1", re.sub(r"\s*(\{[{%])-", r"\1", template))
     render = _block(_parse(_PARTS.split(template), ())[0], filters, False)
     return lambda messages: render({"messages": messages})

@@ -22,7 +22,26 @@ def test_language():
     assert render("{{ messages.__class__ }}{{ messages.append }}", []) == ""
 
 
-@pytest.mark.parametrize("broken", ["{{ 1 }}", "{% for x %}{% endfor %}", "{% if 'a' %}", "{{ a | nothing }}", "{{ a() }}", "{% import os %}"])
+def test_common_chat_templates():
+    turns = [{"role": "system", "content": " s "}, {"role": "user", "content": "u"}, {"role": "assistant", "content": "a"}]
+    chatml = (
+        "{% for message in messages %}{{'<|im_start|>' + message['role'] + '\\n' + message['content'] + '<|im_end|>' + '\\n'}}{% endfor %}"
+        "{% if add_generation_prompt %}{{ '<|im_start|>assistant\\n' }}{% endif %}"
+    )
+    assert render(chatml, turns) == "".join(f"<|im_start|>{t['role']}\n{t['content']}<|im_end|>\n" for t in turns)
+    branches = """
+    {%- for m in messages -%}
+        {%- if m['role'] == 'user' -%} U
+        {%- elif m["role"] == 'assistant' -%} A
+        {%- else -%} S {%- endif -%}
+        {{- loop.index0 }}{% if not loop.last %}, {% endif %}
+    {%- endfor %}."""
+    assert render(branches, turns) == "S0, U1, A2."
+    assert render("{% for m in messages %}{% if loop.first %}<{% endif %}{{ loop.index }}{% endfor %}", turns) == "<123"
+    assert render("{% for m in messages %}{{ loop.index }}{% endfor %}") == ""
+
+
+@pytest.mark.parametrize("broken", ["{{ loop.previtem }}", "{{ a[0] }}", "{{ a['b' }}", "{{ a. }}", "{% if a %}{% elif %}{% endif %}", "{% elif a %}", "{{ 1 }}", "{% for x %}{% endfor %}", "{% if 'a' %}", "{{ a | nothing }}", "{{ a() }}", "{% import os %}"])
 def test_what_is_refused(broken):
     with pytest.raises(TemplateError):
         render(broken)
@@ -46,4 +65,6 @@ def test_conversations_read_back(spark, monkeypatch, part_chars):
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         expected[c] = (len(own), digest("".join(f"{r}\n{t}\n" for r, t in own)), len(learned), digest(learned))
     assert out == expected
+    reordered = chat.formatted(turns).repartition(3, "part", "text")
+    assert {r.conv_id: tuple(r)[1:5] for r in chat.read_back(reordered).collect()} == expected
     assert chat.read_back(chat.formatted(turns.where("false"))).count() == 0

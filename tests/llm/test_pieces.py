@@ -68,6 +68,18 @@ def test_long_words_are_cut_only_where_no_piece_reaches_across(vocabulary):
     assert np.allclose(apart, language.word_scores(whole, vocabulary, logs))
 
 
+def test_long_words_alone_give_the_same_as_in_groups(vocabulary, monkeypatch):
+    # Made-up words, also with characters that no piece holds.
+    words = ["x" * 300, "=-" * 150, ("unbelievable" * 25), "".join(random.Random(3).choices("abtheingß日\U0010fffe", k=300)), pieces._TYPED_SPACE * 300]
+    logs = np.log(np.random.default_rng(5).random((vocabulary.size + 1, 3)) * 1e-6)
+    together = [ids.tolist() for ids in pieces.segmented(words, vocabulary)]
+    scores = language.word_scores(words, vocabulary, logs)
+    monkeypatch.setattr(pieces, "ALONE", 10)
+    monkeypatch.setattr(language, "ALONE", 10)
+    assert [ids.tolist() for ids in pieces.segmented(words, vocabulary)] == together
+    assert np.allclose(language.word_scores(words, vocabulary, logs), scores, rtol=1e-12)
+
+
 def test_word_score_sums_all_segmentations(vocabulary):
     rng = np.random.default_rng(1)
     logs = np.log(rng.random((vocabulary.size + 1, 2)))
