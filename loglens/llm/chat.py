@@ -100,12 +100,13 @@ def formatted(turns: DataFrame, template: str = TEMPLATE) -> DataFrame:
     return rows.sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text").mapInArrow(run, _FORMATTED)
 
 
-def read_back(texts: DataFrame) -> DataFrame:
+def read_back(texts: DataFrame, in_order: bool = False) -> DataFrame:
     """Digests of the turns and of the learned text, read from :func:`formatted` output.
 
     ``turns_sha256`` covers role, line end, text and line end of every turn,
     ``loss_sha256`` all text under the loss mask, both unescaped. ``texts`` may have been stored
-    meanwhile, in any order.
+    meanwhile, in any order. ``in_order`` saves sorting them again; it is meant for texts
+    straight from :func:`formatted`, whose tasks keep a conversation's parts in order.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,5 +133,7 @@ def read_back(texts: DataFrame) -> DataFrame:
 
         yield from _in_batches(conversations(), _READ, lambda row: 200)
 
-    parts = texts.select("conv_id", "part", "text", "loss").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    parts = texts.select("conv_id", "part", "text", "loss")
+    if not in_order:
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return parts.mapInArrow(run, _READ)

@@ -57,7 +57,7 @@ def test_conversations_read_back(spark, monkeypatch, part_chars):
     rows += [(50, 0, None, None), (51, 0, "assistant", None), (51, 0, "assistant", "twice"), (51, 0, "assistant", "twice")]
     shuffled = rng.sample(rows, len(rows))
     turns = spark.createDataFrame([(*r, 1) for r in shuffled], "conv_id long, turn long, role string, text string, part int")
-    out = {r.conv_id: tuple(r)[1:5] for r in chat.read_back(chat.formatted(turns)).collect()}
+    out = {r.conv_id: tuple(r)[1:5] for r in chat.read_back(chat.formatted(turns), in_order=True).collect()}
     expected = {}
     for c in {r[0] for r in rows}:
         own = [(r or "", t or "") for _, _, r, t in sorted((r for r in rows if r[0] == c), key=lambda r: (r[1], r[2] or "", r[3] or ""))]
