@@ -211,8 +211,10 @@ def migrate_counters(store: counters.CounterStore, puts: DataFrame, deltas: Data
 
 
 def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cell writes applied so that the last write of each cell wins."""
-    return cells.latest_cells(spark.read.parquet(table_path(data_dir, "cell_puts")))
+    """Cell writes applied to a cell store, in which the last write of each cell wins."""
+    store = cells.CellStore(spark, fresh_dir(spark, "cells"))
+    store.merge(spark.read.parquet(table_path(data_dir, "cell_puts")))
+    return store.read()
 
 
 def observed_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,10 +246,10 @@ def points_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_downsample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summaries of points past their retention, stored before those points are dropped."""
-    stored = _stored_points(spark, data_dir)
-    expired = points.past_retention(stored, RETENTION_AS_OF, RETENTION)
+    held = _stored_points(spark, data_dir)
+    expired = points.past_retention(held, RETENTION_AS_OF, RETENTION)
     summaries = stored(points.daily_summaries(expired), "points-daily")
-    kept = points.within_retention(stored, RETENTION_AS_OF, RETENTION)
+    kept = points.within_retention(held, RETENTION_AS_OF, RETENTION)
     points.write_points(kept, fresh_dir(spark, "points-retained"), grouped=True)
     return summaries
 

@@ -88,6 +88,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` and those above it, where they are missing."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder (empty if absent)."""
     fs, hpath = _hadoop_path(spark, path)
