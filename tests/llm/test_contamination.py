@@ -44,6 +44,17 @@ def test_hits_equal_brute_force(spark, block_chars):
     assert out == {d: brute_force(t, known) for d, t in docs}
 
 
+def test_a_large_benchmark_meets_very_long_and_empty_texts(spark):
+    rng = random.Random(5)
+    item = " ".join(f"q{rng.randrange(900)}" for _ in range(25_000))
+    docs = [(1, item), (2, "a b " + item[50_000:50_300]), (3, ""), (4, None), (5, "x " * 15), (6, "Yes")]
+    items = [(7, item), (8, item[:90]), (9, "yes"), (10, "x " * 11)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in benchmark_hits(frame, bench, block_chars=100).collect()}
+    assert found == {d: brute_force(t, items) for d, t in docs}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     some = spark.createDataFrame([(1, 1, "a b c")], "doc_id long, item_id long, text string")
