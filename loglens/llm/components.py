@@ -12,6 +12,7 @@ def _contracted(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Link the neighbours of every node to the smallest of them and itself."""
     both = edges if not larger_only else edges.union(edges.select("b", "a"))
     least = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root"))
+    least = written(least, "roots")  # joined as a plain table, so that Spark can split the links of a hot root
     moved = both.join(least, both.a == least.node)
     if larger_only:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
