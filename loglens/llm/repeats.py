@@ -231,15 +231,15 @@ def _scan_edges(min_bytes: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
-        size = 0
+        size = carried = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > _EDGE_BLOCK_BYTES:
+                if size > max(_EDGE_BLOCK_BYTES, carried):  # what is carried on is sorted again only with as much new text
                     out, owners = repeats(rows)
                     if out:
                         yield out
                     rows = [r for i, r in enumerate(rows) if i in owners and r[0] == row[0]]
-                    size = sum(len(r[3]) for r in rows) // 2
+                    size, carried = 0, sum(len(r[3]) for r in rows)
                 rows.append(row)
                 size += len(row[3])
         out, _ = repeats(rows)

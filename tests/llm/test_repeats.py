@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from loglens.llm import repeats
@@ -67,3 +68,18 @@ def test_rows_with_one_id_do_not_remove_each_other(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.without_repeats(docs).count() == 0
+
+
+def test_one_passage_in_many_surroundings_is_scanned_a_few_times_only(monkeypatch):
+    rng, scanned, real = random.Random(1), [], repeats.maximal_repeats
+    monkeypatch.setattr(repeats, "_EDGE_BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(repeats, "maximal_repeats", lambda texts, n: scanned.extend(map(len, texts)) or real(texts, n))
+    text = lambda n: bytes(rng.choices(range(97, 123), k=n))
+    passage = text(90)
+    bodies = [text(15) + passage + text(15) for _ in range(400)]
+    bodies[399] = bodies[0]
+    columns = [pa.array(c) for c in ([7] * 400, list(range(400)), [0] * 400, bodies)]
+    edges = pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "body"])
+    found = [row for out in repeats._scan_edges(100)(iter([edges])) for row in out.to_pylist()]
+    assert found == [{"doc_id": 399, "start": 0, "n_bytes": 120, "first_doc_id": 0, "first_start": 0}]
+    assert sum(scanned) < 4 * 400 * 120
