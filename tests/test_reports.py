@@ -95,3 +95,13 @@ def test_daily_summaries_skip_what_is_missing(spark):
     assert {tuple(r) for r in points.daily_summaries(table).collect()} == {
         ("m\\=1,a=1\\,2,b=x\\ y", day, 2, 1, 0.5, 0.5, 0.5), ("m\\=1", day, 2, 4, 2.0, 2.0, 2.0)
     }
+
+
+def test_a_repair_corrects_totals_of_many_batches_in_few_folders(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="counters-"), "store")
+    store = counters.CounterStore(spark, path)
+    store.write_batches(spark.range(300).selectExpr("'course' AS counter", "'20260301_3' AS row_key", "1L AS delta", "'run' AS run_id", "id AS batch_id"))
+    log = _messages(spark, [_click("a", "10:00:00", 3, "-")])
+    assert [tuple(r) for r in repair_counters(store, log, "repair", 0).collect()] == [("course", "20260301_3", 300, 1, -299)]
+    assert [tuple(r) for r in store.totals().collect()] == [("course", "20260301_3", 1)]
+    assert sum(len(folders) for _, folders, _ in os.walk(path)) < 10
