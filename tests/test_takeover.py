@@ -93,3 +93,15 @@ def test_old_counts_open_the_new_counters(spark):
         assert {tuple(r) for r in migrate_counters(store, cells, deltas, cutover).collect()} == {
             ("course", "a", 7, 3, 10), ("course", "b", 0, 2, 2), ("search", "a", 0, 0, 0)
         }
+
+
+def test_many_increments_after_the_cutover_make_few_folders(spark):
+    cutover = dt.datetime(2026, 3, 8, tzinfo=UTC)
+    cells = spark.createDataFrame([], "put_id BIGINT, table_name STRING, rowkey STRING, cf STRING, qualifier STRING, value STRING, version BIGINT")
+    deltas = spark.range(300).selectExpr(
+        "'r' AS run_id", "id AS batch_id", "1 AS attempt", "'course' AS counter", "'a' AS row_key", "2L AS delta", "timestamp'2026-03-09 00:00:00' AS written_at"
+    )
+    path = _folder("store")
+    for _ in range(2):
+        assert [tuple(r) for r in migrate_counters(CounterStore(spark, path), cells, deltas, cutover).collect()] == [("course", "a", 0, 600, 600)]
+    assert sum(len(folders) for _, folders, _ in os.walk(path)) < 20
