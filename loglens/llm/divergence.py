@@ -1,56 +1,95 @@
 """How far the sources of a corpus differ in their vocabulary, language by language.
 
-A count vectorizer turns every document into an exact sparse vector of the corpus's
-frequent terms. One vectorizer serves all languages, so texts are not read once for each:
-a term frequent in a language is frequent in the corpus, and each language then keeps
-those in enough of its own documents. The vectors are summed by source, and sources are
-compared by the triangular discrimination of their smoothed term shares, in whole
-numbers: with shares ``p`` and ``q`` in billionths, a term adds ``floor((p - q)^2 / (p + q))``.
+Every task counts the terms of its documents by language and source, and one shuffle by
+language and term brings the counts together. There a language keeps the terms that
+enough of its documents have. Sources are compared by the triangular discrimination of
+their smoothed term shares, in whole numbers: with shares ``p`` and ``q`` in billionths,
+a term adds ``floor((p - q)^2 / (p + q))``.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.tables import written
+from loglens.llm.textblocks import blocks
 
 UNIT = 1_000_000_000
-_BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_EVERY_TERM = (1 << 31) - 1
 _BLOCK_CELLS = 1 << 20
-
-
-def _terms(text: Column) -> Column:
-    """The text's terms, and at least one empty term, which gives every document an entry."""
-    return F.split(F.translate(F.concat(F.lit(" "), text), string.ascii_uppercase, string.ascii_lowercase), _BETWEEN_TERMS)
-
-
-def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """``lang, source, id, n, docs`` of every source's terms, and ``id, term`` of the vocabulary.
-
-    ``n`` counts a term's occurrences and ``docs`` the documents with it. The vocabulary has
-    all terms in at least ``min_docs`` documents of the corpus. A row with a null ``id``
-    stands for each source, whether or not it has such terms.
+_TEXT_BYTES = 1 << 23  # text whose terms a task counts at once
+_COUNTS = "lang string, source string, term string, n long, docs long"
+_LETTERS = string.ascii_letters.encode() + bytes(range(128, 256))
+_LOWERED = bytes(b + 32 if 65 <= b <= 90 else b if b in _LETTERS else 32 for b in range(256))  # a space for all but letters
+
+
+def _terms(data: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Where each term of a block starts, and the lower-cased terms."""
+    data = np.frombuffer(data.tobytes().translate(_LOWERED), np.uint8)
+    inside = data != 32
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    return starts, pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
+
+
+def _counted(docs: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The terms of each language and source, and a row without a term for each of them."""
+    groups = docs.select(["lang", "source"]).group_by(["lang", "source"], use_threads=False).aggregate([])
+    names = {pair: i for i, pair in enumerate(zip(*(c.to_pylist() for c in groups.columns)))}
+    group = np.array([names[pair] for pair in zip(docs["lang"].to_pylist(), docs["source"].to_pylist())], np.int64)
+    langs, sources = (groups[c].combine_chunks().cast(pa.string()) for c in ("lang", "source"))
+    none = pa.array(np.zeros(len(langs), np.int64))
+    yield pa.RecordBatch.from_arrays([langs, sources, pa.nulls(len(langs), pa.string()), none, none], ["lang", "source", "term", "n", "docs"])
+    for row, data, texts in blocks(docs["text"], limit=_TEXT_BYTES):
+        starts, terms = _terms(data)
+        if not len(starts):
+            continue
+        coded = terms.dictionary_encode()
+        size, code = len(coded.dictionary), np.asarray(coded.indices)
+        doc = np.searchsorted(texts, starts, "right") - 1 + row
+        found, n = np.unique(group[doc] * size + code, return_counts=True)
+        in_docs = np.unique(doc * size + code)
+        _, n_docs = np.unique(group[in_docs // size] * size + in_docs % size, return_counts=True)
+        of = pa.array(found // size)
+        columns = [langs.take(of), sources.take(of), coded.dictionary.take(pa.array(found % size)).cast(pa.string()), pa.array(n), pa.array(n_docs)]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+
+
+def _counted_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= _TEXT_BYTES:
+            yield from _counted(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield from _counted(pa.Table.from_batches(held))
+
+
+def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
+    """``lang, source, term, n, id, lang_n, leads`` of the terms in at least ``min_docs`` documents of a language.
+
+    ``n`` counts a term's occurrences in the source and ``lang_n`` those in the language.
+    ``id`` is a number for the language's term, and ``leads`` marks one of its rows. A row
+    with a null ``term`` stands for each source, whether or not it has such terms.
     """
-    prepared = docs.select("lang", "source", _terms(F.col("text")).alias("terms"))
-    if len(docs.limit(min_docs).select("lang").collect()) < min_docs:
-        model = CountVectorizerModel.from_vocabulary([""], inputCol="terms", outputCol="vector")
-    else:
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=_EVERY_TERM).fit(prepared)
-    vocabulary = model.vocabulary
-    vector = F.unwrap_udt("vector")
-    entries = model.transform(prepared).select("lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("id"), vector["values"].alias("n"))))
-    summed = entries.groupBy("lang", "source", "id").agg(F.sum(F.col("n").cast("long")).alias("n"), F.count("*").alias("docs"))
-    ids = F.when(F.col("id") != vocabulary.index(""), F.col("id"))
-    terms = docs.sparkSession.createDataFrame(pa.table({"id": np.arange(len(vocabulary), dtype=np.int32), "term": vocabulary}))
-    return written(summed.withColumn("id", ids), "term-counts"), terms
+    parts = docs.select("lang", "source", "text").mapInArrow(_counted_texts, _COUNTS).repartition("lang", "term")
+    summed = parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    of_term = Window.partitionBy("lang", "term")
+    rows = summed.withColumn("row", F.monotonically_increasing_id()).select(
+        "lang", "source", "term", "n", "row", *[f(c).over(of_term).alias(a) for f, c, a in ((F.min, "row", "id"), (F.sum, "n", "lang_n"), (F.sum, "docs", "lang_docs"))]
+    )
+    kept = rows.where(F.col("term").isNull() | (F.col("lang_docs") >= min_docs))
+    leads = (F.col("term").isNotNull() & (F.col("row") == F.col("id"))).alias("leads")
+    return written(kept.select("lang", "source", "term", "n", "id", "lang_n", leads), "term-counts")
 
 
 def _whole(a: Column, b: Column) -> Column:
@@ -118,7 +157,7 @@ def _pairs(groups: DataFrame, cells: DataFrame) -> DataFrame:
     n_groups, n_terms = groups.groupBy("lang").agg(F.count("*").alias("n"), F.max("size").alias("size")).agg(F.max("n"), F.sum("size")).first()
     blocks = 1 + (n_groups or 0) * (n_terms or 0) // _BLOCK_CELLS
     block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    marks = groups.select("lang", block.alias("block"), "source", F.lit(None).cast("int").alias("id"), F.col("absent").alias("p"))
+    marks = groups.select("lang", block.alias("block"), "source", F.lit(None).cast("long").alias("id"), F.col("absent").alias("p"))
     rows = marks.union(cells.select("lang", (F.col("id") % blocks).cast("int"), "source", "id", "p"))
     parts = rows.groupBy("lang", "block").applyInPandas(_compared, "lang string, source string, item string, value long, seen long")
     summed = parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen"))
@@ -142,22 +181,18 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     where the language has no frequent terms. Part ``term`` ranks up to ``top_terms`` terms
     that the source uses more than its language does. Ranks start at 1 with the largest
     value; equal values are in the order of their bytes. Without documents there are no rows.
-
-    The vocabulary of frequent terms is held on the driver and by every executor.
     """
     filled = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts, terms = term_counts(filled, min_docs)
-    frequent = counts.where("id IS NOT NULL").groupBy("lang", "id").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    found = written(counts.drop("docs").join(frequent.drop("docs"), ["lang", "id"]), "frequent-terms")
-    sizes = frequent.groupBy("lang").agg(F.count("*").alias("size"), F.sum("lang_n").alias("lang_total"))
-    totals = found.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = counts.where("id IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
-    groups = written(groups.fillna(0).withColumn("absent", _share(F.lit(0), F.col("total"))), "source-sizes")
+    counts = term_counts(filled, min_docs)
+    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count_if("leads").alias("leading"))
+    of_lang = Window.partitionBy("lang")
+    groups = totals.select("lang", "source", "total", F.sum("leading").over(of_lang).alias("size"), F.sum("total").over(of_lang).alias("lang_total"))
+    groups = written(groups.withColumn("absent", _share(F.lit(0), F.col("total"))), "source-sizes")
 
     shares = _share(F.col("n"), F.col("total")).alias("p"), _share(F.col("lang_n"), F.col("lang_total")).alias("q")
-    cells = found.join(groups, ["lang", "source"]).select("lang", "source", "id", *shares)
+    cells = counts.where("term IS NOT NULL").join(groups, ["lang", "source"]).select("lang", "source", "term", "id", *shares)
     p, q = F.col("p"), F.col("q")
-    above = cells.where(p > q).join(terms, "id")
+    above = cells.where(p > q)
     value = _whole((p - q) * (p - q), p + q)
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")).alias("rank")
     own = above.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), value.alias("value"))

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from loglens.llm import divergence, jobs
 from loglens.llm.divergence import source_divergence
 
@@ -63,3 +65,17 @@ def test_few_or_no_documents(spark):
 def test_sample_documents(spark, odd):
     rows = [tuple(r) for r in spark.read.parquet(f"{odd}/documents.parquet").select("text", "lang", "source").collect()]
     assert sorted(tuple(r) for r in jobs.source_vocabulary(spark, odd).collect()) == by_hand(rows, 10)
+
+
+def test_texts_are_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    rows = [(f"word{i % 3} of", "en", f"s{i % 2}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    docs = docs.withColumn("text", F.udf(read, "string")("text"))
+    assert sorted(tuple(r) for r in source_divergence(docs).collect()) == by_hand(rows, 10)
+    assert reads.value == len(rows)
