@@ -34,7 +34,7 @@ from loglens.operators import logs as lg
 from loglens.operators import offsets as off
 from loglens.operators import words as wd
 from loglens.operators.counters import CounterStore
-from loglens.session import ANY_AGE, stream_source_path
+from loglens.session import ANY_AGE, list_children, make_folder, stream_source_path
 from loglens.sources.ledger import LedgerStore
 from loglens.sources.messages import (
     MESSAGE_KEY,
@@ -142,9 +142,10 @@ def service_log_metrics_job(
     ``<out>/quarantine``), keep levels exactly ``ERROR`` or ``WARN``, count
     per one-minute interval of arrival, then store the counts by UTC day under
     ``<out>/counts``. The line-protocol text lies under ``<out>/lines``, by UTC
-    day, too: a batch that adds to a day replaces that day's lines, so a minute read
-    in several batches has one line with its full count. Other days are not read. A
-    micro-batch without such lines writes nothing.
+    day, too: new counts replace their day's lines, so a minute read in several
+    batches has one line with its full count. Other days are not read. A job that
+    runs on does so after every micro-batch. One that reads what is available does
+    so once at its end, also for batches of a run that was stopped before.
     """
     stream = stream_messages(spark, source) if isinstance(source, str) else source
     handled = HandledOffsets(spark, checkpoint)
@@ -152,26 +153,37 @@ def service_log_metrics_job(
     rejects = BatchOutputs(
         spark, posixpath.join(out_path, "quarantine"), REJECT_SCHEMA
     )
+    lines_path, exported_path = posixpath.join(out_path, "lines"), posixpath.join(out_path, "exported")
+    done = [int(n[9:]) for n in list_children(spark, exported_path) if n.startswith("batch_id=")]
+    pending = max(done, default=-1) + 1  # the first batch whose counts the lines may lack
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        nonlocal pending
+        pending = min(pending, batch_id)  # a batch may be run again
         parsed = lg.parse_service_logs(batch).select(*MESSAGE_KEY, "timestamp", *lg.COUNTED_COLUMNS, "reject_reason").persist()
         try:
             rows = handled.new_only(parsed, batch_id)
             bad = rows.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason")
             rejects.write(distinct_messages(bad), batch_id)
             good = distinct_messages(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"))
-            counts = lg.level_counts(lg.alert_rows(good), batch_seconds).select("*", _count_day()).persist()
-            try:
-                days = [r.day for r in counts.select("day").distinct().collect()]
-                if days:
-                    counts_out.write(counts, batch_id)
-                    write_metric_lines(counts_out, days, posixpath.join(out_path, "lines"))
-            finally:
-                counts.unpersist()
+            counts_out.write(lg.level_counts(lg.alert_rows(good), batch_seconds).select("*", _count_day()), batch_id)
         finally:
             parsed.unpersist()
+        if processing_time:
+            export()
+            pending = batch_id + 1
+
+    def export() -> int:
+        days, last = counts_out.days_since(pending)
+        if days:
+            write_metric_lines(counts_out, days, lines_path)
+        return last
 
     run_stream(stream, process, checkpoint, processing_time=processing_time)
+    if not processing_time:
+        last = export()
+        if last >= pending:
+            make_folder(spark, posixpath.join(exported_path, f"batch_id={last}"))
     return counts_out
 
 

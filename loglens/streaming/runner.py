@@ -119,6 +119,17 @@ class DailyOutputs:
         rows = df.withColumn("batch_id", F.lit(batch_id)).repartition("day")
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.path)
 
+    def days_since(self, batch_id: int) -> tuple[list[str], int]:
+        """Days with rows of batch ``batch_id`` or later ones, and the last batch that has any (-1 if none has)."""
+        days, last = [], -1
+        for name in list_children(self.spark, self.path):
+            if name.startswith("day="):
+                batches = [int(n[9:]) for n in list_children(self.spark, posixpath.join(self.path, name)) if n.startswith("batch_id=")]
+                last = max(last, *batches, -1)
+                if max(batches, default=-1) >= batch_id:
+                    days.append(name[4:])
+        return sorted(days), last
+
     def read(self, days: list[str] | None = None) -> DataFrame:
         """The rows of all batches, or only those of some days, whose folders alone are listed."""
         if not path_exists(self.spark, self.path):

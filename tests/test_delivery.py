@@ -67,6 +67,28 @@ def test_a_minute_in_two_files_one_of_them_old_gives_one_line(spark, work):
     assert lines == [f"logtype_count,host_service_logtype=h1_svc_{level} count={n}" for level, n in expected]
 
 
+def test_a_backlog_writes_its_lines_once_also_after_a_stop(spark, work, monkeypatch):
+    src, out, checkpoint = (os.path.join(work, n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    for i in range(3):
+        write_logs(os.path.join(src, f"{i}.parquet"), [(i, 0, "ERROR")], age=10 - i)
+    run = lambda: jobs.service_log_metrics_job(spark, jobs.stream_messages(spark, src, max_files_per_trigger=1), out, checkpoint)
+    calls, write = [], jobs.write_metric_lines
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "write_metric_lines", stopped)
+    with pytest.raises(RuntimeError):
+        run()
+    monkeypatch.setattr(jobs, "write_metric_lines", lambda *args: (calls.append(args[1]), write(*args)))
+    for _ in range(2):
+        run()
+    assert calls == [["2026-03-01"]]
+    lines = [r.value for r in spark.read.text(os.path.join(out, "lines")).select("value").collect()]
+    assert lines == ["logtype_count,host_service_logtype=h1_svc_ERROR count=3"]
+
+
 @pytest.mark.parametrize("query,table", [(clicks.click_parse, "access_log"), (clicks.click_parse_alt, "access_log_b"), (logs.log_parse, "service_log")])
 def test_accepted_and_rejected_messages_are_all_messages(spark, odd, work, query, table):
     path = os.path.join(work, "parsed")

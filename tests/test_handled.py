@@ -61,6 +61,16 @@ def test_a_thousand_adjoining_batches_are_one_range(spark):
     assert ranges(joined_ranges(spark.createDataFrame(batches, handled.RANGES))) == [("t", 0, 0, 9999), ("t", 1, 0, 9999)]
 
 
+@pytest.mark.parametrize("few", [handled.FEW_RANGES, 1, 0])
+def test_few_and_many_ranges_are_compared_alike(spark, work, monkeypatch, few):
+    monkeypatch.setattr(handled, "FEW_RANGES", few)
+    record = HandledOffsets(spark, os.path.join(work, "ck"))
+    batches = [[("a", 0, 1), ("a", 0, 2), ("b", 0, 2)], [("a", 0, 2), ("a", 1, 2), ("a", 0, 3)], [("b", 0, 2), ("b", 0, 9), ("a", 0, 1)]]
+    new = [sorted((r.topic, r.partition, r.offset) for r in record.new_only(log(spark, rows), n).collect()) for n, rows in enumerate(batches)]
+    assert new == [batches[0], [("a", 0, 3), ("a", 1, 2)], [("b", 0, 9)]]
+    assert ranges(record.ranges()) == [("a", 0, 1, 3), ("a", 1, 2, 2), ("b", 0, 2, 2), ("b", 0, 9, 9)]
+
+
 def test_late_copies_replays_and_restarts(spark, work, monkeypatch):
     monkeypatch.setattr(handled, "KEPT_BATCHES", 2)
     batches = [range(0, 10), range(10, 20), [3, 20, 21], range(22, 30), [5, 29, 40]]
