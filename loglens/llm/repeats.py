@@ -18,8 +18,9 @@ reach, so the work is narrowed first, without losing a repeat:
    with all its occurrences.
 
 A passage in very many different surroundings would put as many edges under one
-anchor. Beyond ``EDGES_PER_ANCHOR`` they are dealt out by the window's own bytes
-instead, where all but the first occurrence can be let go while reading.
+anchor. Beyond ``EDGES_PER_ANCHOR`` they are cut into single windows, which meet by
+the hash of their own bytes, as whole runs do in step 2. Windows that a task knows
+already are settled before that, as one row for each stretch.
 """
 
 from __future__ import annotations
@@ -115,6 +116,38 @@ def _runs_of_texts(min_bytes: int, anchor_bytes: int):
     return run
 
 
+def _windows_of_edges(min_bytes: int):
+    """Single windows of edges as runs; stretches with an earlier copy in the task are settled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Known()
+        for batch in batches:
+            anchors, ids, begins = (np.asarray(batch.column(i)) for i in range(3))
+            for row, data, starts in blocks(batch.column(3)):
+                if len(data) <= min_bytes:
+                    continue
+                window = RangeHash(data).windows(min_bytes)
+                at = np.arange(len(window))
+                text = np.searchsorted(starts, at, "right") - 1
+                inside = at + min_bytes < starts[np.minimum(text + 1, len(starts) - 1)]
+                window, at, text = window[inside], at[inside], text[inside]
+                anchor, doc, start = anchors[row + text], ids[row + text], begins[row + text] + at - starts[text]
+                again, of_doc, of_start = known.later_copies(mixed(window ^ mixed(anchor.view(np.uint64))), doc, start)
+                alone = np.ones(len(window), bool)
+                alone[again] = False
+                yield _batch(_RUNS, window[alone].view(np.int64), anchor[alone], doc[alone], start[alone], np.ones(int(alone.sum()), np.int64))
+                if len(again):
+                    rank = np.argsort(again)
+                    again, of_doc, of_start = again[rank], of_doc[rank], of_start[rank]
+                    goes_on = (np.diff(at[again]) == 1) & (np.diff(of_doc) == 0) & (np.diff(of_start) == 1)
+                    first = np.flatnonzero(np.append(True, ~goes_on))
+                    n, kept = np.diff(np.append(first, len(again))), again[first]
+                    spread = window[kept].view(np.int64) + doc[kept] * 0x9E3779B1
+                    yield _batch(_RUNS, spread, of_doc[first], doc[kept], start[kept], -((of_start[first] << _PLACE_BITS) | n))
+
+    return run
+
+
 def _settle(min_bytes: int):
     """Runs sorted by anchor, content and position: repeats, and (with an anchor) edges."""
 
@@ -249,6 +282,12 @@ def _scan_edges(min_bytes: int):
     return run
 
 
+def _met(runs: DataFrame, min_bytes: int) -> DataFrame:
+    """Runs brought together by anchor: repeats, and (with an anchor) edges."""
+    by_anchor = runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start")
+    return by_anchor.mapInArrow(_settle(min_bytes), _SETTLED)
+
+
 def repeated_passages(docs: DataFrame, min_bytes: int = 100, anchor_bytes: int = 40) -> DataFrame:
     """Later occurrences of every passage of at least ``min_bytes`` UTF-8 bytes.
 
@@ -264,8 +303,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100, anchor_bytes: int =
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     runs = texts.mapInArrow(_runs_of_texts(min_bytes, anchor_bytes), _RUNS)
-    by_anchor = runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start")
-    settled = written(by_anchor.mapInArrow(_settle(min_bytes), _SETTLED), "runs")
+    settled = written(_met(runs, min_bytes), "runs")
 
     edges = settled.where("anchor IS NOT NULL")
     crowded = edges.groupBy("anchor").count().where(F.col("count") > EDGES_PER_ANCHOR).select("anchor", F.lit(True).alias("crowded"))
@@ -276,14 +314,9 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100, anchor_bytes: int =
         F.expr(f"substring(cast(text AS binary), int(start) + 1, int(windows) + {min_bytes - 1})").alias("body"),
     )
     together = edges.where("crowded IS NULL").select("anchor", "doc_id", "start", "body")
-    alone = edges.where("crowded").select(
-        "doc_id", "start", "body", F.explode(F.sequence(F.lit(0), (F.col("windows") - 1).cast("int"))).alias("i")
-    ).select(
-        F.expr(f"xxhash64(substring(body, i + 1, {min_bytes}))").alias("anchor"), "doc_id",
-        (F.col("start") + F.col("i")).alias("start"), F.expr(f"substring(body, i + 1, {min_bytes})").alias("body"),
-    )
-    by_key = together.unionByName(alone).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-    whole = settled.where("anchor IS NULL").drop("anchor")
+    by_key = together.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    windows = edges.where("crowded").select("anchor", "doc_id", "start", "body").mapInArrow(_windows_of_edges(min_bytes), _RUNS)
+    whole = settled.unionByName(_met(windows, min_bytes)).where("anchor IS NULL").drop("anchor")
     return whole.unionByName(by_key.mapInArrow(_scan_edges(min_bytes), _REPEATS))
 
 

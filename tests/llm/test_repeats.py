@@ -83,3 +83,19 @@ def test_one_passage_in_many_surroundings_is_scanned_a_few_times_only(monkeypatc
     found = [row for out in repeats._scan_edges(100)(iter([edges])) for row in out.to_pylist()]
     assert found == [{"doc_id": 399, "start": 0, "n_bytes": 120, "first_doc_id": 0, "first_start": 0}]
     assert sum(scanned) < 4 * 400 * 120
+
+
+def test_a_passage_in_very_many_surroundings_leaves_a_task_once():
+    rng = random.Random(2)
+    text = lambda n: bytes(rng.choices(range(97, 123), k=n))  # made-up letters
+    passage = text(120)
+    bodies = [text(20) + passage + text(20) for _ in range(400)]
+    columns = [pa.array(c) for c in ([7] * 400, list(range(400)), [5] * 400, bodies)]
+    edges = pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "body"])
+    rows = [row for out in repeats._windows_of_edges(100)(iter([edges])) for row in out.to_pylist()]
+    shared = [r for r in rows if r["windows"] > 0 and 25 <= r["start"] <= 45]
+    assert [(r["doc_id"], r["start"]) for r in shared] == [(0, s) for s in range(25, 46)]
+    copies = [(r["doc_id"], r["start"], -r["windows"] & 0xFFFFF) for r in rows if r["windows"] < 0]
+    covered = {(doc, s) for doc, start, n in copies for s in range(start, start + n)}
+    assert covered >= {(doc, s) for doc in range(1, 400) for s in range(25, 46)}
+    assert len(copies) < 4 * 400
