@@ -105,7 +105,8 @@ def rejected_clicks(parsed: DataFrame) -> DataFrame:
 
 def parsed_messages(messages: DataFrame, layout: str = "A") -> DataFrame:
     """One row per distinct message: its key, the click columns and ``reject_reason``."""
-    return distinct_messages(parse_clicks(messages, layout).select(*MESSAGE_KEY, *CLICK_COLUMNS, "reject_reason"))
+    rows = parse_clicks(messages, layout).select(*MESSAGE_KEY, *CLICK_COLUMNS, "reject_reason")
+    return distinct_messages(rows, messages.count())
 
 
 def click_rows(messages: DataFrame, layout: str = "A") -> DataFrame:

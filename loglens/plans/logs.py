@@ -36,7 +36,8 @@ def log_parse(spark: SparkSession, data_dir: str, parsed: str | None = None) ->
     All messages are split and stored once, in the folder ``parsed`` if one is given;
     its part ``outcome=rejected`` holds those with fewer fields and the reason.
     """
-    return accepted_rows(distinct_messages(ops.parse_service_logs(_service(spark, data_dir), MESSAGE_KEY)), parsed)
+    messages = _service(spark, data_dir)
+    return accepted_rows(distinct_messages(ops.parse_service_logs(messages, MESSAGE_KEY), messages.count()), parsed)
 
 
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:

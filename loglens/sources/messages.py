@@ -21,6 +21,8 @@ BROKER_SCHEMA = (
 )
 BROKER_SCHEMA_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 MESSAGE_KEY = ["topic", "partition", "offset"]
+# Wide rows that one task compares at a time. Parsed clicks take about 430 MB then.
+ROWS_PER_TASK = 500_000
 
 
 def read_messages(spark: SparkSession, *paths: str) -> DataFrame:
@@ -102,7 +104,7 @@ def subscribe_topics(
     return reader.load().select(*BROKER_SCHEMA_COLUMNS)
 
 
-def distinct_messages(df: DataFrame) -> DataFrame:
+def distinct_messages(df: DataFrame, n_rows: int | None = None) -> DataFrame:
     """One row per message: drop redelivered copies of ``(topic, partition, offset)``.
 
     Copies of a message are identical rows, so every column derived from the
@@ -110,10 +112,16 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     one copy. That is a hash aggregate with a map-side partial step (taking
     ``first`` of each column instead would force a sort aggregate). Project
     to the columns you need first, so the shuffle carries only them.
+
+    Rows that stay wide fill a task's memory in both steps. Given their number
+    ``n_rows``, copies are brought together first, in parts of ``ROWS_PER_TASK``
+    rows: a longer log then makes more parts, not larger ones.
     """
     missing = [c for c in MESSAGE_KEY if c not in df.columns]
     if missing:
         raise ValueError(f"message key columns missing: {missing}")
+    if n_rows is not None:
+        df = df.repartition(1 + n_rows // ROWS_PER_TASK, *MESSAGE_KEY)
     return df.distinct()
 
 

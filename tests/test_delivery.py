@@ -10,9 +10,12 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.operators import offsets as off
+from loglens.operators.clicks import parsed_messages
 from loglens.plans import clicks, logs, streams, tables
+from loglens.sources import messages
 from loglens.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -134,3 +137,13 @@ def test_keyed_state_keeps_intervals_apart_when_clocks_go_back(spark, work):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted(map(tuple, rows)) == [(int(times[0].timestamp()), 1), (int(times[1].timestamp()), 3)]
+
+
+def test_a_longer_log_is_compared_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(messages, "ROWS_PER_TASK", 50)
+    line = b"10.0.0.1\t2024-01-01 00:00:00\tGET /class/7.html HTTP/1.1\t200\t-"  # made up for this test
+    for n in (100, 1000):
+        log = spark.range(n).selectExpr("'access' topic", "0 partition", "id div 2 offset").withColumn("value", F.lit(line))
+        rows = parsed_messages(log)
+        assert rows.count() == n // 2
+        assert rows.rdd.getNumPartitions() == 1 + n // 50
