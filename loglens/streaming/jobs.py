Keyed state: let a task without words pass nothing on

Symptom: keyed_state_update stops with "Expected Array, got ChunkedArray" as soon as one task of the stream gets no words.
Evidence: on an input cut into six splits of one file, five of which hold no rows, the query failed after four attempts of a task. The empty frame that such a task passed on had number columns, which Arrow can't turn into text.
Fix: a task passes counts on only if it has any.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 793 -> 424 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1896 -> 939 s, shuffle 0.46 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 830 -> 421 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -439,14 +439,15 @@ def keyed_state_update_job(
 
     def partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["word", "batch_start"]
-        held = pd.DataFrame({"word": [], "batch_start": [], "n": []})
+        held = None  # a task without words passes nothing on: an empty frame has no column types
         for pdf in batches:
             own = pdf.groupby(names, sort=False, dropna=False).size().reset_index(name="n")
-            held = pd.concat([held, own]).groupby(names, sort=False, dropna=False)["n"].sum().reset_index()
+            held = own if held is None else pd.concat([held, own]).groupby(names, sort=False, dropna=False)["n"].sum().reset_index()
             if len(held) > WORDS_HELD:
                 yield held
-                held = held[:0]
-        yield held
+                held = None
+        if held is not None:
+            yield held
 
     counted = words.mapInPandas(partial_counts, "word STRING, batch_start BIGINT, n BIGINT")
 

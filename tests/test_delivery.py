@@ -139,6 +139,22 @@ def test_keyed_state_keeps_intervals_apart_when_clocks_go_back(spark, work):
     assert sorted(map(tuple, rows)) == [(int(times[0].timestamp()), 1), (int(times[1].timestamp()), 3)]
 
 
+def write_lines(path, rows, age=0):
+    """Text lines as ``(second, value)``."""
+    times = [dt.datetime(2026, 3, 2, 8, 0, second, tzinfo=UTC) for second, _ in rows]
+    columns = {"line_id": range(len(rows)), "source": ["s"] * len(rows), "arrival_ts": pa.array(times, pa.timestamp("us", tz="UTC"))}
+    pq.write_table(pa.table(columns | {"value": [value for _, value in rows]}), path)
+    os.utime(path, (1_760_000_000 - age, 1_760_000_000 - age))
+
+
+def test_keyed_state_passes_over_lines_without_words(spark, work):
+    write_lines(os.path.join(work, "a.parquet"), [(0, " "), (5, "  ")], age=1)
+    write_lines(os.path.join(work, "b.parquet"), [(10, "a a")])
+    lines = jobs.stream_table(spark, work, jobs.WORD_LINE_SCHEMA, max_files_per_trigger=1)
+    out = jobs.keyed_state_update_job(spark, lines, os.path.join(work, "_out"), os.path.join(work, "_ck"))
+    assert [(r.batch_start.second, r.word, r.total) for r in jobs.latest_states(out).collect()] == [(10, "a", 2)]
+
+
 def test_a_longer_log_is_compared_in_more_parts(spark, monkeypatch):
     monkeypatch.setattr(messages, "ROWS_PER_TASK", 50)
     line = b"10.0.0.1\t2024-01-01 00:00:00\tGET /class/7.html HTTP/1.1\t200\t-"  # made up for this test
