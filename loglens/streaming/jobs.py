Keyed state: store many intervals of a word in one call

Symptom: keyed_state_update spent far more CPU on its state than on counting words.
Evidence: for 523,544 states of 2,606 words, the stateful step's tasks took 90 s. Each interval of a word cost two calls from Python to the state store, and each word three data frames.
Fix: a word's earlier intervals are stored in runs of up to 1,000, its last one by itself, so that a word takes about three calls per micro-batch. Rows reach the step as rows, not as one data frame per word. This needs PySpark 4.1 and a new checkpoint; Spark refuses to continue an old one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 793 -> 424 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1896 -> 939 s, shuffle 0.46 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 830 -> 421 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -19,10 +19,11 @@ from __future__ import annotations
 import json
 import operator
 import posixpath
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -49,6 +50,8 @@ from loglens.streaming.runner import BatchOutputs, DailyOutputs, run_stream, sta
 
 # Words and intervals that one task counts before it passes them on.
 WORDS_HELD = 500_000
+# Intervals of a word that are stored as one value of its keyed state.
+INTERVALS_PER_RUN = 1000
 REJECT_SCHEMA = "topic STRING, partition INT, offset BIGINT, reject_reason STRING"
 WORD_LINE_SCHEMA = "line_id BIGINT, source STRING, arrival_ts TIMESTAMP, value STRING"
 VISIT_SCHEMA = "line_id BIGINT, arrival_ts TIMESTAMP, value STRING"
@@ -365,40 +368,46 @@ def running_word_count_job(
 class _IntervalFold(StatefulProcessor):
     """A word's count in every interval, and its state after each, folded in time order.
 
-    Counts for the last interval or a new one need only what is stored of the last.
-    Counts for an earlier one change all states from there on, which are folded anew.
+    The last interval is stored by itself: counts for it or for later ones need nothing else.
+    Earlier intervals are stored in runs of many, since each call to the state store costs far
+    more than an interval's count. Counts for an earlier interval add a run of their own and
+    change all states from there on, which are folded anew from all runs.
     """
 
     def __init__(self, fold: Callable[[int, int], int] | None):
         self.fold = fold or operator.add
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState("counts", "batch_start BIGINT", "n BIGINT")
-        self.last = handle.getValueState("last", "batch_start BIGINT, before BIGINT, total BIGINT")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        counts: dict[int, int] = {}
-        for chunk in rows:
-            for start, n in chunk.groupby("batch_start")["n"].sum().items():
-                counts[int(start)] = counts.get(int(start), 0) + int(n)
-        changed, total = min(counts), 0
-        for start in counts:
-            if self.counts.containsKey((start,)):
-                counts[start] += self.counts.getValue((start,))[0]
-            self.counts.updateValue((start,), (counts[start],))
-        if self.last.exists():
-            last, before, after = self.last.get()
+        self.runs = handle.getMapState("runs", "number BIGINT", "starts ARRAY<BIGINT>, counts ARRAY<BIGINT>")
+        self.last = handle.getValueState("last", "batch_start BIGINT, before BIGINT, n BIGINT, runs BIGINT")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        new: Counter[int] = Counter()
+        for row in rows:
+            new[row.batch_start] += row.n
+        changed, total, runs = min(new), 0, 0
+        counts = new
+        if stored := self.last.get():
+            last, before, n, runs = stored
+            new[last] += n
             if changed < last:
-                counts = {start: n for (start,), (n,) in self.counts.iterator()}
+                counts = new.copy()
+                for starts, numbers in self.runs.values():
+                    counts.update(dict(zip(starts, numbers, strict=True)))
             else:
-                total = before if changed == last else after
+                total = before
         out = []
         for start in sorted(counts):
             before, total = total, int(self.fold(total, counts[start]))
             if start >= changed:
-                out.append((start, key[0], total))
-        self.last.update((start, before, total))
-        yield pd.DataFrame(out, columns=["batch_start", "word", "total"])
+                out.append(Row(batch_start=start, word=key[0], total=total))
+        *earlier, last = sorted(new)
+        for i in range(0, len(earlier), INTERVALS_PER_RUN):
+            run = earlier[i : i + INTERVALS_PER_RUN]
+            self.runs.updateValue((runs,), (run, [new[start] for start in run]))
+            runs += 1
+        self.last.update((last, before, new[last], runs))
+        yield from out
 
     def close(self) -> None:
         pass
@@ -432,7 +441,9 @@ def keyed_state_update_job(
     """
     out = BatchOutputs(spark, out_path, BATCH_WORDS_SCHEMA)
     words = wd.words_only(
-        lines.select(F.unix_micros(bucket_start(F.col("arrival_ts"), batch_seconds)).alias("batch_start"), "value"),
+        lines.where(F.col("arrival_ts").isNotNull()).select(
+            F.unix_micros(bucket_start(F.col("arrival_ts"), batch_seconds)).alias("batch_start"), "value"
+        ),
         "value",
         ["batch_start"],
     )
@@ -451,7 +462,7 @@ def keyed_state_update_job(
 
     counted = words.mapInPandas(partial_counts, "word STRING, batch_start BIGINT, n BIGINT")
 
-    folded = counted.groupBy("word").transformWithStateInPandas(
+    folded = counted.groupBy("word").transformWithState(
         _IntervalFold(fold), "batch_start BIGINT, word STRING, total BIGINT", "Update", "None"
     ).withColumn("batch_start", F.timestamp_micros("batch_start"))
 

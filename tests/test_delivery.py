@@ -155,6 +155,24 @@ def test_keyed_state_passes_over_lines_without_words(spark, work):
     assert [(r.batch_start.second, r.word, r.total) for r in jobs.latest_states(out).collect()] == [(10, "a", 2)]
 
 
+def test_keyed_state_stores_many_intervals_at_a_time_and_folds_late_ones_in(spark, work):
+    backlog = [(second, "a") for second in range(0, 50, 5)]
+    files = [backlog, [(45, "a"), (50, "a")], [(20, "a a"), (55, "a")], [(0, "a")], [(3, "b")], [(1, "b")], [(9, "b"), (2, "b")]]
+    for i, rows in enumerate(files):
+        write_lines(os.path.join(work, f"{i}.parquet"), rows, age=len(files) - i)
+    lines = jobs.stream_table(spark, work, jobs.WORD_LINE_SCHEMA, max_files_per_trigger=1)
+    checkpoint = os.path.join(work, "_ck")
+    out = jobs.keyed_state_update_job(spark, lines, os.path.join(work, "_out"), checkpoint)
+    emitted = lambda batch: sorted((r.word, r.batch_start.second, r.total) for r in out.read_batch(batch).collect())
+    assert emitted(0) == [("a", s, s // 5 + 1) for s, _ in backlog]
+    assert emitted(1) == [("a", 45, 11), ("a", 50, 12)]
+    assert emitted(2) == [("a", s, s // 5 + 3) for s in range(20, 45, 5)] + [("a", 45, 13), ("a", 50, 14), ("a", 55, 15)]
+    assert emitted(3)[0] == ("a", 0, 2) and emitted(3)[-1] == ("a", 55, 16) and len(emitted(3)) == 12
+    assert [emitted(b) for b in (4, 5, 6)] == [[("b", 0, 1)], [("b", 0, 2)], [("b", 0, 3), ("b", 5, 4)]]
+    runs = spark.read.format("statestore").option("stateVarName", "runs").load(checkpoint)
+    assert runs.where("key.word = 'a'").count() == 4
+
+
 def test_a_longer_log_is_compared_in_more_parts(spark, monkeypatch):
     monkeypatch.setattr(messages, "ROWS_PER_TASK", 50)
     line = b"10.0.0.1\t2024-01-01 00:00:00\tGET /class/7.html HTTP/1.1\t200\t-"  # made up for this test
