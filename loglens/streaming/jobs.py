Keyed state: count words in Arrow tables before they are dealt out

Symptom: keyed_state_update counted the words of each task slowly before passing them to its state.
Evidence: this step's tasks took 5 s for 250,000 lines. Every word became a Python string, and all counts so far were grouped again for every 10,000 words.
Fix: the step counts in Arrow tables and adds up the counts held only once they exceed 500,000 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 793 -> 424 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1896 -> 939 s, shuffle 0.46 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 830 -> 421 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -22,7 +22,7 @@ import posixpath
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -428,7 +428,7 @@ def keyed_state_update_job(
     ``fold(state, count)`` returns the new state; without one, counts are
     added. A caller's fold must be importable on the executors.
 
-    Words are first counted per interval inside every task (``mapInPandas``,
+    Words are first counted per interval inside every task (``mapInArrow``,
     no shuffle), so a very frequent word reaches the stateful step as a few
     partial counts rather than all its occurrences. Intervals pass through
     Python as microseconds since 1970, which no session time zone changes.
@@ -448,19 +448,26 @@ def keyed_state_update_job(
         ["batch_start"],
     )
 
-    def partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["word", "batch_start"]
-        held = None  # a task without words passes nothing on: an empty frame has no column types
-        for pdf in batches:
-            own = pdf.groupby(names, sort=False, dropna=False).size().reset_index(name="n")
-            held = own if held is None else pd.concat([held, own]).groupby(names, sort=False, dropna=False)["n"].sum().reset_index()
-            if len(held) > WORDS_HELD:
-                yield held
-                held = None
-        if held is not None:
-            yield held
-
-    counted = words.mapInPandas(partial_counts, "word STRING, batch_start BIGINT, n BIGINT")
+    def added(counts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(counts).group_by(["word", "batch_start"], use_threads=False).aggregate([("n", "sum")])
+        return sums.rename_columns(["word", "batch_start", "n"])
+
+    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            own = pa.Table.from_batches([batch]).group_by(["word", "batch_start"], use_threads=False).aggregate([([], "count_all")])
+            held.append(own.rename_columns(["word", "batch_start", "n"]))
+            rows += own.num_rows
+            if rows > WORDS_HELD:
+                held = [added(held)]
+                rows = held[0].num_rows
+                if rows > WORDS_HELD // 2:
+                    yield from held[0].to_batches()
+                    held, rows = [], 0
+        if held:
+            yield from added(held).to_batches()
+
+    counted = words.mapInArrow(partial_counts, "word STRING, batch_start BIGINT, n BIGINT")
 
     folded = counted.groupBy("word").transformWithState(
         _IntervalFold(fold), "batch_start BIGINT, word STRING, total BIGINT", "Update", "None"

@@ -17,6 +17,7 @@ from loglens.operators.clicks import parsed_messages
 from loglens.plans import clicks, logs, streams, tables
 from loglens.sources import messages
 from loglens.streaming import jobs
+from tests.compare import assert_same
 
 UTC = dt.timezone.utc
 
@@ -173,6 +174,17 @@ def test_keyed_state_stores_many_intervals_at_a_time_and_folds_late_ones_in(spar
     assert runs.where("key.word = 'a'").count() == 4
 
 
+def test_keyed_state_counts_are_whole_when_tasks_pass_on_parts(spark, sf0001, work, monkeypatch):
+    monkeypatch.setattr(jobs, "WORDS_HELD", 40)
+    monkeypatch.setattr(jobs, "INTERVALS_PER_RUN", 3)
+    rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    try:
+        assert_same(streams.keyed_state_update(spark, sf0001), streams.KEYED_STATE_UPDATE_SQL, sf0001)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def test_a_longer_log_is_compared_in_more_parts(spark, monkeypatch):
     monkeypatch.setattr(messages, "ROWS_PER_TASK", 50)
     line = b"10.0.0.1\t2024-01-01 00:00:00\tGET /class/7.html HTTP/1.1\t200\t-"  # made up for this test
